@@ -63,3 +63,63 @@ def with_previous(
         *[c for c in v.columns],
         *[F.col("_p").getField(c).alias(f"{prefix}{c}") for c in payload],
     )
+
+
+def as_of_last(
+    events: DataFrame,
+    probes: DataFrame,
+    key: str,
+    time: str,
+    order: str,
+    value: str,
+    bucket_unit: str = "hour",
+) -> DataFrame:
+    """For every probe row, the ``value`` of the last event of the same
+    ``key`` whose ``time`` is at or before the probe's ``time``.
+
+    ``events``: ``key, time, order, value`` (non-null values; ``order``
+    breaks ties between events at one time).  ``probes``: ``key, time`` and
+    any payload columns; the result is ``probes`` plus ``value``.
+
+    Like :func:`with_previous`, the scan runs per (key, time bucket), and the
+    value carried into a bucket from earlier buckets comes from one
+    aggregate row per bucket, so a hot key is spread over many tasks.
+    """
+    b = "_bucket"
+    payload = [c for c in probes.columns if c not in (key, time)]
+    ev = events.select(
+        key, time, F.lit(0).alias("_kind"), F.col(order).alias("_o"), F.col(value).alias("_v"),
+        *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in payload],
+    )
+    pr = probes.select(
+        key, time, F.lit(1).alias("_kind"), F.lit(None).cast(events.schema[order].dataType).alias("_o"),
+        F.lit(None).cast(events.schema[value].dataType).alias("_v"), *payload,
+    )
+    rows = ev.unionByName(pr).withColumn(b, F.date_trunc(bucket_unit, F.col(time)))
+    w_in = (
+        Window.partitionBy(key, b)
+        .orderBy(time, "_kind", "_o")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = rows.withColumn("_in", F.last("_v", ignorenulls=True).over(w_in)).where(F.col("_kind") == 1)
+
+    last_in_bucket = ev.withColumn(b, F.date_trunc(bucket_unit, F.col(time))).groupBy(key, b).agg(
+        F.max_by("_v", F.struct(time, "_o")).alias("_bl")
+    )
+    # One row per event bucket and per probe bucket of a key (bounded by the
+    # key's time span, not by its row count).  A probe bucket sorts before
+    # the event bucket of the same start, so it only sees earlier buckets.
+    probe_buckets = local.select(key, b).distinct().select(
+        key, b, F.lit(0).alias("_bk"), F.lit(None).cast(events.schema[value].dataType).alias("_bl")
+    )
+    bucket_rows = last_in_bucket.select(key, b, F.lit(1).alias("_bk"), "_bl").unionByName(probe_buckets)
+    w_b = Window.partitionBy(key).orderBy(b, "_bk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        bucket_rows.withColumn("_carry", F.last("_bl", ignorenulls=True).over(w_b))
+        .where(F.col("_bk") == 0)
+        .select(key, b, "_carry")
+    )
+    out = local.join(carried, [key, b], "left")
+    return out.select(
+        key, time, *payload, F.coalesce(F.col("_in"), F.col("_carry")).alias(value)
+    )
