@@ -131,15 +131,26 @@ def write_csv_snapshot(
     then the schema; only then does the version count as complete."""
     spark = df.sparkSession
     target = _next_version(spark, dest)
+    write_csv_data(df, target, null_marker)
+    _write_schema(spark, df.schema, "csv", f"{target}/schema")
+    return target
+
+
+def next_version_dir(spark: SparkSession, dest: str) -> str:
+    """Folder the next snapshot version of ``dest`` will be written to."""
+    return _next_version(spark, dest)
+
+
+def write_csv_data(df: DataFrame, version_dir: str, null_marker: str = DEFAULT_NULL_MARKER) -> None:
+    """Write the data part of a CSV version (arrays and structs as JSON text).
+    Without its schema part the version does not count as complete."""
     encoded = df.select(
         *[
             (F.col(f"`{f.name}`") if _is_scalar(f.dataType) else F.to_json(F.col(f"`{f.name}`"))).alias(f.name)
             for f in df.schema.fields
         ]
     )
-    encoded.write.options(**csv_options(null_marker)).csv(f"{target}/data")
-    _write_schema(spark, df.schema, "csv", f"{target}/schema")
-    return target
+    encoded.write.options(**csv_options(null_marker)).csv(f"{version_dir}/data")
 
 
 def _physical_csv_schema(schema: StructType) -> StructType:
