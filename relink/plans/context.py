@@ -20,13 +20,15 @@ class Landing:
     and ``export_config``).  DataFrames are lazy; only the small declared
     schema and export configuration are collected to the driver."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, landed: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self._landed = landed
 
     @cached_property
     def landed(self) -> DataFrame:
-        return read_landed(self.spark, self.root)
+        """Landed rows; a caller may supply them (e.g. rows mirrored by a stream)."""
+        return self._landed if self._landed is not None else read_landed(self.spark, self.root)
 
     @cached_property
     def runs(self) -> DataFrame:
