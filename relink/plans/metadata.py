@@ -137,3 +137,56 @@ def scan_bases(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         F.coalesce("versions", F.lit(0)).cast("bigint").alias("versions"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+LATEST_CATALOG_SQL = """
+WITH latest AS (
+  SELECT base_id, arg_max(schema_version, captured_at) AS v
+  FROM (SELECT DISTINCT base_id, schema_version, captured_at FROM base_fields)
+  GROUP BY base_id
+)
+SELECT DISTINCT f.base_id, f.schema_version, f.table_id, f.table_name, f.table_pos, f.field_pos,
+       f.field_id, f.field_name, f.field_type,
+       CASE WHEN f.field_type = 'multipleRecordLinks' THEN f.linked_table_id END AS linked_table_id
+FROM base_fields f JOIN latest l ON f.base_id = l.base_id AND f.schema_version = l.v
+"""
+
+SCHEMA_CHANGES_SQL = """
+WITH a AS (SELECT DISTINCT table_id, field_id, field_name, field_type FROM base_fields WHERE schema_version = 1),
+     b AS (SELECT DISTINCT table_id, field_id, field_name, field_type FROM base_fields WHERE schema_version = 2),
+     j AS (
+       SELECT coalesce(a.table_id, b.table_id) AS table_id, coalesce(a.field_id, b.field_id) AS field_id,
+              a.field_name AS old_name, b.field_name AS new_name, a.field_type AS old_type, b.field_type AS new_type
+       FROM a FULL JOIN b ON a.table_id = b.table_id AND a.field_id = b.field_id)
+SELECT table_id, field_id, 'added' AS change, old_name, new_name, old_type, new_type FROM j WHERE old_name IS NULL
+UNION ALL
+SELECT table_id, field_id, 'removed', old_name, new_name, old_type, new_type FROM j WHERE new_name IS NULL
+UNION ALL
+SELECT table_id, field_id, 'renamed', old_name, new_name, old_type, new_type FROM j
+WHERE old_name IS NOT NULL AND new_name IS NOT NULL AND old_name <> new_name
+UNION ALL
+SELECT table_id, field_id, 'retyped', old_name, new_name, old_type, new_type FROM j
+WHERE old_name IS NOT NULL AND new_name IS NOT NULL AND old_type <> new_type
+"""
+
+TABLE_VOLUMES_SQL = """
+WITH latest AS (
+  SELECT base_id, arg_max(schema_version, captured_at) AS v
+  FROM (SELECT DISTINCT base_id, schema_version, captured_at FROM base_fields)
+  GROUP BY base_id
+),
+t AS (
+  SELECT f.base_id, f.base_name, f.table_id, f.table_name, count(*) AS fields
+  FROM (SELECT DISTINCT * FROM base_fields) f JOIN latest l ON f.base_id = l.base_id AND f.schema_version = l.v
+  GROUP BY ALL
+),
+v AS (
+  SELECT table_id, count(DISTINCT record_id) AS records, count(*) AS versions
+  FROM (SELECT DISTINCT * FROM landed_records) GROUP BY table_id
+)
+SELECT t.base_id, t.base_name, t.table_id, t.table_name, t.fields,
+       coalesce(v.records, 0) AS records, coalesce(v.versions, 0) AS versions
+FROM t LEFT JOIN v USING (table_id)
+"""

@@ -27,11 +27,10 @@ CUT = dt.datetime(2026, 2, 15, tzinfo=UTC)
 AS_OF = dt.datetime(2026, 3, 1, tzinfo=UTC)
 DIFF_FROM = dt.datetime(2026, 2, 1, tzinfo=UTC)
 
-FM = F.col("_f")
-
 
 def _cell(name: str) -> Column:
-    return C.cell(FM, name)
+    """Cell ``name`` of the parsed cell map ``_f`` of a versions frame."""
+    return C.cell(F.col("_f"), name)
 
 
 # -- typed Titles columns used by snapshots and merges ----------------------
