@@ -244,14 +244,14 @@ def write_named_table(df: DataFrame, database: str, name: str) -> str:
     reliable checkpoint, so the table is never read while overwritten."""
     spark = df.sparkSession
     full = f"`{database}`.`{name}`"
-    if spark.catalog.tableExists(name, database):
+    if spark.catalog.tableExists(f"`{database}`.`{name}`"):
         df = df.checkpoint(eager=True)
     df.write.mode("overwrite").format("parquet").saveAsTable(full)
     return full
 
 
 def read_named_table(spark: SparkSession, database: str, name: str) -> DataFrame | None:
-    if not spark.catalog.tableExists(name, database):
+    if not spark.catalog.tableExists(f"`{database}`.`{name}`"):
         return None
     return spark.table(f"`{database}`.`{name}`")
 
