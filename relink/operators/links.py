@@ -6,8 +6,8 @@ each id by the target record's *label* (its primary-field value) while
 keeping order, repeats and array length.
 
 Plan shape: all link fields of a table are exploded into one edge list,
-joined once to the labels of every target table, regrouped per record and
-joined back.  The edge-to-label join is an equi-join on (table, id); a hot
+joined once to the labels of every target table and regrouped per record
+in a single aggregation.  The edge-to-label join is an equi-join on (table, id); a hot
 target id is split across tasks by adaptive skew-join handling, and a small
 label table is broadcast by adaptive planning from its measured size.
 """
@@ -84,10 +84,37 @@ def resolve_links(
     to target table id) by the label from ``lookup`` (``table_id,
     record_id, label``).  Order and repeats are kept; an unknown id or a
     null label gives a null element; a null array becomes ``[]``.
-    Other columns of ``df`` pass through unchanged, in place."""
+    Other columns of ``df`` pass through unchanged, in place.
+
+    One pass: every record becomes its list of edges (at least one row, so
+    records without links survive), the record's other columns ride along
+    on its first row only, the edges are left-joined to the labels, and one
+    aggregation per record rebuilds the arrays.  ``df`` is evaluated once
+    and never joined back."""
     if not links:
         return df
-    edges = link_edges(df, key, links)
+    others = [c for c in df.columns if c not in links and c != key]
+    def edge_of(c: str, t: str):
+        return lambda x, i: F.struct(
+            F.lit(c).alias("field"), F.lit(t).alias("target_table_id"), i.alias("pos"), x.alias("target_id")
+        )
+
+    pieces = [
+        F.transform(F.coalesce(F.col(f"`{c}`"), F.array().cast("array<string>")), edge_of(c, t))
+        for c, t in links.items()
+    ]
+    edges = df.select(
+        key,
+        F.struct(*[F.col(f"`{c}`") for c in others]).alias("_payload"),
+        F.posexplode_outer(F.flatten(F.array(*pieces))).alias("_n", "_e"),
+    ).select(
+        key,
+        F.when(F.coalesce(F.col("_n"), F.lit(0)) == 0, F.col("_payload")).alias("_payload"),
+        F.col("_e.field").alias("field"),
+        F.col("_e.target_table_id").alias("target_table_id"),
+        F.col("_e.pos").alias("pos"),
+        F.col("_e.target_id").alias("target_id"),
+    )
     lab = lookup.select(
         F.col("table_id").alias("target_table_id"),
         F.col("record_id").alias("target_id"),
@@ -95,23 +122,24 @@ def resolve_links(
     )
     joined = edges.join(lab, ["target_table_id", "target_id"], "left")
     regrouped = joined.groupBy(key).agg(
+        F.first("_payload", ignorenulls=True).alias("_payload"),
         *[
             F.array_sort(
                 F.collect_list(F.when(F.col("field") == c, F.struct(F.col("pos"), F.col("label"))))
             ).alias(f"_res_{i}")
             for i, c in enumerate(links)
-        ]
+        ],
     )
-    out = df.join(regrouped, key, "left")
     cols = []
     for c in df.columns:
-        if c in links:
+        if c == key:
+            cols.append(F.col(key))
+        elif c in links:
             i = list(links).index(c)
-            resolved = F.transform(F.col(f"_res_{i}"), lambda e: e.getField("label"))
-            cols.append(F.coalesce(resolved, F.array().cast("array<string>")).alias(c))
+            cols.append(F.transform(F.col(f"_res_{i}"), lambda e: e.getField("label")).alias(c))
         else:
-            cols.append(F.col(c))
-    return out.select(*cols)
+            cols.append(F.col("_payload").getField(c).alias(c))
+    return regrouped.select(*cols)
 
 
 def id_arrays(fields: Column, names: Mapping[str, str]) -> dict[str, Column]:

@@ -31,16 +31,21 @@ ROW_PAYLOAD = ["fields_json", "base_id", "created_time", "source_file"]
 VORDER = "vorder"
 
 
-def versions(landed: DataFrame) -> DataFrame:
+def versions(landed: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """Distinct landed rows, each with its place ``vorder`` in version order.
 
-    Columns: the nine landed columns, ``tie`` and ``vorder``.
+    Columns: the version key, ``payload`` (all remaining landed columns by
+    default), ``tie`` and ``vorder``.  Jobs that only need record states pass
+    ``payload=["fields_json"]``: rows that differ only in envelope columns
+    hold the same cells at the same place in the order, so states are
+    unchanged while the scan reads fewer columns.
     """
-    grouped = landed.groupBy(*VERSION_KEY).agg(
-        F.array_sort(F.collect_set(F.struct(*ROW_PAYLOAD))).alias("_rows")
+    payload = list(payload or ROW_PAYLOAD)
+    grouped = landed.select(*VERSION_KEY, *payload).groupBy(*VERSION_KEY).agg(
+        F.array_sort(F.collect_set(F.struct(*payload))).alias("_rows")
     )
     out = grouped.select(*VERSION_KEY, F.posexplode("_rows").alias("tie", "_r")).select(
-        *VERSION_KEY, "tie", *[F.col(f"_r.{c}").alias(c) for c in ROW_PAYLOAD]
+        *VERSION_KEY, "tie", *[F.col(f"_r.{c}").alias(c) for c in payload]
     )
     return out.withColumn(VORDER, F.struct("extracted_at", "landed_at", "extract_id", "tie"))
 

@@ -54,9 +54,12 @@ class Landing:
     def versions(self) -> DataFrame:
         return versions(self.landed)
 
-    def table_versions(self, table_id: str, with_schema: bool = False) -> DataFrame:
-        """Versions of one table with the parsed cell map ``_f``."""
-        v = versions(self.landed.where(F.col("table_id") == table_id))
+    def table_versions(self, table_id: str, with_schema: bool = False, whole_rows: bool = False) -> DataFrame:
+        """Versions of one table with the parsed cell map ``_f``.  Unless
+        ``whole_rows`` is set, only the cells are kept with the version key,
+        which is all a record state needs."""
+        payload = None if whole_rows else ["fields_json"]
+        v = versions(self.landed.where(F.col("table_id") == table_id), payload)
         if with_schema:
             v = with_schema_version(v, self.runs)
         return v.withColumn("_f", parse_fields("fields_json"))
@@ -71,6 +74,6 @@ class Landing:
     def labels(self, table_ids=None, policy: str = "upsert") -> DataFrame:
         """Label lookup of the given tables (all by default)."""
         primary = self.primary(table_ids)
-        v = versions(self.landed.where(F.col("table_id").isin(*primary.keys())))
+        v = versions(self.landed.where(F.col("table_id").isin(*primary.keys())), ["fields_json"])
         return L.labels(v, primary, policy)
 

@@ -180,7 +180,7 @@ def resolve_links_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Each Screenings version's title links resolved to the titles' labels
     as they stood when that version was extracted (an as-of lookup)."""
     ld = Landing(spark, root)
-    scr_v = ld.table_versions(ld.tid("Screenings"))
+    scr_v = ld.table_versions(ld.tid("Screenings"), whole_rows=True)
     scr = scr_v.select(
         "record_id", "extract_id", "extracted_at", "landed_at", "tie",
         C.as_string_array(C.cell(F.col("_f"), "Title")).alias("_ids"),

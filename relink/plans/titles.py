@@ -207,7 +207,7 @@ def flatten_records(spark: SparkSession, root: str) -> DataFrame:
     id, parsing ``fields_json`` with the declared schema."""
     ld = Landing(spark, root)
     tid = ld.tid("Screenings")
-    v = ld.table_versions(tid).drop("_f")
+    v = ld.table_versions(tid, whole_rows=True).drop("_f")
     s = F.from_json(F.col("fields_json"), declared_struct(ld, tid))
     d = v.withColumn("_s", s)
 
