@@ -460,8 +460,8 @@ def export_warehouse_run(ld: Landing, out_root: str, prefix: str) -> list[tuple[
     for cfg in ld.export_config:
         db = star_database(cfg.base_id, prefix)
         S.ensure_database(spark, db, f"{out_root}/{db}.db")
-        name = S.table_name(cfg.table_name)
-        path = f"{out_root}/{cfg.base_id}/JSON/{cfg.table_name.replace(' ', '_')}.json"
+        name = cfg.table_name.replace(" ", "_")
+        path = f"{out_root}/{cfg.base_id}/JSON/{name}.json"
         snap = warehouse_state(ld, cfg)
         version = S.write_ndjson_snapshot(snap, path)
         data = f"{version}/data"

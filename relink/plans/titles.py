@@ -165,33 +165,39 @@ def snapshot_diff(
     )
 
 
+# Output column -> (field name in the latest schema, typing function).
+MIGRATED_COLUMNS = {
+    "summary": ("Summary", C.as_text),
+    "runtime_min": ("Runtime (min)", C.as_text_or_number),
+    "box_office": ("Box Office", C.as_number),
+}
+
+
+def names_by_field_id(ld: Landing, table_id: str) -> dict[str, list[str]]:
+    """Every name each field (by stable id) has had, keyed by its latest name."""
+    cat = ld.catalog
+    names: dict[str, list[str]] = {}
+    for ver in cat.versions(table_id):
+        for fld in cat.table_fields(table_id, ver):
+            names.setdefault(fld.field_id, [])
+            if fld.name not in names[fld.field_id]:
+                names[fld.field_id].append(fld.name)
+    return {fld.name: names[fld.field_id] for fld in cat.table_fields(table_id)}
+
+
 def migrate_renamed_fields(spark: SparkSession, root: str) -> DataFrame:
     """Titles values carried across renames and retypes by stable field id:
-    each output column gathers the cells of every name its field has had."""
+    each output column gathers the cells of every name its field has had
+    and keeps the last non-null one in version order."""
     ld = Landing(spark, root)
     tid = ld.tid("Titles")
-    cat = ld.catalog
-    by_id: dict[str, list[str]] = {}
-    latest_name: dict[str, str] = {}
-    for ver in cat.versions(tid):
-        for fld in cat.table_fields(tid, ver):
-            by_id.setdefault(fld.field_id, [])
-            if fld.name not in by_id[fld.field_id]:
-                by_id[fld.field_id].append(fld.name)
-    for fld in cat.table_fields(tid):
-        latest_name[fld.field_id] = fld.name
-    wanted = {"Summary": C.as_text, "Runtime (min)": C.as_text_or_number, "Box Office": C.as_number}
-    raw = {}
-    for fid, name in latest_name.items():
-        if name in wanted:
-            names = by_id[fid]
-            raw[normalize_name(name).replace("(", "").replace(")", "")] = (
-                F.coalesce(*[_cell(n) for n in names]) if len(names) > 1 else _cell(names[0]),
-                wanted[name],
-            )
-    v = ld.table_versions(tid)
-    st = upsert_state(v, {k: e for k, (e, _) in raw.items()})
-    return st.select("record_id", *[fn(F.col(k)).alias(k) for k, (_, fn) in raw.items()])
+    history = names_by_field_id(ld, tid)
+    raw = {
+        out: F.coalesce(*[_cell(n) for n in history.get(latest, [latest])])
+        for out, (latest, _) in MIGRATED_COLUMNS.items()
+    }
+    st = upsert_state(ld.table_versions(tid), raw)
+    return st.select("record_id", *[fn(F.col(out)).alias(out) for out, (_, fn) in MIGRATED_COLUMNS.items()])
 
 
 # -- typed flattening -------------------------------------------------------
