@@ -323,3 +323,44 @@ def link_components(spark: SparkSession, root: str) -> DataFrame:
         F.col("node.table_id").alias("table_id"), F.col("node.record_id").alias("record_id"),
         F.col("label").alias("component_id"), "component_size",
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+PRIMARY_LABELS_SQL = """
+WITH prim AS (SELECT DISTINCT table_id, field_name FROM base_fields WHERE field_pos = 0),
+v AS (SELECT DISTINCT table_id, record_id, extract_id, extracted_at, landed_at, fields_json FROM landed_records),
+vn AS (SELECT *, row_number() OVER (PARTITION BY table_id, record_id
+                                    ORDER BY extracted_at, landed_at, extract_id, fields_json) AS n FROM v),
+c AS (SELECT vn.table_id, vn.record_id, vn.n, json_extract(vn.fields_json, '$."' || p.field_name || '"') AS c
+      FROM vn JOIN prim p USING (table_id))
+SELECT table_id, record_id,
+       arg_max(CASE WHEN json_type(c) = 'VARCHAR' THEN json_extract_string(c, '$') ELSE CAST(c AS VARCHAR) END, n)
+         FILTER (WHERE c IS NOT NULL AND json_type(c) <> 'NULL') AS label
+FROM c GROUP BY table_id, record_id
+"""
+
+LINK_EDGES_SQL = """
+WITH latest AS (
+  SELECT base_id, arg_max(schema_version, captured_at) AS v
+  FROM (SELECT DISTINCT base_id, schema_version, captured_at FROM base_fields) GROUP BY base_id
+),
+lf AS (SELECT DISTINCT f.table_id, f.field_name, f.linked_table_id
+       FROM base_fields f JOIN latest l ON f.base_id = l.base_id AND f.schema_version = l.v
+       WHERE f.field_type = 'multipleRecordLinks'),
+v AS (SELECT DISTINCT table_id, record_id, extract_id, extracted_at, landed_at, fields_json FROM landed_records),
+vn AS (SELECT *, row_number() OVER (PARTITION BY table_id, record_id
+                                    ORDER BY extracted_at, landed_at, extract_id, fields_json) AS n FROM v),
+c AS (SELECT vn.table_id, vn.record_id, lf.field_name, lf.linked_table_id, vn.n,
+             json_extract(vn.fields_json, '$."' || lf.field_name || '"') AS c
+      FROM vn JOIN lf USING (table_id)),
+st AS (SELECT table_id, record_id, field_name, linked_table_id, arg_max(c, n) AS c
+       FROM c WHERE c IS NOT NULL AND json_type(c) <> 'NULL' GROUP BY ALL),
+e AS (SELECT table_id, record_id, field_name, linked_table_id, CAST(u.i - 1 AS INTEGER) AS pos, u.x AS target_id
+      FROM st, unnest(from_json(c, '["VARCHAR"]')) WITH ORDINALITY AS u(x, i)
+      WHERE json_type(c) = 'ARRAY'),
+known AS (SELECT DISTINCT table_id, record_id FROM landed_records)
+SELECT e.table_id, e.record_id, e.field_name, e.pos, e.target_id, e.linked_table_id AS target_table_id,
+       k.record_id IS NOT NULL AS target_exists
+FROM e LEFT JOIN known k ON k.table_id = e.linked_table_id AND k.record_id = e.target_id
+"""

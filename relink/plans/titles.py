@@ -391,3 +391,66 @@ def explode_bridge(spark: SparkSession, root: str) -> DataFrame:
     b = bridge_source(Landing(spark, root), "Titles")
     arrays = [c for c in b.columns if c not in ("record_id", "Title")]
     return explode_bridge_frame(b, arrays).select("record_id", "Title", *arrays)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+TITLE_LINK_LABELS_SQL = """
+WITH titles AS (SELECT DISTINCT table_id FROM base_fields WHERE table_name = 'Titles'),
+prim AS (SELECT DISTINCT table_id, field_name FROM base_fields WHERE field_pos = 0),
+links AS (SELECT DISTINCT f.field_name, f.linked_table_id FROM base_fields f JOIN titles USING (table_id)
+          WHERE f.field_type = 'multipleRecordLinks'),
+v AS (SELECT DISTINCT table_id, record_id, extract_id, extracted_at, landed_at, fields_json FROM landed_records),
+vn AS (SELECT *, row_number() OVER (PARTITION BY table_id, record_id
+                                    ORDER BY extracted_at, landed_at, extract_id, fields_json) AS n FROM v),
+lab AS (
+  SELECT vn.table_id, vn.record_id,
+         arg_max(json_extract_string(json_extract(vn.fields_json, '$."' || p.field_name || '"'), '$'), vn.n)
+           FILTER (WHERE json_type(vn.fields_json, '$."' || p.field_name || '"') NOT IN ('NULL')) AS label
+  FROM vn JOIN prim p USING (table_id) GROUP BY ALL),
+recs AS (SELECT DISTINCT record_id FROM vn JOIN titles USING (table_id)),
+c AS (SELECT vn.record_id, l.field_name, l.linked_table_id, vn.n,
+             json_extract(vn.fields_json, '$."' || l.field_name || '"') AS c
+      FROM vn JOIN titles USING (table_id) JOIN links l ON TRUE),
+st AS (SELECT record_id, field_name, linked_table_id, arg_max(c, n) AS c
+       FROM c WHERE c IS NOT NULL AND json_type(c) <> 'NULL' GROUP BY ALL),
+e AS (SELECT record_id, field_name, linked_table_id, u.i AS pos, u.x AS target_id
+      FROM st, unnest(from_json(c, '["VARCHAR"]')) WITH ORDINALITY AS u(x, i) WHERE json_type(c) = 'ARRAY'),
+r AS (SELECT e.record_id, e.field_name, list(lab.label ORDER BY e.pos) AS labels
+      FROM e LEFT JOIN lab ON lab.table_id = e.linked_table_id AND lab.record_id = e.target_id GROUP BY ALL)
+SELECT recs.record_id,
+       coalesce(any_value(r.labels) FILTER (WHERE r.field_name = 'Cast'), []) AS cast,
+       coalesce(any_value(r.labels) FILTER (WHERE r.field_name = 'Studio'), []) AS studio,
+       coalesce(any_value(r.labels) FILTER (WHERE r.field_name = 'Sequel Of'), []) AS sequel_of
+FROM recs LEFT JOIN r USING (record_id) GROUP BY recs.record_id
+"""
+
+TITLES_UPSERT_MERGE_SQL = """
+WITH titles AS (SELECT DISTINCT table_id FROM base_fields WHERE table_name = 'Titles'),
+v AS (SELECT DISTINCT l.record_id, l.extract_id, l.extracted_at, l.landed_at, l.fields_json
+      FROM landed_records l JOIN titles USING (table_id)),
+vn AS (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY extracted_at, landed_at, extract_id, fields_json) AS n
+       FROM v),
+keys AS (SELECT unnest(['Title', 'Release Year', 'Runtime (min)', 'Synopsis', 'Summary', 'Box Office', 'Cast']) AS k),
+c AS (SELECT vn.record_id, vn.n, vn.extracted_at, keys.k, json_extract(vn.fields_json, '$."' || keys.k || '"') AS c
+      FROM vn JOIN keys ON TRUE),
+nn AS (SELECT * FROM c WHERE c IS NOT NULL AND json_type(c) <> 'NULL'),
+s AS (SELECT record_id, k, arg_max(c, n) AS c FROM nn
+      WHERE extracted_at < TIMESTAMPTZ '2026-02-15 00:00:00+00' GROUP BY ALL),
+e_last AS (SELECT record_id, max(n) AS n FROM vn WHERE extracted_at >= TIMESTAMPTZ '2026-02-15 00:00:00+00' GROUP BY ALL),
+e AS (SELECT nn.record_id, nn.k, nn.c FROM nn JOIN e_last USING (record_id, n)),
+recs AS (SELECT DISTINCT record_id FROM vn WHERE extracted_at < TIMESTAMPTZ '2026-02-15 00:00:00+00'
+         UNION SELECT record_id FROM e_last),
+m AS (SELECT coalesce(e.record_id, s.record_id) AS record_id, coalesce(e.k, s.k) AS k, coalesce(e.c, s.c) AS c
+      FROM s FULL JOIN e ON s.record_id = e.record_id AND s.k = e.k)
+SELECT recs.record_id,
+  any_value(json_extract_string(c, '$')) FILTER (WHERE k = 'Title' AND json_type(c) = 'VARCHAR') AS title,
+  any_value(TRY_CAST(c AS BIGINT)) FILTER (WHERE k = 'Release Year' AND json_type(c) IN ('BIGINT', 'UBIGINT')) AS release_year,
+  any_value(CASE WHEN json_type(c) = 'VARCHAR' THEN json_extract_string(c, '$') ELSE CAST(c AS VARCHAR) END)
+    FILTER (WHERE k = 'Runtime (min)' AND json_type(c) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')) AS runtime_min,
+  any_value(json_extract_string(c, '$')) FILTER (WHERE k = 'Synopsis' AND json_type(c) = 'VARCHAR') AS synopsis,
+  any_value(json_extract_string(c, '$')) FILTER (WHERE k = 'Summary' AND json_type(c) = 'VARCHAR') AS summary,
+  any_value(TRY_CAST(c AS DOUBLE)) FILTER (WHERE k = 'Box Office' AND json_type(c) IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS box_office,
+  any_value(from_json(c, '["VARCHAR"]')) FILTER (WHERE k = 'Cast' AND json_type(c) = 'ARRAY') AS cast
+FROM recs LEFT JOIN m USING (record_id) GROUP BY recs.record_id
+"""
