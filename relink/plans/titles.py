@@ -454,3 +454,49 @@ SELECT recs.record_id,
   any_value(from_json(c, '["VARCHAR"]')) FILTER (WHERE k = 'Cast' AND json_type(c) = 'ARRAY') AS cast
 FROM recs LEFT JOIN m USING (record_id) GROUP BY recs.record_id
 """
+
+TITLES_SNAPSHOT_DIFF_SQL = """
+WITH titles AS (SELECT DISTINCT table_id FROM base_fields WHERE table_name = 'Titles'),
+v AS (SELECT DISTINCT l.record_id, l.extract_id, l.extracted_at, l.landed_at, l.fields_json
+      FROM landed_records l JOIN titles USING (table_id)),
+vn AS (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY extracted_at, landed_at, extract_id, fields_json) AS n
+       FROM v),
+c AS (SELECT record_id, landed_at, n, k AS field_name, json_extract(fields_json, '$."' || k || '"') AS c
+      FROM vn, unnest(json_keys(fields_json)) AS t(k)),
+nn AS (SELECT * FROM c WHERE json_type(c) <> 'NULL'),
+a AS (SELECT record_id, field_name, arg_max(c, n) AS c FROM nn
+      WHERE landed_at <= TIMESTAMPTZ '2026-02-01 00:00:00+00' GROUP BY ALL),
+b AS (SELECT record_id, field_name, arg_max(c, n) AS c FROM nn
+      WHERE landed_at <= TIMESTAMPTZ '2026-03-01 00:00:00+00' GROUP BY ALL)
+SELECT coalesce(a.record_id, b.record_id) AS record_id, coalesce(a.field_name, b.field_name) AS field_name,
+       CAST(a.c AS VARCHAR) AS old_value, CAST(b.c AS VARCHAR) AS new_value
+FROM a FULL JOIN b ON a.record_id = b.record_id AND a.field_name = b.field_name
+WHERE CAST(a.c AS VARCHAR) IS DISTINCT FROM CAST(b.c AS VARCHAR)
+"""
+
+TITLES_INSERT_ONLY_MERGE_SQL = """
+WITH titles AS (SELECT DISTINCT table_id FROM base_fields WHERE table_name = 'Titles'),
+v AS (SELECT DISTINCT l.record_id, l.extract_id, l.extracted_at, l.landed_at, l.fields_json
+      FROM landed_records l JOIN titles USING (table_id)),
+vn AS (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY extracted_at, landed_at, extract_id, fields_json) AS n
+       FROM v),
+s AS (SELECT record_id, arg_min(fields_json, n) AS j FROM vn
+      WHERE extracted_at < TIMESTAMPTZ '2026-02-15 00:00:00+00' GROUP BY record_id),
+e AS (SELECT record_id, arg_max(fields_json, n) AS j FROM vn
+      WHERE extracted_at >= TIMESTAMPTZ '2026-02-15 00:00:00+00' GROUP BY record_id),
+m AS (SELECT record_id, j FROM s
+      UNION ALL SELECT record_id, j FROM e WHERE record_id NOT IN (SELECT record_id FROM s))
+SELECT record_id,
+  CASE WHEN json_type(j, '$."Title"') = 'VARCHAR' THEN json_extract_string(j, '$."Title"') END AS title,
+  CASE WHEN json_type(j, '$."Release Year"') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(j, '$."Release Year"') AS BIGINT) END AS release_year,
+  CASE WHEN json_type(j, '$."Runtime (min)"') = 'VARCHAR' THEN json_extract_string(j, '$."Runtime (min)"')
+       WHEN json_type(j, '$."Runtime (min)"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(j, '$."Runtime (min)"') AS VARCHAR) END AS runtime_min,
+  CASE WHEN json_type(j, '$."Synopsis"') = 'VARCHAR' THEN json_extract_string(j, '$."Synopsis"') END AS synopsis,
+  CASE WHEN json_type(j, '$."Summary"') = 'VARCHAR' THEN json_extract_string(j, '$."Summary"') END AS summary,
+  CASE WHEN json_type(j, '$."Box Office"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN TRY_CAST(json_extract(j, '$."Box Office"') AS DOUBLE) END AS box_office,
+  CASE WHEN json_type(j, '$."Cast"') = 'ARRAY' THEN from_json(json_extract(j, '$."Cast"'), '["VARCHAR"]') END AS cast
+FROM m
+"""
