@@ -191,46 +191,68 @@ def long_rows(snapshot: DataFrame, base_id: str, table_name: str) -> DataFrame:
 # -- upsert export ----------------------------------------------------------
 
 def upsert_snapshot(ld: Landing, cfg: TableConfig) -> DataFrame:
+    """A table's upsert export built from its landed versions; see
+    :func:`build_upsert_snapshot`."""
+    tid = cfg.table_id
+    v = with_schema_version(ld.table_versions(tid).drop("_f"), ld.runs)
+    st = upsert_cells(version_cells(v, ["table_id", "record_id", VORDER])).select(
+        "record_id", "field_name", F.to_json("value").alias("value")
+    )
+    latest = last_versions(v.select("table_id", "record_id", VORDER, "schema_version", "fields_json")).select(
+        "record_id", "schema_version", "fields_json"
+    )
+    targets = upsert_link_targets(ld, tid)
+    lookup = ld.labels(targets, "upsert") if targets else None
+    return build_upsert_snapshot(ld, cfg, st, latest, lookup)
+
+
+def upsert_link_targets(ld: Landing, table_id: str) -> list[str]:
+    return sorted({f.linked_table_id for f in ld.catalog.fields if f.table_id == table_id and f.is_link})
+
+
+def build_upsert_snapshot(
+    ld: Landing, cfg: TableConfig, state_cells: DataFrame, latest: DataFrame, lookup: DataFrame | None
+) -> DataFrame:
     """A table's upsert export: one row per record, one column per
-    normalized field name of any schema version.  Non-link columns hold the
-    upsert-state cell as JSON text; link columns hold the labels of the ids
-    in the record's latest version (upsert-state labels of the targets)."""
+    normalized field name of any schema version.
+
+    ``state_cells``: ``record_id, field_name, value`` -- each field's
+    upsert-state cell as JSON text.  ``latest``: ``record_id,
+    schema_version, fields_json`` of each record's latest version.
+    ``lookup``: labels of the link targets.  Non-link columns hold the
+    state cell's JSON text; a link column holds the labels of the ids in the
+    record's latest version when its row schema declares the field a link."""
     cat = ld.catalog
     tid = cfg.table_id
     names = cat.all_field_names(tid)
     export = normalized_names(cfg.table_name, names)
     link_fields = {f.name: f.linked_table_id for f in cat.fields if f.table_id == tid and f.is_link}
-    v = with_schema_version(ld.table_versions(tid).drop("_f"), ld.runs)
-    st = upsert_cells(version_cells(v, ["table_id", "record_id", VORDER]))
     scalar_names = [n for n in names if n not in link_fields]
-    wide = (
-        st.where(F.col("field_name").isin(*scalar_names))
-        .groupBy("record_id")
-        .pivot("field_name", scalar_names)
-        .agg(F.first(F.to_json("value")))
-        if scalar_names else st.select("record_id").distinct()
-    )
-    records = v.select("record_id").distinct()
-    wide = records.join(wide, "record_id", "left")
+    records = latest.select("record_id")
+    if scalar_names:
+        wide = (
+            state_cells.where(F.col("field_name").isin(*scalar_names))
+            .groupBy("record_id")
+            .pivot("field_name", scalar_names)
+            .agg(F.first("value"))
+        )
+        wide = records.join(wide, "record_id", "left")
+    else:
+        wide = records
+    link_cols = {}
     if link_fields:
-        latest = last_versions(v.select("table_id", "record_id", VORDER, "schema_version", "fields_json"))
-        link_version_types = {
-            (f.schema_version, f.name) for f in cat.fields if f.table_id == tid and f.is_link
-        }
+        link_versions = {(f.schema_version, f.name) for f in cat.fields if f.table_id == tid and f.is_link}
         ids = {}
         for name in link_fields:
-            versions_as_link = sorted({ver for ver, n in link_version_types if n == name})
+            as_link = sorted({ver for ver, n in link_versions if n == name})
             cell = C.as_string_array(C.cell(C.parse_fields("fields_json"), name))
-            ids[name] = F.when(F.col("schema_version").isin(*versions_as_link), F.coalesce(cell, F.array().cast("array<string>")))
+            ids[name] = F.when(F.col("schema_version").isin(*as_link), F.coalesce(cell, F.array().cast("array<string>")))
         lat = latest.select("record_id", *[e.alias(f"_l{i}") for i, e in enumerate(ids.values())])
-        lookup = ld.labels(sorted(set(link_fields.values())), "upsert")
         resolved = L.resolve_links(
             lat, "record_id", {f"_l{i}": t for i, t in enumerate(link_fields.values())}, lookup
         )
         wide = wide.join(resolved, "record_id", "left")
         link_cols = {name: F.col(f"_l{i}") for i, name in enumerate(link_fields)}
-    else:
-        link_cols = {}
     cols = [F.col("record_id")]
     for n in names:
         col = link_cols[n] if n in link_cols else F.col(f"`{n}`")
@@ -238,15 +260,20 @@ def upsert_snapshot(ld: Landing, cfg: TableConfig) -> DataFrame:
     return wide.select(*cols)
 
 
-def export_upsert_run(ld: Landing, out_root: str, tables: list[str] | None = None) -> ExportReport:
+def export_upsert_run(
+    ld: Landing, out_root: str, tables: list[str] | None = None, snapshot_of=None
+) -> ExportReport:
     """One run of the upsert export over every upsert-policy table (or the
-    named subset): merge into the previous snapshot, publish a new version."""
+    named subset): merge into the previous snapshot, publish a new version.
+    ``snapshot_of(cfg)`` builds a table's fresh snapshot (from the landed
+    versions by default)."""
     report = ExportReport()
+    snapshot_of = snapshot_of or (lambda cfg: upsert_snapshot(ld, cfg))
     for cfg in ld.export_config:
         if cfg.policy != "upsert" or (tables is not None and cfg.table_id not in tables):
             continue
         try:
-            fresh = upsert_snapshot(ld, cfg)
+            fresh = snapshot_of(cfg)
         except NameCollisionError as err:
             log.error("%s", err)
             report.errors[cfg.table_id] = str(err)
@@ -271,6 +298,17 @@ def _merge_and_publish(fresh: DataFrame, dest: str, policy: str) -> tuple[str, D
     return version, S.read_csv_version(spark, version)
 
 
+def latest_published(ld: Landing, out_root: str, policy: str) -> ExportReport:
+    """The newest complete snapshot version of every table of ``policy``."""
+    report = ExportReport()
+    for cfg in ld.export_config:
+        if cfg.policy == policy:
+            v = S.latest_version(ld.spark, destination(cfg, out_root))
+            if v is not None:
+                report.written[cfg.table_id] = v
+    return report
+
+
 def published_rows(ld: Landing, report: ExportReport) -> DataFrame:
     out = None
     by_id = {c.table_id: c for c in ld.export_config}

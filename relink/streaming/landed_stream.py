@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relink.functions import cells as C
 from relink.plans.context import Landing
 from relink.session import fresh_work_dir
 from relink.sources.tables import LANDED_COLUMNS, LANDED_RECORDS
@@ -105,31 +106,119 @@ def stream_table_activity(spark: SparkSession, root: str, out: str | None = None
     )
 
 
-def stream_export_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+# Field name of the per-record row that carries the record's latest version;
+# it cannot clash with a real field name, which never holds a NUL character.
+LATEST_ROW = "\u0000latest"
+STATE_KEY = ["table_id", "record_id", "field_name"]
+
+
+def upsert_state_stream(stream: DataFrame) -> DataFrame:
+    """The upsert state as a streaming aggregation.
+
+    Every landed row contributes one row per non-null cell and one
+    ``LATEST_ROW`` row carrying its whole ``fields_json``; per (table,
+    record, field) Spark's state store keeps the value with the greatest
+    version order (``extracted_at, landed_at, extract_id, fields_json``).
+    The maximum does not depend on arrival order and ignores repeats, so
+    late and duplicated rows give exactly the batch state.  In update mode
+    each micro-batch emits only the keys whose state changed."""
+    order = F.struct("extracted_at", "landed_at", "extract_id", "fields_json").alias("o")
+    cells = stream.select(
+        "table_id", "record_id", order, F.explode(C.parse_fields("fields_json")).alias("field_name", "_v")
+    ).where(~F.is_variant_null("_v")).select("table_id", "record_id", "field_name", F.to_json("_v").alias("value"), "o")
+    latest = stream.select(
+        "table_id", "record_id", F.lit(LATEST_ROW).alias("field_name"), F.col("fields_json").alias("value"), order
+    )
+    return cells.unionByName(latest).groupBy(*STATE_KEY).agg(
+        F.max_by("value", "o").alias("value"), F.max("o").alias("o")
+    )
+
+
+def _latest_epoch_dir(spark: SparkSession, root: str, before: int) -> str | None:
+    from relink.sources.snapshots import list_dir, path_exists
+
+    done = sorted(
+        int(n.split("=", 1)[1]) for n in list_dir(spark, root)
+        if n.startswith("epoch=") and path_exists(spark, f"{root}/{n}/_SUCCESS")
+    )
+    done = [e for e in done if e < before]
+    return f"{root}/epoch={done[-1]}" if done else None
+
+
+def snapshot_inputs(ld: Landing, cells: DataFrame, table_id: str):
+    """Inputs of :func:`relink.plans.publish.build_upsert_snapshot` taken from
+    the materialized state cells instead of the landed versions."""
+    from relink.plans.publish import upsert_link_targets
+
+    mine = cells.where(F.col("table_id") == table_id)
+    state_cells = mine.where(F.col("field_name") != LATEST_ROW).select("record_id", "field_name", "value")
+    latest = (
+        mine.where(F.col("field_name") == LATEST_ROW)
+        .select("record_id", F.col("value").alias("fields_json"), F.col("o.extract_id").alias("extract_id"))
+        .join(ld.runs.select("extract_id", "schema_version"), "extract_id", "left")
+        .select("record_id", "schema_version", "fields_json")
+    )
+    targets = upsert_link_targets(ld, table_id)
+    lookup = None
+    if targets:
+        primary = ld.primary(targets)
+        cond = None
+        for t, names in primary.items():
+            c = (F.col("table_id") == t) & F.col("field_name").isin(*names)
+            cond = c if cond is None else cond | c
+        lookup = (
+            cells.where(cond)
+            .groupBy("table_id", "record_id")
+            .agg(F.max_by("value", "o").alias("_v"))
+            .select("table_id", "record_id", C.as_text_or_json(F.parse_json("_v")).alias("label"))
+        )
+    return state_cells, latest, lookup
+
+
+def stream_export_upsert(
+    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep every upsert-policy table's CSV snapshot current as landed rows
     stream in.
 
-    Each micro-batch is first mirrored into the job's landing copy under a
-    folder named by its epoch (a replayed epoch overwrites its own folder,
-    so no row takes effect twice), then the upsert export runs over the
-    mirrored rows and publishes a new snapshot version per table.  Version
-    order, not arrival order, decides every cell, so late and repeated rows
-    give the same snapshot as the batch export."""
-    from relink.plans.publish import export_upsert_run, published_rows
+    The upsert state lives in the streaming state store (checkpointed with
+    the query, see :func:`upsert_state_stream`).  Each micro-batch brings
+    the keys whose state changed; they replace their rows in a materialized
+    cell table written per epoch (a replayed epoch rewrites its own folder
+    from the same inputs), and the tables touched by the batch, or linking
+    to a touched table, publish a new snapshot version built from those
+    cells.  The final snapshots equal the batch upsert export."""
+    from relink.plans.publish import build_upsert_snapshot, export_upsert_run, latest_published, published_rows
 
     work = out or fresh_work_dir(spark, "stream-export")
-    mirror = f"{work}/landed"
+    cells_root = f"{work}/state_cells"
     exports = f"{work}/exports"
-    state = {"report": None}
-
-    def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{mirror}/epoch={epoch_id}")
-        landed = spark.read.schema(LANDED_RECORDS).parquet(mirror).select(*LANDED_COLUMNS)
-        state["report"] = export_upsert_run(Landing(spark, root, landed), exports)
-
-    stream = read_landed_stream(spark, root)
-    _run(stream.writeStream.foreachBatch(on_batch), f"{work}/_checkpoint")
-    landed = spark.read.schema(LANDED_RECORDS).parquet(mirror).select(*LANDED_COLUMNS)
-    ld = Landing(spark, root, landed)
-    report = state["report"] or export_upsert_run(ld, exports)
-    return published_rows(ld, report)
+    ld = Landing(spark, root)
+    upsert_tables = [c for c in ld.export_config if c.policy == "upsert"]
+
+    def links_into(table_id: str) -> set[str]:
+        return {f.linked_table_id for f in ld.catalog.fields if f.table_id == table_id and f.is_link}
+
+    cell_schema = "table_id string, record_id string, field_name string, value string, " \
+                  "o struct<extracted_at: timestamp, landed_at: timestamp, extract_id: bigint, fields_json: string>"
+
+    def on_batch(changed: DataFrame, epoch_id: int) -> None:
+        prev_dir = _latest_epoch_dir(spark, cells_root, epoch_id)
+        previous = spark.read.parquet(prev_dir) if prev_dir else spark.createDataFrame([], cell_schema)
+        kept = previous.join(changed.select(*STATE_KEY), STATE_KEY, "left_anti")
+        kept.unionByName(changed).write.mode("overwrite").parquet(f"{cells_root}/epoch={epoch_id}")
+        cells = spark.read.parquet(f"{cells_root}/epoch={epoch_id}")
+        touched = {r.table_id for r in changed.select("table_id").distinct().collect()}
+        affected = [
+            c.table_id for c in upsert_tables
+            if c.table_id in touched or touched & links_into(c.table_id)
+        ]
+
+        def snapshot_of(cfg):
+            return build_upsert_snapshot(ld, cfg, *snapshot_inputs(ld, cells, cfg.table_id))
+
+        export_upsert_run(ld, exports, affected, snapshot_of)
+
+    state = upsert_state_stream(read_landed_stream(spark, root, max_files_per_trigger))
+    _run(state.writeStream.outputMode("update").foreachBatch(on_batch), f"{work}/_checkpoint")
+    return published_rows(ld, latest_published(ld, exports, "upsert"))
