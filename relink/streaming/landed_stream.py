@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relink.functions import cells as C
+from relink.functions.times import utc_hour
 from relink.plans.context import Landing
 from relink.session import fresh_work_dir
 from relink.sources.tables import LANDED_COLUMNS, LANDED_RECORDS
@@ -69,7 +70,7 @@ def table_activity_stream(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Versions and distinct records per table and extraction hour, each as
     a streaming dedupe followed by a count.  The watermark on
     ``extracted_at`` accepts rows landing up to 72 hours late."""
-    hour = F.date_trunc("hour", F.col("extracted_at")).alias("hour")
+    hour = utc_hour(F.col("extracted_at")).alias("hour")
     base = stream.withWatermark("extracted_at", LATE_TOLERANCE)
     versions = (
         base.dropDuplicates(LANDED_COLUMNS)

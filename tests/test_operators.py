@@ -242,3 +242,18 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark):
     df = spark.createDataFrame([("a", ["p1"])], "record_id string, cast array<string>")
     plan = L.resolve_links(df, "record_id", {"cast": "P"}, lookup)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_utc_day_and_hour_ignore_the_session_zone(spark):
+    from relink.functions.times import utc_day, utc_hour
+
+    ts = dt.datetime(2026, 1, 2, 1, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "t timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        day, hour = df.select(utc_day(F.col("t")), F.unix_micros(utc_hour(F.col("t")))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert day == dt.date(2026, 1, 2)
+    assert hour == int(dt.datetime(2026, 1, 2, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
