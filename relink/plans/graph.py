@@ -364,3 +364,81 @@ SELECT e.table_id, e.record_id, e.field_name, e.pos, e.target_id, e.linked_table
        k.record_id IS NOT NULL AS target_exists
 FROM e LEFT JOIN known k ON k.table_id = e.linked_table_id AND k.record_id = e.target_id
 """
+
+
+DANGLING_LINKS_SQL = """
+WITH latest AS (
+  SELECT base_id, arg_max(schema_version, captured_at) AS v
+  FROM (SELECT DISTINCT base_id, schema_version, captured_at FROM base_fields) GROUP BY base_id
+),
+lf AS (SELECT DISTINCT f.table_id, f.field_name, f.linked_table_id
+       FROM base_fields f JOIN latest l ON f.base_id = l.base_id AND f.schema_version = l.v
+       WHERE f.field_type = 'multipleRecordLinks'),
+v AS (SELECT DISTINCT table_id, record_id, extract_id, extracted_at, landed_at, fields_json FROM landed_records),
+vn AS (SELECT *, row_number() OVER (PARTITION BY table_id, record_id
+                                    ORDER BY extracted_at, landed_at, extract_id, fields_json) AS n FROM v),
+c AS (SELECT vn.table_id, vn.record_id, lf.field_name, lf.linked_table_id, vn.n,
+             json_extract(vn.fields_json, '$."' || lf.field_name || '"') AS c
+      FROM vn JOIN lf USING (table_id)),
+st AS (SELECT table_id, record_id, field_name, linked_table_id, arg_max(c, n) AS c
+       FROM c WHERE c IS NOT NULL AND json_type(c) <> 'NULL' GROUP BY ALL),
+e AS (SELECT table_id, record_id, field_name, linked_table_id AS target_table_id, u.x AS target_id
+      FROM st, unnest(from_json(c, '["VARCHAR"]')) AS u(x) WHERE json_type(c) = 'ARRAY'),
+known AS (SELECT DISTINCT table_id, record_id FROM landed_records),
+d AS (SELECT e.*, k.record_id IS NULL AS dangling FROM e
+      LEFT JOIN known k ON k.table_id = e.target_table_id AND k.record_id = e.target_id)
+SELECT lf.table_id, lf.field_name, count(d.target_id) AS refs,
+       count(d.target_id) FILTER (WHERE d.dangling) AS dangling_refs,
+       count(DISTINCT d.target_id) FILTER (WHERE d.dangling) AS dangling_ids
+FROM lf LEFT JOIN d USING (table_id, field_name) GROUP BY lf.table_id, lf.field_name
+"""
+
+BACKLINKS_SQL = """
+WITH latest AS (
+  SELECT base_id, arg_max(schema_version, captured_at) AS v
+  FROM (SELECT DISTINCT base_id, schema_version, captured_at FROM base_fields) GROUP BY base_id
+),
+lf AS (SELECT DISTINCT f.table_id, f.field_name, f.linked_table_id
+       FROM base_fields f JOIN latest l ON f.base_id = l.base_id AND f.schema_version = l.v
+       WHERE f.field_type = 'multipleRecordLinks'),
+v AS (SELECT DISTINCT table_id, record_id, extract_id, extracted_at, landed_at, fields_json FROM landed_records),
+vn AS (SELECT *, row_number() OVER (PARTITION BY table_id, record_id
+                                    ORDER BY extracted_at, landed_at, extract_id, fields_json) AS n FROM v),
+c AS (SELECT vn.table_id, vn.record_id, lf.field_name, lf.linked_table_id, vn.n,
+             json_extract(vn.fields_json, '$."' || lf.field_name || '"') AS c
+      FROM vn JOIN lf USING (table_id)),
+st AS (SELECT table_id, record_id, field_name, linked_table_id, arg_max(c, n) AS c
+       FROM c WHERE c IS NOT NULL AND json_type(c) <> 'NULL' GROUP BY ALL),
+e AS (SELECT table_id, record_id, field_name, linked_table_id AS target_table_id, u.x AS target_id
+      FROM st, unnest(from_json(c, '["VARCHAR"]')) AS u(x) WHERE json_type(c) = 'ARRAY'),
+known AS (SELECT DISTINCT table_id, record_id FROM landed_records)
+SELECT target_table_id, target_id, table_id, field_name, count(*) AS refs,
+       list_sort(list(DISTINCT record_id)) AS sources
+FROM e GROUP BY ALL
+"""
+
+TOP_TARGETS_SQL = """
+WITH latest AS (
+  SELECT base_id, arg_max(schema_version, captured_at) AS v
+  FROM (SELECT DISTINCT base_id, schema_version, captured_at FROM base_fields) GROUP BY base_id
+),
+lf AS (SELECT DISTINCT f.table_id, f.field_name, f.linked_table_id
+       FROM base_fields f JOIN latest l ON f.base_id = l.base_id AND f.schema_version = l.v
+       WHERE f.field_type = 'multipleRecordLinks'),
+v AS (SELECT DISTINCT table_id, record_id, extract_id, extracted_at, landed_at, fields_json FROM landed_records),
+vn AS (SELECT *, row_number() OVER (PARTITION BY table_id, record_id
+                                    ORDER BY extracted_at, landed_at, extract_id, fields_json) AS n FROM v),
+c AS (SELECT vn.table_id, vn.record_id, lf.field_name, lf.linked_table_id, vn.n,
+             json_extract(vn.fields_json, '$."' || lf.field_name || '"') AS c
+      FROM vn JOIN lf USING (table_id)),
+st AS (SELECT table_id, record_id, field_name, linked_table_id, arg_max(c, n) AS c
+       FROM c WHERE c IS NOT NULL AND json_type(c) <> 'NULL' GROUP BY ALL),
+e AS (SELECT table_id, record_id, field_name, linked_table_id AS target_table_id, u.x AS target_id
+      FROM st, unnest(from_json(c, '["VARCHAR"]')) AS u(x) WHERE json_type(c) = 'ARRAY'),
+known AS (SELECT DISTINCT table_id, record_id FROM landed_records),
+cnt AS (SELECT table_id, field_name, target_id, count(*) AS refs FROM e GROUP BY ALL)
+SELECT table_id, field_name,
+       CAST(row_number() OVER (PARTITION BY table_id, field_name ORDER BY refs DESC, target_id) AS INTEGER) AS rank,
+       target_id, refs
+FROM cnt QUALIFY rank <= 10
+"""

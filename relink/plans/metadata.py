@@ -190,3 +190,27 @@ SELECT t.base_id, t.base_name, t.table_id, t.table_name, t.fields,
        coalesce(v.records, 0) AS records, coalesce(v.versions, 0) AS versions
 FROM t LEFT JOIN v USING (table_id)
 """
+
+FIELD_ROLES_SQL = """
+WITH latest AS (
+  SELECT base_id, arg_max(schema_version, captured_at) AS v
+  FROM (SELECT DISTINCT base_id, schema_version, captured_at FROM base_fields) GROUP BY base_id
+),
+f AS (SELECT DISTINCT b.* FROM base_fields b JOIN latest l ON b.base_id = l.base_id AND b.schema_version = l.v)
+SELECT f.base_id, f.table_id, f.field_pos, f.field_name,
+       CASE WHEN f.field_pos = 0 THEN 'primary'
+            WHEN f.field_type = 'multipleRecordLinks' THEN 'link'
+            WHEN f.field_type IN ('multipleSelects', 'multipleAttachments', 'multipleCollaborators',
+                                  'multipleLookupValues') THEN 'array'
+            ELSE 'scalar' END AS role,
+       CASE WHEN f.field_pos <> 0 AND f.field_type = 'multipleRecordLinks' THEN f.linked_table_id END AS target_table_id,
+       CASE WHEN f.field_pos <> 0 AND f.field_type = 'multipleRecordLinks' THEN p.field_name END AS target_label_field
+FROM f LEFT JOIN f p ON p.table_id = f.linked_table_id AND p.schema_version = f.schema_version AND p.field_pos = 0
+"""
+
+EXPORT_NAMES_SQL = """
+WITH n AS (SELECT DISTINCT table_id, field_name FROM base_fields
+           UNION SELECT DISTINCT table_id, 'record_id' FROM base_fields),
+m AS (SELECT table_id, field_name, lower(replace(field_name, ' ', '_')) AS normalized FROM n)
+SELECT table_id, field_name, normalized, count(*) OVER (PARTITION BY table_id, normalized) > 1 AS collides FROM m
+"""

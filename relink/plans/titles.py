@@ -500,3 +500,70 @@ SELECT record_id,
   CASE WHEN json_type(j, '$."Cast"') = 'ARRAY' THEN from_json(json_extract(j, '$."Cast"'), '["VARCHAR"]') END AS cast
 FROM m
 """
+
+TITLE_CAST_POSITIONS_SQL = """
+WITH titles AS (SELECT DISTINCT table_id FROM base_fields WHERE table_name = 'Titles'),
+v AS (SELECT DISTINCT l.record_id, l.extract_id, l.extracted_at, l.landed_at, l.fields_json
+      FROM landed_records l JOIN titles USING (table_id)),
+vn AS (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY extracted_at, landed_at, extract_id, fields_json) AS n
+       FROM v),
+st AS (SELECT record_id,
+              arg_max(json_extract(fields_json, '$."Cast"'), n)
+                FILTER (WHERE json_type(fields_json, '$."Cast"') NOT IN ('NULL')) AS c
+       FROM vn GROUP BY record_id),
+arr AS (SELECT record_id, CASE WHEN json_type(c) = 'ARRAY' THEN from_json(c, '["VARCHAR"]') END AS ids FROM st)
+SELECT record_id, CAST(u.i - 1 AS INTEGER) AS pos, u.x AS person_id
+FROM arr, unnest(ids) WITH ORDINALITY AS u(x, i) WHERE len(ids) > 0
+UNION ALL
+SELECT record_id, NULL, NULL FROM arr WHERE ids IS NULL OR len(ids) = 0
+"""
+
+TITLES_AS_OF_SQL = """
+WITH titles AS (SELECT DISTINCT table_id FROM base_fields WHERE table_name = 'Titles'),
+v AS (SELECT DISTINCT l.record_id, l.extract_id, l.extracted_at, l.landed_at, l.fields_json
+      FROM landed_records l JOIN titles USING (table_id)
+      WHERE l.landed_at <= TIMESTAMPTZ '2026-03-01 00:00:00+00'),
+vn AS (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY extracted_at, landed_at, extract_id, fields_json) AS n
+       FROM v),
+keys AS (SELECT unnest(['Title', 'Release Year', 'Runtime (min)', 'Synopsis', 'Summary', 'Box Office', 'Cast']) AS k),
+c AS (SELECT vn.record_id, vn.n, keys.k, json_extract(vn.fields_json, '$."' || keys.k || '"') AS c
+      FROM vn JOIN keys ON TRUE),
+s AS (SELECT record_id, k, arg_max(c, n) AS c FROM c WHERE c IS NOT NULL AND json_type(c) <> 'NULL' GROUP BY ALL),
+recs AS (SELECT DISTINCT record_id FROM vn)
+SELECT recs.record_id,
+  any_value(json_extract_string(c, '$')) FILTER (WHERE k = 'Title' AND json_type(c) = 'VARCHAR') AS title,
+  any_value(TRY_CAST(c AS BIGINT)) FILTER (WHERE k = 'Release Year' AND json_type(c) IN ('BIGINT', 'UBIGINT')) AS release_year,
+  any_value(CASE WHEN json_type(c) = 'VARCHAR' THEN json_extract_string(c, '$') ELSE CAST(c AS VARCHAR) END)
+    FILTER (WHERE k = 'Runtime (min)' AND json_type(c) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')) AS runtime_min,
+  any_value(json_extract_string(c, '$')) FILTER (WHERE k = 'Synopsis' AND json_type(c) = 'VARCHAR') AS synopsis,
+  any_value(json_extract_string(c, '$')) FILTER (WHERE k = 'Summary' AND json_type(c) = 'VARCHAR') AS summary,
+  any_value(TRY_CAST(c AS DOUBLE)) FILTER (WHERE k = 'Box Office' AND json_type(c) IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS box_office,
+  any_value(from_json(c, '["VARCHAR"]')) FILTER (WHERE k = 'Cast' AND json_type(c) = 'ARRAY') AS cast
+FROM recs LEFT JOIN s USING (record_id) GROUP BY recs.record_id
+"""
+
+TITLES_UNION_SQL = """
+WITH titles AS (SELECT DISTINCT table_id FROM base_fields WHERE table_name = 'Titles'),
+v AS (SELECT DISTINCT l.record_id, l.extract_id, l.extracted_at, l.landed_at, l.fields_json
+      FROM landed_records l JOIN titles USING (table_id)),
+vn AS (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY extracted_at, landed_at, extract_id, fields_json) AS n
+       FROM v),
+s AS (SELECT 'snapshot' AS source, record_id, arg_min(fields_json, n) AS j FROM vn
+      WHERE extracted_at < TIMESTAMPTZ '2026-02-15 00:00:00+00' GROUP BY record_id),
+e AS (SELECT 'extract' AS source, record_id, arg_max(fields_json, n) AS j FROM vn
+      WHERE extracted_at >= TIMESTAMPTZ '2026-02-15 00:00:00+00' GROUP BY record_id),
+m AS (SELECT * FROM s UNION ALL SELECT * FROM e)
+SELECT source, record_id,
+  CASE WHEN json_type(j, '$."Title"') = 'VARCHAR' THEN json_extract_string(j, '$."Title"') END AS title,
+  CASE WHEN json_type(j, '$."Release Year"') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(j, '$."Release Year"') AS BIGINT) END AS release_year,
+  CASE WHEN json_type(j, '$."Runtime (min)"') = 'VARCHAR' THEN json_extract_string(j, '$."Runtime (min)"')
+       WHEN json_type(j, '$."Runtime (min)"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(j, '$."Runtime (min)"') AS VARCHAR) END AS runtime_min,
+  CASE WHEN json_type(j, '$."Synopsis"') = 'VARCHAR' THEN json_extract_string(j, '$."Synopsis"') END AS synopsis,
+  CASE WHEN json_type(j, '$."Summary"') = 'VARCHAR' THEN json_extract_string(j, '$."Summary"') END AS summary,
+  CASE WHEN json_type(j, '$."Box Office"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN TRY_CAST(json_extract(j, '$."Box Office"') AS DOUBLE) END AS box_office,
+  CASE WHEN json_type(j, '$."Cast"') = 'ARRAY' THEN from_json(json_extract(j, '$."Cast"'), '["VARCHAR"]') END AS cast
+FROM m
+"""
