@@ -46,6 +46,12 @@ class Landing:
     def catalog(self) -> Catalog:
         return Catalog.from_frame(self.base_fields)
 
+    def declared_schema_broadcast(self, *columns: str) -> DataFrame:
+        """``base_fields`` columns marked for broadcast.  Loading the catalog
+        first enforces its row bound, so the broadcast side has a proven size."""
+        self.catalog
+        return F.broadcast(self.base_fields.select(*columns))
+
     @cached_property
     def export_config(self):
         return load_export_config(self.spark, self.root)

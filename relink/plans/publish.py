@@ -44,9 +44,7 @@ class ExportReport:
 # -- rendering --------------------------------------------------------------
 
 def _types_with_targets(ld: Landing) -> DataFrame:
-    return F.broadcast(
-        ld.base_fields.select("table_id", "schema_version", "field_name", "field_type", "linked_table_id")
-    )
+    return ld.declared_schema_broadcast("table_id", "schema_version", "field_name", "field_type", "linked_table_id")
 
 
 def rendered_cells(ld: Landing, versions: DataFrame, cfg: TableConfig) -> DataFrame:
