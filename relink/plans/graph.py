@@ -11,6 +11,7 @@ from relink.operators import links as L
 from relink.operators.sequence import as_of_last
 from relink.operators.versions import VORDER, upsert_cells, upsert_state, version_cells
 from relink.plans.context import Landing
+from relink.session import reliable_checkpoint
 
 CHECKPOINT_EVERY = 1
 
@@ -211,10 +212,7 @@ def resolve_links_as_of(spark: SparkSession, root: str) -> DataFrame:
 def _cut(df: DataFrame) -> DataFrame:
     """Materialize an iteration's state in the checkpoint folder and cut its
     lineage, so a lost executor recomputes one round, not the whole loop."""
-    from relink.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 def walk_first_links(nodes: DataFrame) -> DataFrame:

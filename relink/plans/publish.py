@@ -24,7 +24,7 @@ from relink.operators.versions import (
 )
 from relink.plans.context import Landing
 from relink.plans.titles import bridge_source, explode_bridge_frame
-from relink.session import fresh_work_dir
+from relink.session import fresh_work_dir, reliable_checkpoint
 from relink.sources import snapshots as S
 from relink.sources.catalog import TableConfig
 
@@ -188,9 +188,10 @@ def long_rows(snapshot: DataFrame, base_id: str, table_name: str) -> DataFrame:
 
 # -- upsert export ----------------------------------------------------------
 
-def upsert_snapshot(ld: Landing, cfg: TableConfig) -> DataFrame:
+def upsert_snapshot(ld: Landing, cfg: TableConfig, labels: DataFrame | None = None) -> DataFrame:
     """A table's upsert export built from its landed versions; see
-    :func:`build_upsert_snapshot`."""
+    :func:`build_upsert_snapshot`.  ``labels`` may supply a label lookup
+    shared by all tables of a run."""
     tid = cfg.table_id
     v = with_schema_version(ld.table_versions(tid).drop("_f"), ld.runs)
     st = upsert_cells(version_cells(v, ["table_id", "record_id", VORDER])).select(
@@ -200,7 +201,12 @@ def upsert_snapshot(ld: Landing, cfg: TableConfig) -> DataFrame:
         "record_id", "schema_version", "fields_json"
     )
     targets = upsert_link_targets(ld, tid)
-    lookup = ld.labels(targets, "upsert") if targets else None
+    if not targets:
+        lookup = None
+    elif labels is not None:
+        lookup = labels
+    else:
+        lookup = ld.labels(targets, "upsert")
     return build_upsert_snapshot(ld, cfg, st, latest, lookup)
 
 
@@ -266,7 +272,10 @@ def export_upsert_run(
     ``snapshot_of(cfg)`` builds a table's fresh snapshot (from the landed
     versions by default)."""
     report = ExportReport()
-    snapshot_of = snapshot_of or (lambda cfg: upsert_snapshot(ld, cfg))
+    if snapshot_of is None:
+        # Labels of every table, computed once and stored, serve all tables.
+        shared = reliable_checkpoint(ld.labels(policy="upsert"))
+        snapshot_of = lambda cfg: upsert_snapshot(ld, cfg, shared)
     for cfg in ld.export_config:
         if cfg.policy != "upsert" or (tables is not None and cfg.table_id not in tables):
             continue
@@ -416,8 +425,9 @@ def typed_by_declaration(field_type: str):
     return C.as_text_or_json
 
 
-def star_fact(ld: Landing, table_id: str) -> DataFrame:
-    """Resolved fact: every field under its declared name (insert-only state)."""
+def star_fact(ld: Landing, table_id: str, labels: DataFrame | None = None) -> DataFrame:
+    """Resolved fact: every field under its declared name (insert-only state).
+    ``labels`` may supply an insert-only label lookup shared by a run."""
     fields = ld.catalog.table_fields(table_id)
     links = {f.name: f.linked_table_id for f in fields if f.is_link}
     raw = {f.name: C.cell(F.col("_f"), f.name) for f in fields}
@@ -427,8 +437,22 @@ def star_fact(ld: Landing, table_id: str) -> DataFrame:
         *[(C.as_string_array(F.col(f"`{f.name}`")) if f.is_link else typed_by_declaration(f.type)(F.col(f"`{f.name}`"))).alias(f.name)
           for f in fields],
     )
-    lookup = ld.labels(sorted(set(links.values())), "insert_only") if links else None
-    return L.resolve_links(typed, "record_id", links, lookup) if links else typed
+    if not links:
+        return typed
+    lookup = labels if labels is not None else ld.labels(sorted(set(links.values())), "insert_only")
+    return L.resolve_links(typed, "record_id", links, lookup)
+
+
+def bridge_of_fact(ld: Landing, table_id: str, fact: DataFrame) -> DataFrame:
+    """The bridge of a resolved fact: its label, its array fields (spaces in
+    names turned into ``_``) and record id, each array exploded in turn."""
+    fields = ld.catalog.table_fields(table_id)
+    arrays = [f for f in fields if f.is_array]
+    b = fact.select(
+        "record_id", F.col(f"`{fields[0].name}`"),
+        *[F.col(f"`{f.name}`").alias(f.name.replace(" ", "_")) for f in arrays],
+    )
+    return explode_bridge_frame(b, [f.name.replace(" ", "_") for f in arrays])
 
 
 def star_dimension(ld: Landing, table_id: str) -> DataFrame:
@@ -447,16 +471,19 @@ def export_star_run(ld: Landing, prefix: str, location_root: str | None = None)
     returns (base_id, table_name, row count) of every written table."""
     spark = ld.spark
     out = []
+    labels = None
     for cfg in ld.export_config:
         db = star_database(cfg.base_id, prefix)
         S.ensure_database(spark, db, f"{location_root}/{db}.db" if location_root else None)
         name = S.table_name(cfg.table_name)
         tables: list[tuple[str, DataFrame]] = []
         if cfg.is_fact:
-            tables.append((name, star_fact(ld, cfg.table_id)))
-            b = bridge_source(ld, cfg.table_name)
-            arrays = [c for c in b.columns if c not in ("record_id", b.columns[1])]
-            tables.append((f"{name}_join", explode_bridge_frame(b, arrays)))
+            if labels is None:
+                labels = reliable_checkpoint(ld.labels(policy="insert_only"))
+            # The fact feeds two writes, so it is stored once.
+            fact = reliable_checkpoint(star_fact(ld, cfg.table_id, labels))
+            tables.append((name, fact))
+            tables.append((f"{name}_join", bridge_of_fact(ld, cfg.table_id, fact)))
         else:
             tables.append((name, star_dimension(ld, cfg.table_id)))
         for tname, fresh in tables:

@@ -67,3 +67,14 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=False)
     return path
+
+
+def reliable_checkpoint(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for results read more than once (labels shared by several tables,
+    a fact that feeds two writes) and for the state of iterative jobs, so a
+    lost executor recomputes from the stored copy rather than from the raw
+    landing."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
