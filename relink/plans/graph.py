@@ -440,3 +440,24 @@ SELECT table_id, field_name,
        target_id, refs
 FROM cnt QUALIFY rank <= 10
 """
+
+SCREENING_TITLES_AS_OF_SQL = """
+WITH scr AS (SELECT DISTINCT table_id FROM base_fields WHERE table_name = 'Screenings'),
+titles AS (SELECT DISTINCT table_id FROM base_fields WHERE table_name = 'Titles'),
+sv AS (SELECT DISTINCT l.* FROM landed_records l JOIN scr USING (table_id)),
+e AS (SELECT sv.*, u.i AS pos, u.x AS title_id
+      FROM sv, unnest(from_json(json_extract(sv.fields_json, '$."Title"'), '["VARCHAR"]')) WITH ORDINALITY AS u(x, i)
+      WHERE json_type(sv.fields_json, '$."Title"') = 'ARRAY'),
+tv AS (SELECT DISTINCT l.record_id AS title_id, l.extracted_at, l.landed_at, l.extract_id, l.fields_json
+       FROM landed_records l JOIN titles USING (table_id)
+       WHERE json_type(l.fields_json, '$."Title"') = 'VARCHAR'),
+tl AS (SELECT title_id, extracted_at,
+              arg_max(json_extract_string(fields_json, '$."Title"'), (landed_at, extract_id, fields_json)) AS label
+       FROM tv GROUP BY ALL),
+r AS (SELECT e.*, tl.label FROM e ASOF LEFT JOIN tl ON e.title_id = tl.title_id AND e.extracted_at >= tl.extracted_at),
+g AS (SELECT extract_id, base_id, record_id, created_time, extracted_at, landed_at, source_file, fields_json,
+             list(label ORDER BY pos) AS titles
+      FROM r GROUP BY ALL)
+SELECT sv.record_id, sv.extract_id, sv.extracted_at, sv.landed_at, coalesce(g.titles, []) AS titles
+FROM sv LEFT JOIN g USING (extract_id, base_id, record_id, created_time, extracted_at, landed_at, source_file, fields_json)
+"""

@@ -567,3 +567,41 @@ SELECT source, record_id,
   CASE WHEN json_type(j, '$."Cast"') = 'ARRAY' THEN from_json(json_extract(j, '$."Cast"'), '["VARCHAR"]') END AS cast
 FROM m
 """
+
+SCREENINGS_TYPED_SQL = """
+WITH scr AS (SELECT DISTINCT table_id FROM base_fields WHERE table_name = 'Screenings'),
+v AS (SELECT DISTINCT l.* FROM landed_records l JOIN scr USING (table_id))
+SELECT record_id, extract_id, extracted_at, landed_at,
+  CASE WHEN json_type(fields_json, '$."Screening Code"') = 'VARCHAR'
+       THEN json_extract_string(fields_json, '$."Screening Code"') END AS screening_code,
+  CASE WHEN json_type(fields_json, '$."Title"') = 'ARRAY'
+       THEN from_json(json_extract(fields_json, '$."Title"'), '["VARCHAR"]') END AS title,
+  CASE WHEN json_type(fields_json, '$."Venue"') = 'VARCHAR' THEN json_extract_string(fields_json, '$."Venue"') END AS venue,
+  CASE WHEN json_type(fields_json, '$."Starts At"') = 'VARCHAR'
+        AND regexp_matches(json_extract_string(fields_json, '$."Starts At"'),
+                           '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,9})?)?Z$')
+       THEN TRY_CAST(json_extract_string(fields_json, '$."Starts At"') AS TIMESTAMPTZ) END AS starts_at,
+  CASE WHEN json_type(fields_json, '$."Seats Sold"') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(fields_json, '$."Seats Sold"') AS BIGINT) END AS seats_sold,
+  CASE WHEN json_type(fields_json, '$."Ticket Price"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN TRY_CAST(json_extract(fields_json, '$."Ticket Price"') AS DOUBLE) END AS ticket_price,
+  CASE WHEN json_type(fields_json, '$."Revenue"') <> 'NULL'
+       THEN CAST(json_extract(fields_json, '$."Revenue"') AS VARCHAR) END AS revenue
+FROM v
+"""
+
+PEOPLE_DIMENSION_SQL = """
+WITH people AS (SELECT DISTINCT table_id FROM base_fields WHERE table_name = 'People'),
+v AS (SELECT DISTINCT l.record_id, l.extract_id, l.extracted_at, l.landed_at, l.fields_json
+      FROM landed_records l JOIN people USING (table_id)),
+f AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY record_id
+                                                 ORDER BY extracted_at, landed_at, extract_id, fields_json) = 1)
+SELECT record_id,
+  CASE WHEN json_type(fields_json, '$."Name"') = 'VARCHAR' THEN json_extract_string(fields_json, '$."Name"') END AS "Name",
+  CASE WHEN json_type(fields_json, '$."Born"') = 'VARCHAR'
+        AND regexp_matches(json_extract_string(fields_json, '$."Born"'), '^\\d{4}-\\d{2}-\\d{2}$')
+       THEN TRY_CAST(json_extract_string(fields_json, '$."Born"') AS DATE) END AS "Born",
+  CASE WHEN json_type(fields_json, '$."Email"') = 'VARCHAR' THEN json_extract_string(fields_json, '$."Email"') END AS "Email",
+  CASE WHEN json_type(fields_json, '$."Bio"') = 'VARCHAR' THEN json_extract_string(fields_json, '$."Bio"') END AS "Bio"
+FROM f
+"""
