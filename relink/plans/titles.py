@@ -605,3 +605,59 @@ SELECT record_id,
   CASE WHEN json_type(fields_json, '$."Bio"') = 'VARCHAR' THEN json_extract_string(fields_json, '$."Bio"') END AS "Bio"
 FROM f
 """
+
+TITLES_MIGRATED_SQL = """
+WITH titles AS (SELECT DISTINCT table_id FROM base_fields WHERE table_name = 'Titles'),
+v AS (SELECT DISTINCT l.record_id, l.extract_id, l.extracted_at, l.landed_at, l.fields_json
+      FROM landed_records l JOIN titles USING (table_id)),
+vn AS (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY extracted_at, landed_at, extract_id, fields_json) AS n
+       FROM v),
+c AS (SELECT record_id, n,
+        coalesce(CASE WHEN json_type(fields_json, '$."Synopsis"') <> 'NULL' THEN json_extract(fields_json, '$."Synopsis"') END,
+                 CASE WHEN json_type(fields_json, '$."Summary"') <> 'NULL' THEN json_extract(fields_json, '$."Summary"') END) AS sc,
+        CASE WHEN json_type(fields_json, '$."Runtime (min)"') <> 'NULL' THEN json_extract(fields_json, '$."Runtime (min)"') END AS rc,
+        CASE WHEN json_type(fields_json, '$."Box Office"') <> 'NULL' THEN json_extract(fields_json, '$."Box Office"') END AS bc
+      FROM vn),
+s AS (SELECT record_id, arg_max(sc, n) FILTER (WHERE sc IS NOT NULL) AS sc,
+             arg_max(rc, n) FILTER (WHERE rc IS NOT NULL) AS rc, arg_max(bc, n) FILTER (WHERE bc IS NOT NULL) AS bc
+      FROM c GROUP BY record_id)
+SELECT record_id,
+  CASE WHEN json_type(sc) = 'VARCHAR' THEN json_extract_string(sc, '$') END AS summary,
+  CASE WHEN json_type(rc) = 'VARCHAR' THEN json_extract_string(rc, '$')
+       WHEN json_type(rc) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(rc AS VARCHAR) END AS runtime_min,
+  CASE WHEN json_type(bc) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(bc AS DOUBLE) END AS box_office
+FROM s
+"""
+
+TITLES_TWO_RUNS_SQL = """
+WITH titles AS (SELECT DISTINCT table_id FROM base_fields WHERE table_name = 'Titles'),
+v AS (SELECT DISTINCT l.record_id, l.extract_id, l.extracted_at, l.landed_at, l.fields_json
+      FROM landed_records l JOIN titles USING (table_id)),
+vn AS (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY extracted_at, landed_at, extract_id, fields_json) AS n
+       FROM v),
+runs AS (SELECT 1 AS run, record_id, arg_max(fields_json, n) AS j FROM vn
+         WHERE extracted_at < TIMESTAMPTZ '2026-02-15 00:00:00+00' GROUP BY record_id
+         UNION ALL
+         SELECT 2, record_id, arg_max(fields_json, n) FROM vn
+         WHERE extracted_at >= TIMESTAMPTZ '2026-02-15 00:00:00+00' GROUP BY record_id),
+t AS (SELECT run, record_id,
+  CASE WHEN json_type(j, '$."Title"') = 'VARCHAR' THEN json_extract_string(j, '$."Title"') END AS title,
+  CASE WHEN json_type(j, '$."Release Year"') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(j, '$."Release Year"') AS BIGINT) END AS release_year,
+  CASE WHEN json_type(j, '$."Runtime (min)"') = 'VARCHAR' THEN json_extract_string(j, '$."Runtime (min)"')
+       WHEN json_type(j, '$."Runtime (min)"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(j, '$."Runtime (min)"') AS VARCHAR) END AS runtime_min,
+  CASE WHEN json_type(j, '$."Synopsis"') = 'VARCHAR' THEN json_extract_string(j, '$."Synopsis"') END AS synopsis,
+  CASE WHEN json_type(j, '$."Summary"') = 'VARCHAR' THEN json_extract_string(j, '$."Summary"') END AS summary,
+  CASE WHEN json_type(j, '$."Box Office"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN TRY_CAST(json_extract(j, '$."Box Office"') AS DOUBLE) END AS box_office,
+  CASE WHEN json_type(j, '$."Cast"') = 'ARRAY' THEN from_json(json_extract(j, '$."Cast"'), '["VARCHAR"]') END AS cast
+  FROM runs),
+a AS (SELECT * FROM t WHERE run = 1),
+b AS (SELECT * FROM t WHERE run = 2)
+SELECT coalesce(b.record_id, a.record_id) AS record_id, coalesce(b.title, a.title) AS title,
+       coalesce(b.release_year, a.release_year) AS release_year, coalesce(b.runtime_min, a.runtime_min) AS runtime_min,
+       coalesce(b.synopsis, a.synopsis) AS synopsis, coalesce(b.summary, a.summary) AS summary,
+       coalesce(b.box_office, a.box_office) AS box_office, coalesce(b.cast, a.cast) AS cast
+FROM a FULL JOIN b ON a.record_id = b.record_id
+"""

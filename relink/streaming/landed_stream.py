@@ -223,3 +223,17 @@ def stream_export_upsert(
     state = upsert_state_stream(read_landed_stream(spark, root, max_files_per_trigger))
     _run(state.writeStream.outputMode("update").foreachBatch(on_batch), f"{work}/_checkpoint")
     return published_rows(ld, latest_published(ld, exports, "upsert"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+DISTINCT_LANDED_SQL = """
+SELECT DISTINCT extract_id, base_id, table_id, record_id, created_time, extracted_at, landed_at, source_file, fields_json
+FROM landed_records
+"""
+
+HOURLY_ACTIVITY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM landed_records)
+SELECT table_id, date_trunc('hour', extracted_at) AS hour, count(*) AS versions, count(DISTINCT record_id) AS records
+FROM d GROUP BY ALL
+"""
