@@ -215,38 +215,100 @@ def _cut(df: DataFrame) -> DataFrame:
     return reliable_checkpoint(df)
 
 
+def _jump(state: DataFrame, rounds: int, frozen_after: int | None = None) -> DataFrame:
+    """Pointer doubling on ``id, p, d``: each round every node jumps to its
+    pointer's pointer and adds its distance.  A terminal points at itself
+    with distance 0, so walks that end stop moving.  Rounds stop early when
+    no pointer moves, except pointers already ``frozen_after`` steps along,
+    which are known to circle."""
+    s = _cut(state)
+    for _ in range(rounds):
+        a, b = s.alias("a"), s.alias("b")
+        j = a.join(b, F.col("a.p") == F.col("b.id"), "left").select(
+            F.col("a.id").alias("id"),
+            F.coalesce(F.col("b.p"), F.col("a.p")).alias("p"),
+            (F.col("a.d") + F.coalesce(F.col("b.d"), F.lit(0))).alias("d"),
+            (F.coalesce(F.col("b.p"), F.col("a.p")) != F.col("a.p")).alias("_moved"),
+            F.col("a.d").alias("_d_before"),
+        )
+        s = _cut(j)
+        moving = F.col("_moved")
+        if frozen_after is not None:
+            moving = moving & (F.col("_d_before") <= frozen_after)
+        done = s.where(moving).isEmpty()
+        s = s.select("id", "p", "d")
+        if done:
+            break
+    return s
+
+
 def walk_first_links(nodes: DataFrame) -> DataFrame:
     """Walk from every node along ``next_id`` (already null when the target
-    is not a node) until there is no next node or the next node was
-    already visited on this walk.
-
-    ``nodes``: ``id, next_id``.  Returns ``id, root_id, depth, cyclic``.
-    Each round advances every unfinished walk by one step; rounds are as
-    many as the longest walk, and each round's state is checkpointed."""
-    succ = nodes.select(F.col("id").alias("cur"), "next_id")
-    active = nodes.select(
-        F.col("id").alias("start"), F.col("id").alias("cur"), F.lit(0).alias("depth"),
-        F.array(F.col("id")).alias("visited"),
+    is not a node) until there is no next node or the next node was already
+    visited on this walk.  Returns ``id, root_id, depth, cyclic``.
+
+    Computed by pointer doubling, so the number of rounds grows with the
+    logarithm of the walk length, not the length itself:
+
+    1. jump towards terminals; walks that reach one give root and depth;
+    2. the others run into a cycle.  Their pointers after N steps lie on
+       the cycle; the cycle's smallest id and its length follow by doubling
+       over the cycle;
+    3. tails are measured by jumping again with cycle nodes as terminals.
+       A walk entering its cycle at ``e`` after ``a`` moves visits the whole
+       cycle and stops before revisiting ``e``: root is ``e``'s predecessor
+       on the cycle and depth is ``a + length - 1``.
+    """
+    spark = nodes.sparkSession
+    nodes = _cut(nodes.select("id", "next_id"))
+    n = max(nodes.count(), 2)
+    rounds = (n - 1).bit_length() + 1
+    state = nodes.select(
+        "id",
+        F.coalesce("next_id", "id").alias("p"),
+        F.when(F.col("next_id").isNull(), 0).otherwise(1).alias("d"),
     )
-    finished = []
-    while True:
-        step = _cut(active.join(succ, "cur", "left"))
-        stop_root = step.where(F.col("next_id").isNull())
-        stop_cycle = step.where(F.col("next_id").isNotNull() & F.array_contains("visited", F.col("next_id")))
-        finished.append(stop_root.select("start", F.col("cur").alias("root_id"), "depth", F.lit(False).alias("cyclic")))
-        finished.append(stop_cycle.select("start", F.col("cur").alias("root_id"), "depth", F.lit(True).alias("cyclic")))
-        active = step.where(
-            F.col("next_id").isNotNull() & ~F.array_contains("visited", F.col("next_id"))
-        ).select(
-            "start", F.col("next_id").alias("cur"), (F.col("depth") + 1).alias("depth"),
-            F.concat("visited", F.array(F.col("next_id"))).alias("visited"),
+    jumped = _jump(state, rounds, frozen_after=n)
+    terminal = nodes.where(F.col("next_id").isNull()).select(F.col("id").alias("p"), F.lit(True).alias("_t"))
+    reached = jumped.join(terminal, "p", "left")
+    acyclic = reached.where(F.col("_t")).select(
+        "id", F.col("p").alias("root_id"), F.col("d").cast("int").alias("depth"), F.lit(False).alias("cyclic")
+    )
+    circling = reached.where(F.col("_t").isNull()).select("id", "p")
+    if circling.isEmpty():
+        return acyclic
+
+    # Nodes on cycles: every circling walk's pointer is n or more steps on.
+    on_cycle = _cut(circling.select(F.col("p").alias("id")).distinct())
+    cyc = on_cycle.join(nodes, "id").select("id", "next_id")
+    # Smallest id of each cycle by doubling the window (id, pointer, min).
+    m = cyc.select("id", F.col("next_id").alias("p"), F.col("id").alias("m"))
+    for _ in range(rounds):
+        a, b = m.alias("a"), m.alias("b")
+        m = _cut(a.join(b, F.col("a.p") == F.col("b.id")).select(
+            F.col("a.id").alias("id"), F.col("b.p").alias("p"), F.least(F.col("a.m"), F.col("b.m")).alias("m")
+        ))
+    lengths = m.groupBy("m").agg(F.count(F.lit(1)).alias("cycle_len"))
+    cycle_info = m.join(lengths, "m").select("id", "cycle_len")
+    pred = cyc.select(F.col("next_id").alias("entry"), F.col("id").alias("root_id"))
+
+    # Tails: jump again over circling nodes with cycle nodes as terminals.
+    flagged = circling.select("id").join(on_cycle.withColumn("_c", F.lit(True)), "id", "left").join(nodes, "id")
+    tail_state = flagged.select(
+        "id",
+        F.when(F.col("_c"), F.col("id")).otherwise(F.col("next_id")).alias("p"),
+        F.when(F.col("_c"), 0).otherwise(1).alias("d"),
+    )
+    tails = _jump(tail_state, rounds).select("id", F.col("p").alias("entry"), F.col("d").alias("a"))
+    cyclic = (
+        tails.join(cycle_info.withColumnRenamed("id", "entry"), "entry")
+        .join(pred, "entry")
+        .select(
+            "id", "root_id", (F.col("a") + F.col("cycle_len") - 1).cast("int").alias("depth"),
+            F.lit(True).alias("cyclic"),
         )
-        if active.isEmpty():
-            break
-    out = finished[0]
-    for f in finished[1:]:
-        out = out.unionByName(f)
-    return out.select(F.col("start").alias("id"), "root_id", F.col("depth").cast("int"), "cyclic")
+    )
+    return acyclic.unionByName(cyclic)
 
 
 def self_link_nodes(ld: Landing, table: str, field: str) -> DataFrame:

@@ -257,3 +257,39 @@ def test_utc_day_and_hour_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert day == dt.date(2026, 1, 2)
     assert hour == int(dt.datetime(2026, 1, 2, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
+
+def walk_brute_force(nxt):
+    out = {}
+    for start in nxt:
+        cur, seen, depth, cyclic = start, {start}, 0, False
+        while True:
+            n = nxt.get(cur)
+            if n is None:
+                break
+            if n in seen:
+                cyclic = True
+                break
+            seen.add(n)
+            cur, depth = n, depth + 1
+        out[start] = (cur, depth, cyclic)
+    return out
+
+
+def test_walks_by_doubling_match_brute_force(spark):
+    from relink.plans.graph import walk_first_links
+
+    nxt = {}
+    for i in range(40):  # a long chain ending at c39
+        nxt[f"c{i:02d}"] = f"c{i + 1:02d}" if i < 39 else None
+    for i in range(7):  # a cycle of seven with a tail of five
+        nxt[f"y{i}"] = f"y{(i + 1) % 7}"
+    for i in range(5):
+        nxt[f"t{i}"] = f"t{i + 1}" if i < 4 else "y3"
+    nxt["self"] = "self"
+    nxt["lone"] = None
+    nxt["into_chain"] = "c30"
+    rows = [(k, v) for k, v in nxt.items()]
+    got = {r.id: (r.root_id, r.depth, r.cyclic)
+           for r in walk_first_links(spark.createDataFrame(rows, "id string, next_id string")).collect()}
+    assert got == walk_brute_force(nxt)
