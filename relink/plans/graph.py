@@ -339,29 +339,39 @@ def studio_parent_roots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edge_pairs: DataFrame) -> DataFrame:
-    """Min-label propagation over an undirected graph.
-
-    ``nodes``: ``node`` (struct key) and ``label`` (string to minimize).
-    ``edge_pairs``: ``a, b`` node keys.  Each round every node takes the
-    smallest label among itself and its neighbours; the loop stops when no
-    label changes.  The neighbour minimum is an aggregate with map-side
-    combine, so hub nodes with huge degree do not overload one task."""
+    """Connected components of an undirected graph by min-label propagation
+    with shortcutting.
+
+    ``nodes``: ``node`` (a struct key; structs compare field by field).
+    ``edge_pairs``: ``a, b`` node keys.  Returns ``node, label`` where
+    ``label`` is the smallest node of the component.  Each round every node
+    takes the smallest label among itself and its neighbours, then the label
+    of its label (a pointer jump), so label chains collapse instead of
+    moving one hop per round.  Labels only decrease and always name a node
+    of the same component, so the fixpoint is the component minimum.  The
+    neighbour minimum is an aggregate with map-side combine, so hub nodes of
+    huge degree do not overload one task; every round is checkpointed."""
     both = edge_pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edge_pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
     both = _cut(both.distinct())
-    labels = _cut(nodes.select("node", "label"))
+    labels = _cut(nodes.select("node", F.col("node").alias("label")))
     while True:
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.min("label").alias("_offer"))
-        nxt = labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-            (F.col("_offer") < F.col("label")).alias("_changed"),
-        )
-        nxt = _cut(nxt)
-        changed = not nxt.where(F.col("_changed")).isEmpty()
-        labels = nxt.select("node", "label")
+        step = _cut(labels.join(offers, "node", "left").select(
+            "node", F.least("label", F.coalesce("_offer", "label")).alias("label")
+        ))
+        x, y = step.alias("x"), step.alias("y")
+        jumped = _cut(x.join(y, F.col("x.label") == F.col("y.node"), "left").select(
+            F.col("x.node").alias("node"),
+            F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"),
+        ))
+        changed = not jumped.alias("n").join(labels.alias("o"), "node").where(
+            F.col("n.label") != F.col("o.label")
+        ).isEmpty()
+        labels = jumped
         if not changed:
             return labels
 
@@ -370,18 +380,18 @@ def link_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of the undirected link graph over all tables:
     each record with its component's smallest record id and size."""
     ld = Landing(spark, root)
-    nodes = records_with_version(ld).select(
-        F.struct("table_id", "record_id").alias("node"), F.col("record_id").alias("label")
-    )
+    # Node keys order by record id first, so a component's smallest node
+    # carries its smallest record id.
+    nodes = records_with_version(ld).select(F.struct("record_id", "table_id").alias("node"))
     e = edges(ld).where(F.col("target_exists")).select(
-        F.struct("table_id", "record_id").alias("a"),
-        F.struct(F.col("target_table_id").alias("table_id"), F.col("target_id").alias("record_id")).alias("b"),
+        F.struct("record_id", "table_id").alias("a"),
+        F.struct(F.col("target_id").alias("record_id"), F.col("target_table_id").alias("table_id")).alias("b"),
     )
     comp = connected_components(nodes, e)
     sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "label").select(
         F.col("node.table_id").alias("table_id"), F.col("node.record_id").alias("record_id"),
-        F.col("label").alias("component_id"), "component_size",
+        F.col("label.record_id").alias("component_id"), "component_size",
     )
 
 

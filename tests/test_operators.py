@@ -293,3 +293,20 @@ def test_walks_by_doubling_match_brute_force(spark):
     got = {r.id: (r.root_id, r.depth, r.cyclic)
            for r in walk_first_links(spark.createDataFrame(rows, "id string, next_id string")).collect()}
     assert got == walk_brute_force(nxt)
+
+
+def test_components_on_a_long_path_and_a_star(spark):
+    from relink.plans.graph import connected_components
+
+    path = [f"p{i:03d}" for i in range(120)]
+    star = ["hub"] + [f"s{i:02d}" for i in range(30)]
+    nodes = spark.createDataFrame([((n, "T"),) for n in path + star + ["alone"]],
+                                  "node struct<record_id:string,table_id:string>")
+    # the path is linked in a shuffled order of ids, the star through a hub
+    pairs = [((path[i + 1], "T"), (path[i], "T")) for i in range(len(path) - 1)]
+    pairs += [(("hub", "T"), (s, "T")) for s in star[1:]]
+    edges = spark.createDataFrame(pairs, "a struct<record_id:string,table_id:string>, b struct<record_id:string,table_id:string>")
+    got = {r.node.record_id: r.label.record_id for r in connected_components(nodes, edges).collect()}
+    assert all(got[n] == "p000" for n in path)
+    assert all(got[n] == "hub" for n in star)
+    assert got["alone"] == "alone"
