@@ -628,6 +628,90 @@ UNION ALL
 SELECT table_id, record_id, extract_id, extracted_at, landed_at, field_name, text FROM links
 """
 
+STRING_EXPORT_SQL = """
+WITH cfg AS (SELECT DISTINCT table_id, time_zone FROM export_config WHERE cell_format = 'string'),
+bf AS (SELECT DISTINCT table_id, schema_version, field_name, field_type, linked_table_id FROM base_fields),
+prim AS (SELECT DISTINCT table_id, field_name FROM base_fields WHERE field_pos = 0),
+allv AS (SELECT DISTINCT table_id, record_id, extract_id, extracted_at, landed_at, fields_json FROM landed_records),
+firstv AS (SELECT * FROM allv QUALIFY row_number() OVER (PARTITION BY table_id, record_id
+                                                         ORDER BY extracted_at, landed_at, extract_id, fields_json) = 1),
+lab AS (SELECT f.table_id, f.record_id,
+               CASE WHEN json_type(f.fields_json, '$."' || p.field_name || '"') = 'VARCHAR'
+                    THEN json_extract_string(f.fields_json, '$."' || p.field_name || '"')
+                    WHEN json_type(f.fields_json, '$."' || p.field_name || '"') <> 'NULL'
+                    THEN CAST(json_extract(f.fields_json, '$."' || p.field_name || '"') AS VARCHAR) END AS label
+        FROM firstv f JOIN prim p USING (table_id)),
+v0 AS (SELECT DISTINCT l.* FROM landed_records l JOIN cfg USING (table_id)
+       QUALIFY row_number() OVER (PARTITION BY l.table_id, l.record_id
+                                  ORDER BY l.extracted_at, l.landed_at, l.extract_id, l.fields_json,
+                                           l.base_id, l.created_time, l.source_file) = 1),
+v AS (SELECT v0.*, r.schema_version FROM v0 LEFT JOIN extract_runs r ON r.extract_id = v0.extract_id),
+c AS (SELECT v.table_id, v.record_id, v.extract_id, v.extracted_at, v.landed_at, v.fields_json, k AS field_name,
+             json_extract(v.fields_json, '$."' || k || '"') AS c, bf.field_type, bf.linked_table_id, cfg.time_zone
+      FROM v JOIN cfg USING (table_id), unnest(json_keys(v.fields_json)) AS u(k)
+      LEFT JOIN bf ON bf.table_id = v.table_id AND bf.schema_version = v.schema_version AND bf.field_name = k),
+t AS (SELECT *, json_type(c) AS kind, CASE WHEN json_type(c) = 'VARCHAR' THEN json_extract_string(c, '$') END AS s,
+             CASE WHEN json_type(c) = 'ARRAY' THEN from_json(c, '["JSON"]') END AS elems
+      FROM c WHERE json_type(c) <> 'NULL'),
+links AS (
+  SELECT t.table_id, t.record_id, t.extract_id, t.extracted_at, t.landed_at, t.fields_json, t.field_name,
+         coalesce(string_agg(lab.label, ', ' ORDER BY u.i) FILTER (WHERE lab.label IS NOT NULL), '') AS text
+  FROM t, unnest(t.elems) WITH ORDINALITY AS u(x, i)
+  LEFT JOIN lab ON lab.table_id = t.linked_table_id AND lab.record_id = json_extract_string(u.x, '$')
+  WHERE t.field_type = 'multipleRecordLinks' AND t.kind = 'ARRAY'
+  GROUP BY ALL),
+num AS (SELECT *, CASE WHEN kind IN ('BIGINT', 'UBIGINT') THEN CAST(c AS VARCHAR)
+                       WHEN kind = 'DOUBLE' THEN regexp_replace(regexp_replace(printf('%.10f', CAST(c AS DOUBLE)),
+                                                                  '(\\.\\d*?)0+$', '\\1'), '\\.$', '') END AS n0
+        FROM t),
+num2 AS (SELECT *, CASE WHEN n0 IN ('-0') THEN '0' ELSE n0 END AS n FROM num),
+plain AS (
+  SELECT table_id, record_id, extract_id, extracted_at, landed_at, fields_json, field_name,
+    CASE
+      WHEN field_type = 'multipleRecordLinks' THEN coalesce(s, '')
+      WHEN field_type = 'dateTime' THEN CASE
+        WHEN regexp_matches(s, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,9})?)?Z$')
+             AND TRY_CAST(s AS TIMESTAMPTZ) IS NOT NULL
+        THEN strftime(timezone(time_zone, CAST(s AS TIMESTAMPTZ)), '%-d/%-m/%Y %H:%M')
+        ELSE coalesce(s, CAST(c AS VARCHAR)) END
+      WHEN field_type = 'date' THEN CASE
+        WHEN regexp_matches(s, '^\\d{4}-\\d{2}-\\d{2}$') AND TRY_CAST(s AS DATE) IS NOT NULL
+        THEN strftime(CAST(s AS DATE), '%-d/%-m/%Y') ELSE coalesce(s, CAST(c AS VARCHAR)) END
+      WHEN field_type IN ('number', 'currency') THEN coalesce(n, s, CAST(c AS VARCHAR))
+      WHEN field_type = 'checkbox' THEN CASE WHEN kind = 'BOOLEAN' AND CAST(c AS VARCHAR) = 'true' THEN 'checked'
+                                            ELSE coalesce(s, CAST(c AS VARCHAR)) END
+      WHEN field_type = 'multipleAttachments' THEN CASE WHEN kind = 'ARRAY' THEN array_to_string(list_transform(elems,
+             lambda x: json_extract_string(x, '$.filename') || ' (' || json_extract_string(x, '$.url') || ')'), ', ')
+           ELSE coalesce(s, CAST(c AS VARCHAR)) END
+      WHEN field_type = 'multipleCollaborators' THEN CASE WHEN kind = 'ARRAY' THEN array_to_string(list_transform(elems,
+             lambda x: json_extract_string(x, '$.name')), ', ') ELSE coalesce(s, CAST(c AS VARCHAR)) END
+      WHEN field_type IN ('multipleSelects', 'multipleLookupValues') THEN CASE WHEN kind = 'ARRAY'
+           THEN array_to_string(list_transform(elems, lambda x: CASE
+                  WHEN json_type(x) = 'VARCHAR' THEN json_extract_string(x, '$')
+                  WHEN json_type(x) IN ('BIGINT', 'UBIGINT') THEN CAST(x AS VARCHAR)
+                  WHEN json_type(x) = 'DOUBLE' THEN regexp_replace(regexp_replace(printf('%.10f', CAST(x AS DOUBLE)),
+                                                     '(\\.\\d*?)0+$', '\\1'), '\\.$', '')
+                  ELSE CAST(x AS VARCHAR) END), ', ')
+           ELSE coalesce(s, CAST(c AS VARCHAR)) END
+      WHEN field_type = 'formula' THEN CASE
+        WHEN n IS NOT NULL THEN n WHEN s IS NOT NULL THEN s
+        WHEN kind = 'OBJECT' THEN coalesce(json_extract_string(c, '$.error'), json_extract_string(c, '$.specialValue'),
+                                           CAST(c AS VARCHAR))
+        ELSE CAST(c AS VARCHAR) END
+      ELSE coalesce(s, CAST(c AS VARCHAR)) END AS text
+  FROM num2 WHERE NOT (field_type = 'multipleRecordLinks' AND kind = 'ARRAY')),
+cells_out AS (SELECT table_id, record_id, field_name, text FROM plain
+              UNION ALL SELECT table_id, record_id, field_name, text FROM links),
+names AS (SELECT DISTINCT table_id, field_name FROM base_fields),
+normed AS (SELECT table_id, lower(replace(field_name, ' ', '_')) AS col FROM names
+           UNION ALL SELECT DISTINCT table_id, 'record_id' FROM names),
+bad AS (SELECT DISTINCT table_id FROM normed GROUP BY table_id, col HAVING count(*) > 1),
+conf AS (SELECT DISTINCT base_id, table_id, table_name FROM export_config WHERE cell_format = 'string')
+SELECT conf.base_id, conf.table_name, cells_out.record_id, lower(replace(cells_out.field_name, ' ', '_')) AS "column",
+       cells_out.text AS value
+FROM cells_out JOIN conf USING (table_id) WHERE cells_out.table_id NOT IN (SELECT table_id FROM bad)
+"""
+
 UPSERT_EXPORT_SQL = """
 WITH cfg AS (SELECT DISTINCT base_id, table_id, table_name FROM export_config WHERE policy = 'upsert'),
 names AS (SELECT DISTINCT table_id, field_name FROM base_fields),
