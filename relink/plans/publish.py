@@ -760,3 +760,38 @@ SELECT cfg.base_id, cfg.table_name, lres.record_id, lower(replace(lres.field_nam
        CAST(to_json(lres.labels) AS VARCHAR)
 FROM lres JOIN cfg USING (table_id) WHERE lres.table_id NOT IN (SELECT table_id FROM bad)
 """
+
+STAR_COUNTS_SQL = """
+WITH latest AS (
+  SELECT base_id, arg_max(schema_version, captured_at) AS v
+  FROM (SELECT DISTINCT base_id, schema_version, captured_at FROM base_fields) GROUP BY base_id
+),
+conf AS (SELECT DISTINCT base_id, table_id, table_name, is_fact FROM export_config),
+recs AS (SELECT table_id, count(DISTINCT record_id) AS n FROM landed_records GROUP BY table_id),
+af AS (SELECT DISTINCT f.table_id, f.field_name
+       FROM base_fields f JOIN latest l ON f.base_id = l.base_id AND f.schema_version = l.v
+       WHERE f.field_type IN ('multipleRecordLinks', 'multipleSelects', 'multipleAttachments',
+                              'multipleCollaborators', 'multipleLookupValues')),
+v AS (SELECT DISTINCT table_id, record_id, extract_id, extracted_at, landed_at, fields_json FROM landed_records),
+firstv AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY table_id, record_id
+                                                      ORDER BY extracted_at, landed_at, extract_id, fields_json) = 1),
+lens AS (SELECT firstv.table_id, firstv.record_id,
+                greatest(1, CASE WHEN json_type(firstv.fields_json, '$."' || af.field_name || '"') = 'ARRAY'
+                                 THEN json_array_length(firstv.fields_json, '$."' || af.field_name || '"') ELSE 0 END) AS k
+         FROM firstv JOIN af USING (table_id)),
+per AS (SELECT table_id, record_id, round(exp(sum(ln(k)))) AS rows_ FROM lens GROUP BY ALL),
+bridge AS (SELECT f.table_id, sum(coalesce(per.rows_, 1)) AS n
+           FROM firstv f LEFT JOIN per USING (table_id, record_id) GROUP BY f.table_id)
+SELECT conf.base_id, lower(replace(conf.table_name, ' ', '_')) AS table_name, coalesce(recs.n, 0) AS row_count
+FROM conf LEFT JOIN recs USING (table_id)
+UNION ALL
+SELECT conf.base_id, lower(replace(conf.table_name, ' ', '_')) || '_join', CAST(coalesce(bridge.n, 0) AS BIGINT)
+FROM conf LEFT JOIN bridge USING (table_id) WHERE conf.is_fact
+"""
+
+WAREHOUSE_COUNTS_SQL = """
+WITH conf AS (SELECT DISTINCT base_id, table_id, table_name FROM export_config),
+recs AS (SELECT table_id, count(DISTINCT record_id) AS n FROM landed_records GROUP BY table_id)
+SELECT conf.base_id, replace(conf.table_name, ' ', '_') AS table_name, coalesce(recs.n, 0) AS row_count
+FROM conf LEFT JOIN recs USING (table_id)
+"""

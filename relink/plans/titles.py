@@ -661,3 +661,41 @@ SELECT coalesce(b.record_id, a.record_id) AS record_id, coalesce(b.title, a.titl
        coalesce(b.box_office, a.box_office) AS box_office, coalesce(b.cast, a.cast) AS cast
 FROM a FULL JOIN b ON a.record_id = b.record_id
 """
+
+TITLES_BRIDGE_SQL = """
+WITH titles AS (SELECT DISTINCT table_id FROM base_fields WHERE table_name = 'Titles'),
+prim AS (SELECT DISTINCT table_id, field_name FROM base_fields WHERE field_pos = 0),
+v AS (SELECT DISTINCT table_id, record_id, extract_id, extracted_at, landed_at, fields_json FROM landed_records),
+firstv AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY table_id, record_id
+                                                      ORDER BY extracted_at, landed_at, extract_id, fields_json) = 1),
+lab AS (SELECT f.table_id, f.record_id,
+               CASE WHEN json_type(f.fields_json, '$."' || p.field_name || '"') = 'VARCHAR'
+                    THEN json_extract_string(f.fields_json, '$."' || p.field_name || '"')
+                    WHEN json_type(f.fields_json, '$."' || p.field_name || '"') <> 'NULL'
+                    THEN CAST(json_extract(f.fields_json, '$."' || p.field_name || '"') AS VARCHAR) END AS label
+        FROM firstv f JOIN prim p USING (table_id)),
+t AS (SELECT f.record_id, f.fields_json FROM firstv f JOIN titles USING (table_id)),
+links AS (SELECT DISTINCT f.field_name, f.linked_table_id FROM base_fields f JOIN titles USING (table_id)
+          WHERE f.field_type = 'multipleRecordLinks'),
+e AS (SELECT t.record_id, l.field_name, u.i, lab.label
+      FROM t JOIN links l ON json_type(t.fields_json, '$."' || l.field_name || '"') = 'ARRAY',
+           unnest(from_json(json_extract(t.fields_json, '$."' || l.field_name || '"'), '["VARCHAR"]')) WITH ORDINALITY AS u(x, i)
+      LEFT JOIN lab ON lab.table_id = l.linked_table_id AND lab.record_id = u.x),
+r AS (SELECT record_id, field_name, list(label ORDER BY i) AS labels FROM e GROUP BY ALL)
+SELECT t.record_id,
+  CASE WHEN json_type(t.fields_json, '$."Title"') = 'VARCHAR' THEN json_extract_string(t.fields_json, '$."Title"')
+       WHEN json_type(t.fields_json, '$."Title"') <> 'NULL' THEN CAST(json_extract(t.fields_json, '$."Title"') AS VARCHAR)
+       END AS "Title",
+  coalesce((SELECT labels FROM r WHERE r.record_id = t.record_id AND r.field_name = 'Cast'), []) AS "Cast",
+  coalesce((SELECT labels FROM r WHERE r.record_id = t.record_id AND r.field_name = 'Studio'), []) AS "Studio",
+  CASE WHEN json_type(t.fields_json, '$."Genres"') = 'ARRAY'
+       THEN from_json(json_extract(t.fields_json, '$."Genres"'), '["VARCHAR"]') END AS "Genres",
+  CASE WHEN json_type(t.fields_json, '$."Poster"') = 'ARRAY'
+       THEN list_transform(from_json(json_extract(t.fields_json, '$."Poster"'), '["JSON"]'), lambda x: CAST(x AS VARCHAR)) END AS "Poster",
+  CASE WHEN json_type(t.fields_json, '$."Curators"') = 'ARRAY'
+       THEN list_transform(from_json(json_extract(t.fields_json, '$."Curators"'), '["JSON"]'), lambda x: CAST(x AS VARCHAR)) END AS "Curators",
+  CASE WHEN json_type(t.fields_json, '$."Cast Names"') = 'ARRAY'
+       THEN from_json(json_extract(t.fields_json, '$."Cast Names"'), '["VARCHAR"]') END AS "Cast_Names",
+  coalesce((SELECT labels FROM r WHERE r.record_id = t.record_id AND r.field_name = 'Sequel Of'), []) AS "Sequel_Of"
+FROM t
+"""
