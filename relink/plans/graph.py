@@ -533,3 +533,41 @@ g AS (SELECT extract_id, base_id, record_id, created_time, extracted_at, landed_
 SELECT sv.record_id, sv.extract_id, sv.extracted_at, sv.landed_at, coalesce(g.titles, []) AS titles
 FROM sv LEFT JOIN g USING (extract_id, base_id, record_id, created_time, extracted_at, landed_at, source_file, fields_json)
 """
+
+TWO_HOP_STUDIOS_SQL = """
+WITH tid AS (SELECT DISTINCT table_id, table_name FROM base_fields),
+prim AS (SELECT DISTINCT table_id, field_name FROM base_fields WHERE field_pos = 0),
+v AS (SELECT DISTINCT table_id, record_id, extract_id, extracted_at, landed_at, fields_json FROM landed_records),
+vn AS (SELECT *, row_number() OVER (PARTITION BY table_id, record_id
+                                    ORDER BY extracted_at, landed_at, extract_id, fields_json) AS n FROM v),
+state AS (
+  SELECT vn.table_id, vn.record_id, k.field, arg_max(json_extract(vn.fields_json, '$."' || k.field || '"'), vn.n)
+           FILTER (WHERE json_type(vn.fields_json, '$."' || k.field || '"') NOT IN ('NULL')) AS c
+  FROM vn JOIN tid USING (table_id)
+  JOIN (SELECT 'Screenings' AS t, 'Title' AS field UNION ALL SELECT 'Titles', 'Studio') k ON k.t = tid.table_name
+  GROUP BY ALL),
+scr AS (SELECT s.record_id, s.c FROM state s JOIN tid USING (table_id) WHERE tid.table_name = 'Screenings'),
+tit AS (SELECT s.record_id, s.c FROM state s JOIN tid USING (table_id) WHERE tid.table_name = 'Titles'),
+titles_all AS (SELECT DISTINCT v.record_id FROM v JOIN tid USING (table_id) WHERE tid.table_name = 'Titles'),
+studios AS (SELECT DISTINCT table_id FROM tid WHERE table_name = 'Studios'),
+lab AS (SELECT vn.record_id,
+               arg_max(CASE WHEN json_type(vn.fields_json, '$."' || p.field_name || '"') = 'VARCHAR'
+                            THEN json_extract_string(vn.fields_json, '$."' || p.field_name || '"')
+                            ELSE CAST(json_extract(vn.fields_json, '$."' || p.field_name || '"') AS VARCHAR) END, vn.n)
+                 FILTER (WHERE json_type(vn.fields_json, '$."' || p.field_name || '"') NOT IN ('NULL')) AS label
+        FROM vn JOIN studios USING (table_id) JOIN prim p USING (table_id) GROUP BY vn.record_id),
+hop1 AS (SELECT scr.record_id, u.i AS p1, u.x AS title_id
+         FROM scr, unnest(from_json(scr.c, '["VARCHAR"]')) WITH ORDINALITY AS u(x, i) WHERE json_type(scr.c) = 'ARRAY'),
+pieces AS (
+  SELECT h.record_id, h.p1, 0 AS p2, NULL::VARCHAR AS studio_id, true AS missing
+  FROM hop1 h WHERE h.title_id NOT IN (SELECT record_id FROM titles_all)
+  UNION ALL
+  SELECT h.record_id, h.p1, u.i, u.x, false
+  FROM hop1 h JOIN tit ON tit.record_id = h.title_id,
+       unnest(CASE WHEN json_type(tit.c) = 'ARRAY' THEN from_json(tit.c, '["VARCHAR"]') ELSE [] END) WITH ORDINALITY AS u(x, i)),
+named AS (SELECT pieces.*, CASE WHEN missing THEN NULL ELSE lab.label END AS label
+          FROM pieces LEFT JOIN lab ON lab.record_id = pieces.studio_id),
+agg AS (SELECT record_id, list(label ORDER BY p1, p2) AS studios FROM named GROUP BY record_id),
+screenings AS (SELECT DISTINCT v.record_id FROM v JOIN tid USING (table_id) WHERE tid.table_name = 'Screenings')
+SELECT s.record_id, coalesce(agg.studios, []) AS studios FROM screenings s LEFT JOIN agg USING (record_id)
+"""
