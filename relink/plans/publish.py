@@ -529,14 +529,10 @@ def export_warehouse_run(ld: Landing, out_root: str, prefix: str) -> list[tuple[
         version = S.write_ndjson_snapshot(snap, path)
         data = f"{version}/data"
         if not spark.catalog.tableExists(f"`{db}`.`{name}`"):
-            loaded = spark.read.options(**S.json_options()).json(data)
-            loaded.write.format("parquet").saveAsTable(f"`{db}`.`{name}`")
+            S.load_table_autodetect(spark, db, name, data)
         else:
-            schema = spark.table(f"`{db}`.`{name}`").schema
-            spark.read.schema(schema).options(**S.json_options()).json(data).write.insertInto(
-                f"`{db}`.`{name}`", overwrite=True
-            )
-        out.append((cfg.base_id, name, spark.table(f"`{db}`.`{name}`").count()))
+            S.load_table_truncate(spark, db, name, data)
+        out.append((cfg.base_id, name, S.count_loaded_rows(spark, db, name)))
     return out
 
 

@@ -256,5 +256,27 @@ def read_named_table(spark: SparkSession, database: str, name: str) -> DataFrame
     return spark.table(f"`{database}`.`{name}`")
 
 
+def load_table_autodetect(spark: SparkSession, database: str, name: str, json_path: str) -> str:
+    """Create ``database.name`` from newline-delimited JSON, inferring the
+    schema from the file (the first load of a table)."""
+    full = f"`{database}`.`{name}`"
+    spark.read.options(**json_options()).json(json_path).write.format("parquet").saveAsTable(full)
+    return full
+
+
+def load_table_truncate(spark: SparkSession, database: str, name: str, json_path: str) -> str:
+    """Replace every row of the existing ``database.name`` from
+    newline-delimited JSON read with the table's stored schema."""
+    full = f"`{database}`.`{name}`"
+    schema = spark.table(full).schema
+    spark.read.schema(schema).options(**json_options()).json(json_path).write.insertInto(full, overwrite=True)
+    return full
+
+
+def count_loaded_rows(spark: SparkSession, database: str, name: str) -> int:
+    """Row count of a catalog table after a load (an aggregate on Spark)."""
+    return spark.table(f"`{database}`.`{name}`").count()
+
+
 def timestamp_columns(schema: StructType) -> list[str]:
     return [f.name for f in schema.fields if isinstance(f.dataType, TimestampType)]

@@ -154,3 +154,26 @@ def test_components_match_union_find(spark, sf001):
     got = {(r.table_id, r.record_id): (r.component_id, r.component_size)
            for r in graph.link_components(spark, sf001).collect()}
     assert got == want
+
+
+def test_studio_roots_match_brute_force(spark, sf001):
+    ld = Landing(spark, sf001)
+    st = {r.record_id: r._ids for r in graph._field_state(ld, "Studios", "Parent", "_ids").collect()}
+    lab = {r.record_id: r.label for r in ld.labels([ld.tid("Studios")]).collect()}
+    want = {}
+    for start in st:
+        cur, seen, depth, cyclic = start, {start}, 0, False
+        while True:
+            ids = st.get(cur) or []
+            nxt = ids[0] if ids else None
+            if nxt is None or nxt not in st:
+                break
+            if nxt in seen:
+                cyclic = True
+                break
+            seen.add(nxt)
+            cur, depth = nxt, depth + 1
+        want[start] = (cur, lab.get(cur), depth, cyclic)
+    got = {r.record_id: (r.root_id, r.root_label, r.depth, r.cyclic)
+           for r in graph.studio_parent_roots(spark, sf001).collect()}
+    assert got == want
