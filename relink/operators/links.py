@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relink.functions.cells import as_string_array, as_text_or_json, cell, parse_fields
+from relink.functions.cells import as_text_or_json, cell, parse_fields
 from relink.operators.versions import VORDER
 
 
@@ -140,8 +140,3 @@ def resolve_links(
         else:
             cols.append(F.col("_payload").getField(c).alias(c))
     return regrouped.select(*cols)
-
-
-def id_arrays(fields: Column, names: Mapping[str, str]) -> dict[str, Column]:
-    """Output column to ``array<string>`` of a link cell (NULL if not an array)."""
-    return {out: as_string_array(cell(fields, name)) for out, name in names.items()}

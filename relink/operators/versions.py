@@ -55,11 +55,6 @@ def with_schema_version(v: DataFrame, runs: DataFrame) -> DataFrame:
     return v.join(runs.select("extract_id", "schema_version"), "extract_id", "left")
 
 
-def with_fields(v: DataFrame, name: str = "_f") -> DataFrame:
-    """Parse ``fields_json`` once into ``map<string, variant>``."""
-    return v.withColumn(name, parse_fields("fields_json"))
-
-
 def version_cells(v: DataFrame, keep: list[str]) -> DataFrame:
     """Long form: one row per version and non-null cell (``field_name``, ``value``)."""
     return v.select(
@@ -100,7 +95,7 @@ def upsert_cells(cells: DataFrame, keys: list[str] | None = None) -> DataFrame:
 def upsert_state(v: DataFrame, cols: Mapping[str, Column], key: str = "record_id") -> DataFrame:
     """Wide upsert state: for each named cell expression, its last non-null
     value in version order.  ``cols`` map output names to variant cells
-    computed from the version row (see :func:`with_fields`)."""
+    computed from the version row, such as cells of its parsed ``_f`` map."""
     pre = v.select(key, VORDER, *[e.alias(n) for n, e in cols.items()])
     return pre.groupBy(key).agg(
         *[

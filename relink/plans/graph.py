@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from relink.functions import cells as C
-from relink.operators import links as L
 from relink.operators.sequence import as_of_last
 from relink.operators.versions import VORDER, upsert_cells, upsert_state, version_cells
 from relink.plans.context import Landing
 from relink.session import reliable_checkpoint
 
-CHECKPOINT_EVERY = 1
-
 
 def _link_fields(ld: Landing):
     return ld.catalog.all_link_fields()

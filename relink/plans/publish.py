@@ -11,11 +11,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relink.functions import cells as C
-from relink.functions.names import NameCollisionError, normalize_name, normalized_names
+from relink.functions.names import NameCollisionError, normalized_names
 from relink.functions.render import locale, render
 from relink.operators import links as L
 from relink.operators import merge as M
@@ -23,7 +23,7 @@ from relink.operators.versions import (
     VORDER, first_versions, last_versions, state, upsert_cells, version_cells, with_schema_version,
 )
 from relink.plans.context import Landing
-from relink.plans.titles import bridge_source, explode_bridge_frame
+from relink.plans.titles import explode_bridge_frame
 from relink.session import fresh_work_dir, reliable_checkpoint
 from relink.sources import snapshots as S
 from relink.sources.catalog import TableConfig

@@ -12,7 +12,7 @@ from relink.functions.render import locale, render
 from relink.operators import links as L
 from relink.operators import merge as M
 from relink.operators.sequence import as_of_last, with_previous
-from relink.operators.versions import VORDER, first_versions, insert_only_state, upsert_state, versions
+from relink.operators.versions import VORDER, insert_only_state, upsert_state, versions
 from relink.plans.titles import explode_bridge_frame
 from relink.sources import snapshots as S
 from relink.sources.tables import LANDED_RECORDS
