@@ -58,8 +58,16 @@ class Landing:
 
     @cached_property
     def versions(self) -> DataFrame:
+        """Distinct landed rows of all tables (all nine columns)."""
         return versions(self.landed)
 
+    @cached_property
+    def state_versions(self) -> DataFrame:
+        """Versions of all tables keeping only the cells beside the version
+        key: enough for states, first/last versions and cell changes, and
+        the scan reads three columns fewer."""
+        return versions(self.landed, ["fields_json"])
+
     def table_versions(self, table_id: str, with_schema: bool = False, whole_rows: bool = False) -> DataFrame:
         """Versions of one table with the parsed cell map ``_f``.  Unless
         ``whole_rows`` is set, only the cells are kept with the version key,

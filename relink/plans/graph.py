@@ -40,7 +40,7 @@ def link_states(ld: Landing) -> DataFrame:
     for f in fields:
         c = (F.col("table_id") == f.table_id) & (F.col("field_name") == f.name)
         cond = c if cond is None else (cond | c)
-    v = ld.versions.where(F.col("table_id").isin(*tables))
+    v = ld.state_versions.where(F.col("table_id").isin(*tables))
     cells = version_cells(v, ["table_id", "record_id", VORDER]).where(cond)
     st = upsert_cells(cells)
     return st.select(
