@@ -699,3 +699,23 @@ SELECT t.record_id,
   coalesce((SELECT labels FROM r WHERE r.record_id = t.record_id AND r.field_name = 'Sequel Of'), []) AS "Sequel_Of"
 FROM t
 """
+
+# The bridge rows: each array of the bridge above unnested in turn, an empty
+# or null array giving one null.
+TITLES_BRIDGE_ROWS_SQL = "WITH b0 AS (" + TITLES_BRIDGE_SQL + """),
+b1 AS (SELECT b0.* EXCLUDE ("Cast"), u.x AS "Cast" FROM b0,
+       unnest(CASE WHEN len(b0."Cast") > 0 THEN b0."Cast" ELSE [NULL] END) AS u(x)),
+b2 AS (SELECT b1.* EXCLUDE ("Studio"), u.x AS "Studio" FROM b1,
+       unnest(CASE WHEN len(b1."Studio") > 0 THEN b1."Studio" ELSE [NULL] END) AS u(x)),
+b3 AS (SELECT b2.* EXCLUDE ("Genres"), u.x AS "Genres" FROM b2,
+       unnest(CASE WHEN len(b2."Genres") > 0 THEN b2."Genres" ELSE [NULL] END) AS u(x)),
+b4 AS (SELECT b3.* EXCLUDE ("Poster"), u.x AS "Poster" FROM b3,
+       unnest(CASE WHEN len(b3."Poster") > 0 THEN b3."Poster" ELSE [NULL] END) AS u(x)),
+b5 AS (SELECT b4.* EXCLUDE ("Curators"), u.x AS "Curators" FROM b4,
+       unnest(CASE WHEN len(b4."Curators") > 0 THEN b4."Curators" ELSE [NULL] END) AS u(x)),
+b6 AS (SELECT b5.* EXCLUDE ("Cast_Names"), u.x AS "Cast_Names" FROM b5,
+       unnest(CASE WHEN len(b5."Cast_Names") > 0 THEN b5."Cast_Names" ELSE [NULL] END) AS u(x)),
+b7 AS (SELECT b6.* EXCLUDE ("Sequel_Of"), u.x AS "Sequel_Of" FROM b6,
+       unnest(CASE WHEN len(b6."Sequel_Of") > 0 THEN b6."Sequel_Of" ELSE [NULL] END) AS u(x))
+SELECT record_id, "Title", "Cast", "Studio", "Genres", "Poster", "Curators", "Cast_Names", "Sequel_Of" FROM b7
+"""
