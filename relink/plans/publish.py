@@ -273,8 +273,14 @@ def export_upsert_run(
     versions by default)."""
     report = ExportReport()
     if snapshot_of is None:
-        # Labels of every table, computed once and stored, serve all tables.
-        shared = reliable_checkpoint(ld.labels(policy="upsert"))
+        # Labels of every link target of the exported tables, computed once
+        # and stored, serve all tables of the run.
+        chosen = [
+            c.table_id for c in ld.export_config
+            if c.policy == "upsert" and (tables is None or c.table_id in tables)
+        ]
+        targets = sorted({t for tid in chosen for t in upsert_link_targets(ld, tid)})
+        shared = reliable_checkpoint(ld.labels(targets, policy="upsert")) if targets else None
         snapshot_of = lambda cfg: upsert_snapshot(ld, cfg, shared)
     for cfg in ld.export_config:
         if cfg.policy != "upsert" or (tables is not None and cfg.table_id not in tables):
@@ -479,7 +485,10 @@ def export_star_run(ld: Landing, prefix: str, location_root: str | None = None)
         tables: list[tuple[str, DataFrame]] = []
         if cfg.is_fact:
             if labels is None:
-                labels = reliable_checkpoint(ld.labels(policy="insert_only"))
+                targets = sorted({
+                    t for c in ld.export_config if c.is_fact for t in upsert_link_targets(ld, c.table_id)
+                })
+                labels = reliable_checkpoint(ld.labels(targets, policy="insert_only")) if targets else None
             # The fact feeds two writes, so it is stored once.
             fact = reliable_checkpoint(star_fact(ld, cfg.table_id, labels))
             tables.append((name, fact))
