@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relink.llm.text import WordHasher, row_slices, run_starts, text_bytes, total_bytes, word_spans
@@ -25,12 +25,13 @@ SENT = "_chunk int, _block int, _sent binary"
 LAST = np.iinfo(np.int64).max  # stands for a null key: after all others
 
 
-def deal(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
-    """``_chunk, _id, _text`` of all documents, and the number of blocks."""
+def deal(docs: DataFrame, key: str, text: str, *more: Column) -> tuple[DataFrame, int]:
+    """``_chunk, _id, _text`` and ``more`` columns of all documents, and the
+    number of blocks."""
     size = total_bytes(docs, text)
     chunks = size // CHUNK_BYTES + 1
-    source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("_id"), F.col(text).alias("_text"))
-    return source.select(F.pmod(F.xxhash64("_id"), F.lit(chunks)).cast("int").alias("_chunk"), "_id", "_text"), size // BLOCK_BYTES + 1
+    source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("_id"), F.col(text).alias("_text"), *more)
+    return source.select(F.pmod(F.xxhash64("_id"), F.lit(chunks)).cast("int").alias("_chunk"), "*"), size // BLOCK_BYTES + 1
 
 
 def runs(table: pa.Table, length: int, *hashers: WordHasher) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
