@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relink.llm import copies, decontaminate, mixture, near_copies, quality
+from relink.llm import copies, decontaminate, mixture, near_copies, passage_quality
 from relink.session import fresh_work_dir
 
 LEAST_QUALITY = 0.5
@@ -18,8 +18,8 @@ LEAST_QUALITY = 0.5
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from the labelled ones, accepts."""
-    weights = quality.fitted_to(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = quality.score_quality(docs, "text", weights, "_quality")
+    weights = passage_quality.fitted_to(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    scored = passage_quality.score_quality(docs, "text", weights, "_quality")
     return scored.where(scored["_quality"] >= LEAST_QUALITY).drop("_quality")
 
 
