@@ -25,13 +25,13 @@ SENT = "_chunk int, _block int, _sent binary"
 LAST = np.iinfo(np.int64).max  # stands for a null key: after all others
 
 
-def deal(docs: DataFrame, key: str, text: str, *more: Column) -> tuple[DataFrame, int]:
+def deal(docs: DataFrame, key: str, text: str, *more: Column) -> tuple[DataFrame, int, int]:
     """``_chunk, _id, _text`` and ``more`` columns of all documents, and the
-    number of blocks."""
+    numbers of blocks and chunks."""
     size = total_bytes(docs, text)
     chunks = size // CHUNK_BYTES + 1
     source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("_id"), F.col(text).alias("_text"), *more)
-    return source.select(F.pmod(F.xxhash64("_id"), F.lit(chunks)).cast("int").alias("_chunk"), "*"), size // BLOCK_BYTES + 1
+    return source.select(F.pmod(F.xxhash64("_id"), F.lit(chunks)).cast("int").alias("_chunk"), "*"), size // BLOCK_BYTES + 1, chunks
 
 
 def runs(table: pa.Table, length: int, *hashers: WordHasher) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:

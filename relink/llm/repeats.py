@@ -132,7 +132,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str, length: int = 13) -> Da
     a document with a smaller key; windows are judged on the texts as given.
     Keys are integers; a null key comes after all others.  Rows of one key
     remove nothing from each other.  A null text has no words."""
-    dealt, blocks = deal(docs, key, text)
+    dealt, blocks, _ = deal(docs, key, text)
 
     def sketch(chunk: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return sent(chunk[0].as_py(), _Chunk(table, length, blocks, False).sketches())

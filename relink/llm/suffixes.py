@@ -130,7 +130,7 @@ def shared_passages(docs: DataFrame, key: str, text: str, least: int = 50) -> Da
     if least < ANCHOR + 2 * REACH:
         raise ValueError(f"least must be {ANCHOR + 2 * REACH} or more")
     core = least - REACH
-    dealt, blocks = deal(docs, key, text)
+    dealt, blocks, _ = deal(docs, key, text)
 
     def send(chunk: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return sent(chunk[0].as_py(), _Suffixes(table, core, blocks).cores())
