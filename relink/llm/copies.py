@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relink.llm.text import lower_ascii
+from relink.llm.text import lower_ascii, with_keys
 from relink.session import fresh_work_dir, reliable_checkpoint
 
 STATE_CONF = {
@@ -110,15 +110,13 @@ def _split(docs, key, text, digest, members, different):
     same = members.join(different, ["_id", "_digest"], "left_anti").join(less, "_digest", "left").withColumn(
         "_copies", F.col("_copies") - F.coalesce("_less", F.lit(0))
     )
-    rest = docs.join(different.select(F.col("_id").alias(key)).distinct(), key, "left_semi")
-    return same, find_copies(rest, key, text, digest)
+    return same, find_copies(with_keys(docs, key, different.select("_id"), "left_semi"), key, text, digest)
 
 
 def drop_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``docs`` without the documents of which an equal one with a larger key
     stays; columns as given."""
-    stays = find_copies(docs, key, text).where("kept").select(F.col(key).alias("_id"))
-    return docs.join(stays, F.col(key).eqNullSafe(F.col("_id")), "left_semi")
+    return with_keys(docs, key, find_copies(docs, key, text).where("kept").select(key), "left_semi")
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

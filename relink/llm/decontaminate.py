@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relink.llm.text import with_keys
 from relink.session import fresh_work_dir, reliable_checkpoint
 
 WINDOW = 8
@@ -114,8 +115,7 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
 
 def drop_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage; columns as given."""
-    leaks = find_leaks(docs, key, text, items, item_key, item_text).select(F.col(key).alias("_leaks")).distinct()
-    return docs.join(leaks, F.col(key).eqNullSafe(F.col("_leaks")), "left_anti")
+    return with_keys(docs, key, find_leaks(docs, key, text, items, item_key, item_text).select(key).distinct(), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relink.llm.text import lowered, text_bytes
+from relink.llm.text import lowered, text_bytes, with_keys
 from relink.operators.components import component_roots
 from relink.session import reliable_checkpoint
 
@@ -152,8 +152,7 @@ def near_copies(docs: DataFrame, key: str, text: str, shingle: int = 4, most_bit
 def drop_near_copies(docs: DataFrame, key: str, text: str, shingle: int = 4, most_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each component, the one with the smallest
     key; columns as given."""
-    stays = near_copies(docs, key, text, shingle, most_bits).select(F.col("component_id").alias("_stays")).distinct()
-    return docs.join(stays, F.col(key).eqNullSafe(F.col("_stays")), "left_semi")
+    return with_keys(docs, key, near_copies(docs, key, text, shingle, most_bits).select("component_id").distinct(), "left_semi")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

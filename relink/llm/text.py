@@ -156,6 +156,14 @@ def unpack_sorted(packed: bytes, kind: type) -> np.ndarray:
     return np.cumsum(unpack(packed, kind), dtype=kind)
 
 
+def with_keys(docs: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` whose key is (``left_semi``) or isn't (``left_anti``) in
+    the single column of ``keys``; null equals null, and other columns may have
+    any name."""
+    name = "_" + "".join(docs.columns)
+    return docs.join(keys.toDF(name), F.col(f"`{key}`").eqNullSafe(F.col(f"`{name}`")), how)
+
+
 def total_bytes(docs: DataFrame, text: str) -> int:
     """Bytes of all texts, by which jobs choose how finely to deal the work."""
     return docs.agg(F.sum(F.octet_length(docs[text]))).first()[0] or 0

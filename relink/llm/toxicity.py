@@ -100,7 +100,7 @@ def marginals(emit: np.ndarray, move: np.ndarray, real: np.ndarray) -> tuple[np.
     return toxic, pairs.sum((0, 3))
 
 
-def fit(documents: list[np.ndarray], toxic: np.ndarray, epochs: int = 12, seed: int = 3) -> dict[str, np.ndarray]:
+def fit(documents: list[np.ndarray], toxic: np.ndarray, steps: int = 300, seed: int = 3) -> dict[str, np.ndarray]:
     """Weights of the field, and of the scale from marginals to documents,
     learned from token hashes of documents and their 0/1 labels."""
     first = np.concatenate(([0], np.cumsum([len(d) for d in documents]))).astype(np.int64)
@@ -113,12 +113,15 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, epochs: int = 12, seed:
     tag = np.isin(word, vocabulary) & np.repeat(toxic.astype(bool), np.diff(first))
     at, features = chains(word, first, words)
     rng = np.random.default_rng(seed)
+    # A word's own weight is nearly free; what its neighbours add needs more evidence.
+    cost = np.repeat([1e-6, 3e-4, 3e-4], words)
     tagged = ((at >= 0) & tag[at]).any(1)
     plain = np.flatnonzero(~tagged)
     use = np.concatenate([np.flatnonzero(tagged), rng.permutation(plain)[: max(4000, 4 * tagged.sum())]])
     learner = Adam({k: w[k] for k in ("word", "bias", "move")}, 0.1)
-    for _ in range(epochs):
-        for batch in np.array_split(rng.permutation(use), -(-len(use) // 1024) or 1):
+    batches = -(-len(use) // 1024) or 1
+    for _ in range(-(-steps // batches)):
+        for batch in np.array_split(rng.permutation(use), batches):
             if not len(batch):
                 continue
             real, x = at[batch] >= 0, features[at[batch]]
@@ -129,7 +132,7 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, epochs: int = 12, seed:
             seen = np.zeros((2, 2))
             np.add.at(seen, (y[:, :-1].astype(int), y[:, 1:].astype(int)), real[:, 1:])
             slope = np.bincount(x.ravel(), np.repeat(error.ravel(), 3), minlength=3 * words)
-            learner.step({"word": slope / len(batch) + 1e-6 * w["word"], "bias": np.array([error.sum()]) / len(batch),
+            learner.step({"word": slope / len(batch) + cost * w["word"], "bias": np.array([error.sum()]) / len(batch),
                           "move": (pairs - seen) / len(batch) + 1e-3 * w["move"]})
     strongest = _strongest(w, word, first)[1]
     scale = Adam({"scale": w["scale"]}, 0.05)
