@@ -22,7 +22,7 @@ from relink.llm.training import Adam, labelled_sample, sigmoid
 
 SLOTS = 1 << 18  # of the table that holds the words' weights
 CHAIN = 32  # tokens of a chain; neighbours are seen across its ends
-MOST_LABELLED = 12_000
+MOST_LABELLED = 6_000
 LONGEST_LABELLED = 200_000  # bytes; longer documents are scored, not learned from
 
 _TOKEN = np.zeros(256, bool)
