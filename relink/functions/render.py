@@ -22,36 +22,46 @@ class Locale:
     date_pattern: str
     datetime_pattern: str
     list_separator: str
-    checked: str
+    checked: str = "checked"
+    decimal_mark: str = "."
 
 
 # Display profiles by locale name.
 LOCALES = {
-    "en-ie": Locale("d/M/yyyy", "d/M/yyyy HH:mm", ", ", "checked"),
+    "en-ie": Locale("d/M/yyyy", "d/M/yyyy HH:mm", ", "),
+    "en-us": Locale("M/d/yyyy", "M/d/yyyy HH:mm", ", "),
+    "de-de": Locale("dd.MM.yyyy", "dd.MM.yyyy HH:mm", "; ", decimal_mark=","),
+    "sv-se": Locale("yyyy-MM-dd", "yyyy-MM-dd HH:mm", "; ", decimal_mark=","),
 }
 
 
 def locale(name: str | None) -> Locale:
-    return LOCALES.get((name or "en-ie").lower(), LOCALES["en-ie"])
+    """The profile of a locale; ``en-ie`` where none is configured."""
+    name = (name or "en-ie").lower()
+    if name not in LOCALES:
+        raise ValueError(f"unknown locale {name!r}; known: {', '.join(sorted(LOCALES))}")
+    return LOCALES[name]
 
 
-def plain_number(v: Column) -> Column:
+def plain_number(v: Column, decimal_mark: str = ".") -> Column:
     """A JSON number as plain decimal text: no exponent, no trailing fraction
     zeros or point, ``-0`` as ``0``."""
     s = F.schema_of_variant(v)
     exact = F.when(s.startswith("DECIMAL") | s.isin(*C.INTEGRAL), F.to_json(v))
-    approx = F.try_variant_get(v, "$", "decimal(38,12)").cast("string")
+    # Enough places for the smallest double; its shortest digits, then zeros.
+    approx = F.format_string("%.340f", F.try_variant_get(v, "$", "double"))
     text = F.coalesce(exact, approx, F.to_json(v))
     trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-    return F.when(trimmed.rlike(r"^-0(\.0*)?$"), F.lit("0")).otherwise(trimmed)
+    number = F.when(trimmed.rlike(r"^-0(\.0*)?$"), F.lit("0")).otherwise(trimmed)
+    return number if decimal_mark == "." else F.replace(number, F.lit("."), F.lit(decimal_mark))
 
 
-def element_text(e: Column) -> Column:
+def element_text(e: Column, decimal_mark: str = ".") -> Column:
     """Text of a scalar list element (strings as is, numbers plain)."""
     k = C.kind(e)
     return (
         F.when(k == "string", F.variant_get(e, "$", "string"))
-        .when(k.isin("integer", "decimal"), plain_number(e))
+        .when(k.isin("integer", "decimal"), plain_number(e, decimal_mark))
         .when(k == "boolean", F.to_json(e))
         .otherwise(F.to_json(e))
     )
@@ -92,13 +102,13 @@ def collaborator_text(e: Column) -> Column:
     return F.try_variant_get(e, "$.name", "string")
 
 
-def formula_text(v: Column) -> Column:
+def formula_text(v: Column, decimal_mark: str = ".") -> Column:
     k = C.kind(v)
     err = F.coalesce(
         F.try_variant_get(v, "$.error", "string"), F.try_variant_get(v, "$.specialValue", "string")
     )
     return (
-        F.when(k.isin("integer", "decimal"), plain_number(v))
+        F.when(k.isin("integer", "decimal"), plain_number(v, decimal_mark))
         .when(k == "string", F.variant_get(v, "$", "string"))
         .when(k == "object", F.coalesce(err, F.to_json(v)))
         .otherwise(F.to_json(v))
@@ -107,16 +117,16 @@ def formula_text(v: Column) -> Column:
 
 def render(field_type: Column, v: Column, loc: Locale, time_zone: str) -> Column:
     """Display text of a non-link cell of the given declared type."""
-    sep = loc.list_separator
+    sep, mark = loc.list_separator, loc.decimal_mark
     return (
         F.when(field_type == "dateTime", instant_text(v, time_zone, loc.datetime_pattern))
         .when(field_type == "date", date_text(v, loc.date_pattern))
         .when(field_type.isin("number", "currency"),
-              F.when(C.kind(v).isin("integer", "decimal"), plain_number(v)).otherwise(C.as_text_or_json(v)))
+              F.when(C.kind(v).isin("integer", "decimal"), plain_number(v, mark)).otherwise(C.as_text_or_json(v)))
         .when(field_type == "checkbox", F.when(C.as_boolean(v), F.lit(loc.checked)).otherwise(C.as_text_or_json(v)))
         .when(field_type == "multipleAttachments", list_text(v, sep, attachment_text))
         .when(field_type == "multipleCollaborators", list_text(v, sep, collaborator_text))
-        .when(field_type.isin("multipleSelects", "multipleLookupValues"), list_text(v, sep, element_text))
-        .when(field_type == "formula", formula_text(v))
+        .when(field_type.isin("multipleSelects", "multipleLookupValues"), list_text(v, sep, lambda e: element_text(e, mark)))
+        .when(field_type == "formula", formula_text(v, mark))
         .otherwise(C.as_text_or_json(v))
     )

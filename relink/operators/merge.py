@@ -13,7 +13,7 @@ name; a column only one side has is padded with nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -55,3 +55,26 @@ def merge(snapshot: DataFrame, extract: DataFrame, policy: str, key: str = "reco
     if policy == "insert_only":
         return merge_insert_only(snapshot, extract, key)
     raise ValueError(f"unknown merge policy {policy!r}")
+
+
+def align_types(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both frames with one type for each column they share, so that a field
+    whose type was changed keeps its old and its new values: a scalar beside
+    an array becomes an array of one, other pairs become text."""
+    kinds = {n: (dict(a.dtypes)[n], k) for n, k in b.dtypes if n in a.columns and dict(a.dtypes)[n] != k}
+
+    def fitted(df: DataFrame, side: int) -> DataFrame:
+        def cell(name: str) -> Column:
+            c = F.col(f"`{name}`")
+            if name not in kinds:
+                return c
+            own, other = kinds[name][side], kinds[name][1 - side]
+            if other == "array<string>" and not own.startswith(("array", "map", "struct")):
+                return F.when(c.isNotNull(), F.array(c.cast("string"))).alias(name)
+            if own == "array<string>" and not other.startswith(("array", "map", "struct")):
+                return c
+            return (F.to_json(c) if own.startswith(("array", "map", "struct")) else c.cast("string")).alias(name)
+
+        return df.select(*[cell(n) for n in df.columns])
+
+    return fitted(a, 0), fitted(b, 1)

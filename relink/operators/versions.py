@@ -96,35 +96,35 @@ def upsert_state(v: DataFrame, cols: Mapping[str, Column], key: str = "record_id
     """Wide upsert state: for each named cell expression, its last non-null
     value in version order.  ``cols`` map output names to variant cells
     computed from the version row, such as cells of its parsed ``_f`` map."""
-    pre = v.select(key, VORDER, *[e.alias(n) for n, e in cols.items()])
+    # Cells go by position until the end: a field's name may hold any character.
+    pre = v.select(key, VORDER, *[e.alias(f"_c{i}") for i, e in enumerate(cols.values())])
     return pre.groupBy(key).agg(
         *[
-            F.max_by(F.col(n), F.when(F.col(n).isNotNull(), F.col(VORDER))).alias(n)
-            for n in cols
+            F.max_by(f"_c{i}", F.when(F.col(f"_c{i}").isNotNull(), F.col(VORDER))).alias(n)
+            for i, n in enumerate(cols)
         ]
     )
 
 
+def _row_state(v: DataFrame, cols: Mapping[str, Column], key: str, pick) -> DataFrame:
+    """The cells of one version of each record, chosen by ``pick`` (``min_by`` or
+    ``max_by``) in version order."""
+    names = [f"_c{i}" for i in range(len(cols))]
+    pre = v.select(key, VORDER, F.struct(*[e.alias(n) for n, e in zip(names, cols.values())]).alias("_s"))
+    picked = pre.groupBy(key).agg(pick("_s", F.col(VORDER)).alias("_s"))
+    return picked.select(key, *[F.col("_s").getField(n).alias(out) for n, out in zip(names, cols)])
+
+
 def insert_only_state(
     v: DataFrame, cols: Mapping[str, Column], key: str = "record_id"
 ) -> DataFrame:
     """Wide insert-only state: the cells of each record's first version."""
-    pre = v.select(key, VORDER, *[e.alias(n) for n, e in cols.items()])
-    return (
-        pre.groupBy(key)
-        .agg(F.min_by(F.struct(*cols.keys()), F.col(VORDER)).alias("_s"))
-        .select(key, *[F.col("_s").getField(n).alias(n) for n in cols])
-    )
+    return _row_state(v, cols, key, F.min_by)
 
 
 def latest_state(v: DataFrame, cols: Mapping[str, Column], key: str = "record_id") -> DataFrame:
     """Wide state of each record's last version only (absent cells stay null)."""
-    pre = v.select(key, VORDER, *[e.alias(n) for n, e in cols.items()])
-    return (
-        pre.groupBy(key)
-        .agg(F.max_by(F.struct(*cols.keys()), F.col(VORDER)).alias("_s"))
-        .select(key, *[F.col("_s").getField(n).alias(n) for n in cols])
-    )
+    return _row_state(v, cols, key, F.max_by)
 
 
 def state(v: DataFrame, cols: Mapping[str, Column], policy: str, key: str = "record_id"):

@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from relink.functions import cells as C
 from relink.operators.sequence import as_of_last
+from relink.operators.components import component_roots
 from relink.operators.versions import VORDER, upsert_cells, upsert_state, version_cells
 from relink.plans.context import Landing
 from relink.session import reliable_checkpoint
@@ -312,7 +313,7 @@ def self_link_nodes(ld: Landing, table: str, field: str) -> DataFrame:
     """``id, next_id``: each record and the first id of its self-link cell,
     kept only if that id is a record of the same table."""
     st = _field_state(ld, table, field, "_ids")
-    first = st.select(F.col("record_id").alias("id"), F.element_at(F.col("_ids"), 1).alias("_n"))
+    first = st.select(F.col("record_id").alias("id"), F.get(F.col("_ids"), 0).alias("_n"))
     ids = st.select(F.col("record_id").alias("_n"), F.lit(True).alias("_ok"))
     j = first.join(ids, "_n", "left")
     return j.select("id", F.when(F.col("_ok"), F.col("_n")).alias("next_id"))
@@ -336,41 +337,11 @@ def studio_parent_roots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edge_pairs: DataFrame) -> DataFrame:
-    """Connected components of an undirected graph by min-label propagation
-    with shortcutting.
-
-    ``nodes``: ``node`` (a struct key; structs compare field by field).
-    ``edge_pairs``: ``a, b`` node keys.  Returns ``node, label`` where
-    ``label`` is the smallest node of the component.  Each round every node
-    takes the smallest label among itself and its neighbours, then the label
-    of its label (a pointer jump), so label chains collapse instead of
-    moving one hop per round.  Labels only decrease and always name a node
-    of the same component, so the fixpoint is the component minimum.  The
-    neighbour minimum is an aggregate with map-side combine, so hub nodes of
-    huge degree do not overload one task; every round is checkpointed."""
-    both = edge_pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edge_pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    both = _cut(both.distinct())
-    labels = _cut(nodes.select("node", F.col("node").alias("label")))
-    while True:
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("label").alias("_offer"))
-        step = _cut(labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("_offer", "label")).alias("label")
-        ))
-        x, y = step.alias("x"), step.alias("y")
-        jumped = _cut(x.join(y, F.col("x.label") == F.col("y.node"), "left").select(
-            F.col("x.node").alias("node"),
-            F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"),
-        ))
-        changed = not jumped.alias("n").join(labels.alias("o"), "node").where(
-            F.col("n.label") != F.col("o.label")
-        ).isEmpty()
-        labels = jumped
-        if not changed:
-            return labels
+    """``node, label`` for every row of ``nodes``: the smallest node of its
+    component in the undirected graph of ``edge_pairs`` (``a, b``); nodes
+    without edges are their own label."""
+    roots = component_roots(edge_pairs)
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("label"))
 
 
 def link_components(spark: SparkSession, root: str) -> DataFrame:
@@ -392,6 +363,22 @@ def link_components(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def link_components_deep(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of the links between journal entries, whose chains
+    run over many thousands of entries: each entry with its component's
+    smallest entry and size.  Links to entries that don't exist connect nothing."""
+    links = spark.read.parquet(f"{root.rstrip('/')}/entry_links.parquet")
+    entries = links.select(F.col("entry_id").alias("node")).distinct()
+    known = links.select(F.col("entry_id").alias("a"), F.col("linked_id").alias("b")).where("b is not null").join(
+        entries.withColumnRenamed("node", "b"), "b", "left_semi"
+    )
+    comp = reliable_checkpoint(connected_components(entries, known))
+    sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes, "label").select(
+        F.col("node").alias("entry_id"), F.col("label").alias("component_id"), "component_size"
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 PRIMARY_LABELS_SQL = """

@@ -47,15 +47,17 @@ def _types_with_targets(ld: Landing) -> DataFrame:
     return ld.declared_schema_broadcast("table_id", "schema_version", "field_name", "field_type", "linked_table_id")
 
 
-def rendered_cells(ld: Landing, versions: DataFrame, cfg: TableConfig) -> DataFrame:
+def rendered_cells(
+    ld: Landing, versions: DataFrame, cfg: TableConfig, user_locale: str | None = None
+) -> DataFrame:
     """Display text of every non-null cell of the given versions of one
-    table, by row-schema type.  Links show the targets' labels (insert-only
+    table, by row-schema type, in ``user_locale`` or else the configured one.  Links show the targets' labels (insert-only
     state), skipping unknown or unlabelled targets."""
     v = with_schema_version(versions, ld.runs)
     cells = version_cells(v, [*VERSION_KEY, "schema_version"]).join(
         _types_with_targets(ld), ["table_id", "schema_version", "field_name"], "left"
     )
-    loc = locale(cfg.user_locale)
+    loc = locale(user_locale or cfg.user_locale)
     tz = cfg.time_zone or "UTC"
     is_link = F.col("field_type") == C.LINK_TYPE
     plain = cells.where(~is_link | F.col("field_type").isNull()).select(
@@ -92,13 +94,14 @@ def string_tables(ld: Landing) -> list[TableConfig]:
     return [c for c in ld.export_config if c.cell_format == "string"]
 
 
-def render_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Display text of every landed cell of the string-format tables."""
+def render_cells(spark: SparkSession, root: str, user_locale: str | None = None) -> DataFrame:
+    """Display text of every landed cell of the string-format tables, in
+    ``user_locale`` or else in each table's configured locale."""
     ld = Landing(spark, root)
     out = None
     for cfg in string_tables(ld):
         v = ld.versions.where(F.col("table_id") == cfg.table_id)
-        r = rendered_cells(ld, v, cfg)
+        r = rendered_cells(ld, v, cfg, user_locale)
         out = r if out is None else out.unionByName(r)
     if out is None:
         return spark.createDataFrame([], "table_id string, record_id string, extract_id bigint, "
@@ -106,6 +109,19 @@ def render_cells(spark: SparkSession, root: str) -> DataFrame:
     return out.select("table_id", "record_id", "extract_id", "extracted_at", "landed_at", "field_name", "text")
 
 
+def render_cells_locales(
+    spark: SparkSession, root: str, locales: tuple[str, ...] = ("en-us", "de-de", "sv-se")
+) -> DataFrame:
+    """The rendered cells once for each locale, to publish one export for
+    readers of several countries."""
+    out = None
+    for name in locales:
+        r = render_cells(spark, root, name)
+        r = r.select(F.lit(name).alias("locale"), *r.columns)
+        out = r if out is None else out.unionByName(r)
+    return out
+
+
 # -- snapshot round trips ---------------------------------------------------
 
 PEOPLE_COLUMNS = {
@@ -251,12 +267,16 @@ def build_upsert_snapshot(
             as_link = sorted({ver for ver, n in link_versions if n == name})
             cell = C.as_string_array(C.cell(C.parse_fields("fields_json"), name))
             ids[name] = F.when(F.col("schema_version").isin(*as_link), F.coalesce(cell, F.array().cast("array<string>")))
-        lat = latest.select("record_id", *[e.alias(f"_l{i}") for i, e in enumerate(ids.values())])
+        # A field that the row's schema doesn't declare as a link has no value, not an empty list.
+        lat = latest.select(
+            "record_id", *[e.alias(f"_l{i}") for i, e in enumerate(ids.values())],
+            *[e.isNotNull().alias(f"_is{i}") for i, e in enumerate(ids.values())],
+        )
         resolved = L.resolve_links(
             lat, "record_id", {f"_l{i}": t for i, t in enumerate(link_fields.values())}, lookup
         )
         wide = wide.join(resolved, "record_id", "left")
-        link_cols = {name: F.col(f"_l{i}") for i, name in enumerate(link_fields)}
+        link_cols = {name: F.when(F.col(f"_is{i}"), F.col(f"_l{i}")) for i, name in enumerate(link_fields)}
     cols = [F.col("record_id")]
     for n in names:
         col = link_cols[n] if n in link_cols else F.col(f"`{n}`")
@@ -497,7 +517,7 @@ def export_star_run(ld: Landing, prefix: str, location_root: str | None = None)
             tables.append((name, star_dimension(ld, cfg.table_id)))
         for tname, fresh in tables:
             existing = S.read_named_table(spark, db, tname)
-            merged = fresh if existing is None else M.merge_insert_only(existing, fresh.select(*existing.columns))
+            merged = fresh if existing is None else M.merge_insert_only(*M.align_types(existing, fresh))
             S.write_named_table(merged, db, tname)
             out.append((cfg.base_id, tname, spark.table(f"`{db}`.`{tname}`").count()))
     return out

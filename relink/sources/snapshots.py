@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -118,6 +118,20 @@ def read_stored_schema(spark: SparkSession, version_dir: str) -> tuple[str, Stru
 
 # -- CSV ----------------------------------------------------------------------
 
+def _marker_like(marker: str) -> str:
+    return r"^\\*" + re.escape(marker) + "$"
+
+
+def _guarded(text: Column, marker: str) -> Column:
+    """Text that would read back as null gets a backslash in front, one more if
+    it has some already; :func:`_unguarded` takes it off."""
+    return F.when(text.rlike(_marker_like(marker)), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unguarded(text: Column, marker: str) -> Column:
+    return F.when(text.rlike(_marker_like("\\" + marker)), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+
+
 def _is_scalar(t: DataType) -> bool:
     return not isinstance(t, (ArrayType, MapType, StructType, VariantType))
 
@@ -144,12 +158,13 @@ def next_version_dir(spark: SparkSession, dest: str) -> str:
 def write_csv_data(df: DataFrame, version_dir: str, null_marker: str = DEFAULT_NULL_MARKER) -> None:
     """Write the data part of a CSV version (arrays and structs as JSON text).
     Without its schema part the version does not count as complete."""
-    encoded = df.select(
-        *[
-            (F.col(f"`{f.name}`") if _is_scalar(f.dataType) else F.to_json(F.col(f"`{f.name}`"))).alias(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    def encoded_cell(f: StructField) -> Column:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, StringType):
+            return _guarded(c, null_marker)
+        return c if _is_scalar(f.dataType) else F.to_json(c)
+
+    encoded = df.select(*[encoded_cell(f).alias(f.name) for f in df.schema.fields])
     encoded.write.options(**csv_options(null_marker)).csv(f"{version_dir}/data")
 
 
@@ -176,6 +191,8 @@ def read_csv_version(
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, StringType):
+            c = _unguarded(c, null_marker)
         cols.append((c if _is_scalar(f.dataType) else F.from_json(c, f.dataType)).alias(f.name))
     return raw.select(*cols)
 
@@ -266,10 +283,12 @@ def load_table_autodetect(spark: SparkSession, database: str, name: str, json_pa
 
 def load_table_truncate(spark: SparkSession, database: str, name: str, json_path: str) -> str:
     """Replace every row of the existing ``database.name`` from
-    newline-delimited JSON read with the table's stored schema."""
+    newline-delimited JSON read with the table's stored schema.  A value that
+    doesn't fit its column fails the load."""
     full = f"`{database}`.`{name}`"
     schema = spark.table(full).schema
-    spark.read.schema(schema).options(**json_options()).json(json_path).write.insertInto(full, overwrite=True)
+    rows = spark.read.schema(schema).options(**json_options(), mode="FAILFAST").json(json_path)
+    rows.write.insertInto(full, overwrite=True)
     return full
 
 

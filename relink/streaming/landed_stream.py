@@ -43,26 +43,43 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def _run(writer, checkpoint: str) -> None:
+    """Drain what has arrived.  Rows that came too late for a watermark fail
+    the run instead of vanishing."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-
-
-def dedupe_landed_stream(stream: DataFrame) -> DataFrame:
-    """Each distinct landed row once.  Copies of a row share its
-    ``landed_at``, so the dedupe state is dropped once the watermark on
-    ``landed_at`` has passed them."""
-    return stream.withWatermark("landed_at", "1 hour").dropDuplicates(LANDED_COLUMNS)
+    late = sum(s["numRowsDroppedByWatermark"] for p in q.recentProgress for s in p["stateOperators"])
+    if late:
+        raise RuntimeError(f"{late} rows arrived later than {LATE_TOLERANCE} and were not counted")
+
+
+def append_distinct(batch: DataFrame, epoch: int, table: str) -> None:
+    """Append the rows of a micro-batch that ``table`` doesn't hold yet.
+
+    Copies share their ``landed_at``, so only the days that the batch touches
+    are read again, and no state has to be kept, however late a row comes.  Every
+    epoch has its own folder; a repeated epoch replaces its own rows only."""
+    spark = batch.sparkSession
+    day = F.date_format("landed_at", "yyyy-MM-dd")
+    rows = batch.dropDuplicates(LANDED_COLUMNS).withColumn("landed_day", day)
+    if epoch:
+        days = [r[0] for r in rows.select("landed_day").distinct().collect()]
+        held = spark.read.schema(f"{LANDED_RECORDS.toDDL()}, epoch bigint, landed_day string").parquet(table).where(
+            (F.col("epoch") < epoch) & F.col("landed_day").isin(days)
+        )
+        same = [rows[c].eqNullSafe(held[c]) for c in ("landed_day", *LANDED_COLUMNS)]
+        rows = rows.join(held, same, "left_anti")
+    rows.write.mode("overwrite").partitionBy("landed_day").parquet(f"{table}/epoch={epoch}")
 
 
 def stream_dedupe_landed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the landing folder, append each distinct landed row once to a
-    Parquet table (exactly-once file sink), and return that table."""
+    Parquet table, and return that table."""
     work = out or fresh_work_dir(spark, "stream-dedupe")
-    d = dedupe_landed_stream(read_landed_stream(spark, root))
-    _run(d.writeStream.format("parquet").option("path", f"{work}/table").outputMode("append"),
-         f"{work}/_checkpoint")
+    table = f"{work}/table"
+    landed = read_landed_stream(spark, root).writeStream.foreachBatch(lambda batch, epoch: append_distinct(batch, epoch, table))
+    _run(landed, f"{work}/_checkpoint")
     return spark.read.schema(LANDED_RECORDS).parquet(f"{work}/table").select(*LANDED_COLUMNS)
 
 

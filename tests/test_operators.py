@@ -51,18 +51,20 @@ def test_kinds_and_typed_cells(spark):
     assert row.arr == ["x", None]
 
 
-def test_resolve_links_worked_example(spark):
-    # Two books and three authors, with made-up ids.
-    books = spark.createDataFrame(
-        [("b1", ["rec12345678"]), ("b2", ["rec09876543", "rec546372829"])], "record_id string, authors array<string>"
+def test_two_link_fields_share_a_target_table(spark):
+    # The same place is both start and end; another table has an equal id.
+    trips = spark.createDataFrame(
+        [(7, ["north"], ["south", "north"], 2.5), (8, None, ["north"], None)],
+        "trip int, start array<string>, stops array<string>, hours double",
     )
     labels = spark.createDataFrame(
-        [("auth", "rec12345678", "Lewis Carroll"), ("auth", "rec09876543", "Carl Bernstein"),
-         ("auth", "rec546372829", "Bob Woodward")],
+        [("place", "north", "North Pier"), ("place", "south", "South Gate"), ("crew", "north", "wrong table")],
         "table_id string, record_id string, label string",
     )
-    out = {r.record_id: r.authors for r in L.resolve_links(books, "record_id", {"authors": "auth"}, labels).collect()}
-    assert out == {"b1": ["Lewis Carroll"], "b2": ["Carl Bernstein", "Bob Woodward"]}
+    out = L.resolve_links(trips, "trip", {"start": "place", "stops": "place"}, labels).orderBy("trip").collect()
+    assert [tuple(r) for r in out] == [
+        (7, ["North Pier"], ["South Gate", "North Pier"], 2.5), (8, [], ["North Pier"], None),
+    ]
 
 
 def test_resolve_links_edge_cases(spark):
