@@ -56,6 +56,12 @@ def plain_number(v: Column, decimal_mark: str = ".") -> Column:
     return number if decimal_mark == "." else F.replace(number, F.lit("."), F.lit(decimal_mark))
 
 
+def value_text(v: Column) -> Column:
+    """Text by which cells are compared: numbers by value however they are
+    written (``1e5`` equals ``100000``), every other kind as its JSON text."""
+    return F.when(C.kind(v).isin("integer", "decimal"), plain_number(v)).otherwise(C.json_text(v))
+
+
 def element_text(e: Column, decimal_mark: str = ".") -> Column:
     """Text of a scalar list element (strings as is, numbers plain)."""
     k = C.kind(e)

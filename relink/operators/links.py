@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from relink.functions.cells import as_text_or_json, cell, parse_fields
 from relink.operators.versions import VORDER
 
+NO_TABLE = ""  # target table of rows without a link; no table has this id
+
 
 def label_cell(fields: Column, primary: Mapping[str, Sequence[str]]) -> Column:
     """Primary-field cell of a version, picked per table from ``primary``
@@ -90,7 +92,8 @@ def resolve_links(
     records without links survive), the record's other columns ride along
     on its first row only, the edges are left-joined to the labels, and one
     aggregation per record rebuilds the arrays.  ``df`` is evaluated once
-    and never joined back."""
+    and never joined back.  Rows that link to nothing go by their record's id
+    through the join, so they spread over all tasks."""
     if not links:
         return df
     others = [c for c in df.columns if c not in links and c != key]
@@ -111,9 +114,9 @@ def resolve_links(
         key,
         F.when(F.coalesce(F.col("_n"), F.lit(0)) == 0, F.col("_payload")).alias("_payload"),
         F.col("_e.field").alias("field"),
-        F.col("_e.target_table_id").alias("target_table_id"),
+        F.when(F.col("_e.target_id").isNotNull(), F.col("_e.target_table_id")).otherwise(NO_TABLE).alias("target_table_id"),
         F.col("_e.pos").alias("pos"),
-        F.col("_e.target_id").alias("target_id"),
+        F.coalesce(F.col("_e.target_id"), F.col(key).cast("string"), F.lit("")).alias("target_id"),
     )
     lab = lookup.select(
         F.col("table_id").alias("target_table_id"),

@@ -17,8 +17,9 @@ from relink.functions import cells as C
 from relink.functions.names import normalize_name
 from relink.operators import links as L
 from relink.operators import merge as M
-from relink.operators.versions import VORDER, latest_state, state, upsert_state
+from relink.operators.versions import VORDER, latest_state, state, upsert_state, version_cells
 from relink.plans.context import Landing
+from relink.plans.history import changed_cells
 from relink.session import fresh_work_dir
 from relink.sources import snapshots as S
 
@@ -147,22 +148,17 @@ def snapshot_as_of(spark: SparkSession, root: str, moment: dt.datetime = AS_OF)
 def snapshot_diff(
     spark: SparkSession, root: str, t1: dt.datetime = DIFF_FROM, t2: dt.datetime = AS_OF
 ) -> DataFrame:
-    """Cell-by-cell changes of the Titles snapshot between two moments."""
-    from relink.operators.versions import upsert_cells, version_cells
-
+    """Cell-by-cell changes of the Titles snapshot between two moments, both
+    states taken in one aggregation."""
     ld = Landing(spark, root)
     v = ld.table_versions(ld.tid("Titles")).drop("_f")
+    cells = version_cells(v.where(F.col("landed_at") <= F.lit(max(t1, t2))), ["record_id", "landed_at", VORDER])
 
     def at(moment):
-        c = version_cells(v.where(F.col("landed_at") <= F.lit(moment)), ["table_id", "record_id", VORDER])
-        return upsert_cells(c).select("record_id", "field_name", F.to_json("value").alias("value"))
-
-    a = at(t1).withColumnRenamed("value", "old_value")
-    b = at(t2).withColumnRenamed("value", "new_value")
-    j = a.join(b, ["record_id", "field_name"], "full")
-    return j.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
-        "record_id", "field_name", "old_value", "new_value"
-    )
+        return F.max_by("value", F.when(F.col("landed_at") <= F.lit(moment), F.col(VORDER)))
+
+    states = cells.groupBy("record_id", "field_name").agg(at(t1).alias("_old"), at(t2).alias("_new"))
+    return changed_cells(states, "record_id", "field_name")
 
 
 # Output column -> (field name in the latest schema, typing function).
@@ -173,30 +169,29 @@ MIGRATED_COLUMNS = {
 }
 
 
-def names_by_field_id(ld: Landing, table_id: str) -> dict[str, list[str]]:
-    """Every name each field (by stable id) has had, keyed by its latest name."""
+def cell_of_field(ld: Landing, table_id: str, latest: str) -> Column:
+    """The cell of the field now called ``latest``, under the name that it had
+    in the schema of each version's own run (column ``schema_version``).  So
+    two fields that swapped names keep their own values."""
     cat = ld.catalog
-    names: dict[str, list[str]] = {}
-    for ver in cat.versions(table_id):
-        for fld in cat.table_fields(table_id, ver):
-            names.setdefault(fld.field_id, [])
-            if fld.name not in names[fld.field_id]:
-                names[fld.field_id].append(fld.name)
-    return {fld.name: names[fld.field_id] for fld in cat.table_fields(table_id)}
+    field_id = next((f.field_id for f in cat.table_fields(table_id) if f.name == latest), None)
+    named = [
+        F.when(F.col("schema_version") == version, _cell(f.name))
+        for version in cat.versions(table_id)
+        for f in cat.table_fields(table_id, version)
+        if f.field_id == field_id
+    ]
+    return F.coalesce(*named) if named else _cell(latest)
 
 
 def migrate_renamed_fields(spark: SparkSession, root: str) -> DataFrame:
     """Titles values carried across renames and retypes by stable field id:
-    each output column gathers the cells of every name its field has had
-    and keeps the last non-null one in version order."""
+    each output column gathers its field's cells, whatever the field was
+    called at the time, and keeps the last non-null one in version order."""
     ld = Landing(spark, root)
     tid = ld.tid("Titles")
-    history = names_by_field_id(ld, tid)
-    raw = {
-        out: F.coalesce(*[_cell(n) for n in history.get(latest, [latest])])
-        for out, (latest, _) in MIGRATED_COLUMNS.items()
-    }
-    st = upsert_state(ld.table_versions(tid), raw)
+    raw = {out: cell_of_field(ld, tid, latest) for out, (latest, _) in MIGRATED_COLUMNS.items()}
+    st = upsert_state(ld.table_versions(tid, with_schema=True), raw)
     return st.select("record_id", *[fn(F.col(out)).alias(out) for out, (_, fn) in MIGRATED_COLUMNS.items()])
 
 
