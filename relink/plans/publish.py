@@ -285,12 +285,12 @@ def build_upsert_snapshot(
 
 
 def export_upsert_run(
-    ld: Landing, out_root: str, tables: list[str] | None = None, snapshot_of=None
+    ld: Landing, out_root: str, tables: list[str] | None = None, snapshot_of=None, merge: bool = True
 ) -> ExportReport:
     """One run of the upsert export over every upsert-policy table (or the
     named subset): merge into the previous snapshot, publish a new version.
     ``snapshot_of(cfg)`` builds a table's fresh snapshot (from the landed
-    versions by default)."""
+    versions by default).  Without ``merge`` it replaces the previous one."""
     report = ExportReport()
     if snapshot_of is None:
         # Labels of every link target of the exported tables, computed once
@@ -312,8 +312,9 @@ def export_upsert_run(
             report.errors[cfg.table_id] = str(err)
             continue
         dest = destination(cfg, out_root)
-        version, _ = _merge_and_publish(fresh, dest, "upsert")
-        report.written[cfg.table_id] = version
+        report.written[cfg.table_id] = (
+            _merge_and_publish(fresh, dest, "upsert")[0] if merge else S.write_csv_snapshot(fresh, dest)
+        )
     return report
 
 

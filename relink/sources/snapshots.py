@@ -111,6 +111,11 @@ def _write_schema(spark: SparkSession, schema: StructType, fmt: str, path: str)
     spark.createDataFrame([(doc,)], "value string").coalesce(1).write.text(path)
 
 
+def complete_version(df: DataFrame, fmt: str, version_dir: str) -> None:
+    """Store the schema of a version whose data is written; now it counts as complete."""
+    _write_schema(df.sparkSession, df.schema, fmt, f"{version_dir}/schema")
+
+
 def read_stored_schema(spark: SparkSession, version_dir: str) -> tuple[str, StructType]:
     doc = json.loads(spark.read.text(f"{version_dir}/schema").head()[0])
     return doc["format"], StructType.fromJson(doc["schema"])

@@ -7,8 +7,10 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from relink.operators.links import resolve_links
-from relink.plans import graph, history, quality, titles
-from relink.sources.tables import BASE_FIELDS, EXTRACT_RUNS, LANDED_RECORDS
+from relink.plans import graph, history, increments, quality, titles
+from relink.plans.context import Landing
+from relink.plans.publish import published_rows
+from relink.sources.tables import BASE_FIELDS, EXPORT_CONFIG, EXTRACT_RUNS, LANDED_RECORDS
 
 START = datetime(2026, 1, 10, tzinfo=timezone.utc)
 
@@ -30,6 +32,7 @@ def landing(spark, scratch):
             for i, (record, version, cells) in enumerate(records) for at in [START + timedelta(days=i)]
         ]
         for name, rows, schema in (
+            ("export_config", [("b", "tT", "Titles", False, "upsert", "{base_id}/{table_id}", "json", None, None)], EXPORT_CONFIG),
             ("base_fields", declared, BASE_FIELDS), ("extract_runs", runs, EXTRACT_RUNS), ("landed_records", landed, LANDED_RECORDS)
         ):
             spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
@@ -92,3 +95,20 @@ def test_records_without_links_spread_over_the_label_join(spark):
     lookup = spark.createDataFrame([("t", "a", "Anna"), ("t", "x", "self"), ("t", "r1", "r")], "table_id string, record_id string, label string")
     got = {r.record_id: (r.cast, r.n) for r in resolve_links(df, "record_id", {"cast": "t"}, lookup).collect()}
     assert got == {r: ([], n) for r, _, n in rows[:-1]} | {"x": (["Anna", None, "self", "Anna"], 99)}
+
+
+def test_increments_follow_version_order_and_new_labels(spark, landing, scratch):
+    root = landing(NAMED, [
+        ("a", 1, {"Title": "A", "Next": ["b", "c"]}), ("b", 1, {"Title": "old", "Size": 1}), ("b", 1, {"Title": "new"}), ("c", 1, {"Title": "C"}),
+    ])
+    ld, day = Landing(spark, root), lambda n: START + timedelta(days=n)
+
+    def after(until):
+        rows = published_rows(ld, increments.export_increment(ld, f"{scratch}/out", until)).collect()
+        return {(r.record_id, r.column): json.loads(r.value) for r in rows}
+
+    first = after(day(2))
+    assert first == {("a", "title"): "A", ("a", "next"): ["old", None], ("b", "title"): "old", ("b", "size"): 1, ("b", "next"): []}
+    last = after(None)
+    assert last == first | {("a", "next"): ["new", "C"], ("b", "title"): "new", ("c", "title"): "C", ("c", "next"): []}
+    assert after(None) == last
