@@ -16,9 +16,8 @@ from relink.llm.text import with_keys
 from relink.session import fresh_work_dir, reliable_checkpoint
 
 WINDOW = 8
-STEP = 2
 LEAST_WORDS = 13
-MOST_BROADCAST = 1_000_000  # benchmark windows, of 12 bytes each
+MOST_BROADCAST = 1_000_000  # hashes of benchmark runs, of 12 bytes each
 
 # Placeholders are private-use characters, which texts don't hold.
 NUMBER, NAME, UNIT = "\ue000", "\ue001", "\ue002"
@@ -47,18 +46,20 @@ def template(words: Column) -> Column:
     return F.transform(words, lambda w: F.when(w.rlike(f"^[{SLOT}]"), F.substring(w, 1, 1)).otherwise(w))
 
 
-def _windows(rows: DataFrame, step: int, *keep: str) -> DataFrame:
-    """One row for every ``step``-th window of ``_words``: its position and words."""
+def _windows(rows: DataFrame, *keep: str) -> DataFrame:
+    """One row for every window of ``_words``: its position and words."""
     last = F.size("_words") - WINDOW
-    at = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))
+    at = F.when(last >= 0, F.sequence(F.lit(0), last))
     windows = F.transform(at, lambda i: F.struct(i.alias("at"), F.slice("_words", i + 1, WINDOW).alias("words")))
     return rows.select(*keep, F.explode(windows).alias("_w")).select(*keep, "_w.*")
 
 
-def _hashes(rows: DataFrame, step: int) -> DataFrame:
-    last = F.size("_words") - WINDOW
-    at = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))
-    return rows.select("_id", F.explode(F.transform(at, lambda i: F.xxhash64(F.slice("_words", i + 1, WINDOW)))).alias("_hash"))
+def _hashes(rows: DataFrame) -> DataFrame:
+    """Hashes of runs of one word less than a window, at every second word.
+    Each window holds exactly one of them: its first or its last such run."""
+    last = F.size("_words") - (WINDOW - 1)
+    at = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(2)))
+    return rows.select("_id", F.explode(F.transform(at, lambda i: F.xxhash64(F.slice("_words", i + 1, WINDOW - 1)))).alias("_hash"))
 
 
 def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str) -> DataFrame:
@@ -73,20 +74,21 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
     work = fresh_work_dir(docs.sparkSession, "leaks")
     source = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
     known = items.select(F.col(item_key).alias("_item"), slotted(F.col(item_text), True).alias("_words")).distinct()
-    known = _windows(known.withColumn("_size", F.size("_words")), 1, "_item", "_size").withColumn(
+    known = _windows(known.withColumn("_size", F.size("_words")), "_item", "_size").withColumn(
         "_template", template(F.col("words"))
     )
     filled = F.size(F.filter("_template", lambda w: w.rlike(f"^[{SLOT}]")))
     known = reliable_checkpoint(known.where(filled <= WINDOW // 2).withColumn("_hash", F.xxhash64("_template")))
-    wanted = known.select("_hash").distinct()
+    runs = [F.xxhash64(F.slice("_template", first, WINDOW - 1)) for first in (1, 2)]
+    wanted = known.select(F.explode(F.array(*runs)).alias("_hash")).distinct()
     if wanted.count() <= MOST_BROADCAST:
         wanted = F.broadcast(wanted)
 
-    hashes = _hashes(source.select("_id", slotted(F.col("_text"), False).alias("_words")), STEP)
+    hashes = _hashes(source.select("_id", slotted(F.col("_text"), False).alias("_words")))
     hashes.join(wanted, "_hash").select("_id").distinct().write.parquet(f"{work}/suspects")
     suspects = docs.sparkSession.read.parquet(f"{work}/suspects").withColumnRenamed("_id", "_suspect")
     texts = source.join(suspects, F.col("_id").eqNullSafe(F.col("_suspect")))
-    found = _windows(texts.select("_id", slotted(F.col("_text"), True).alias("_words")), 1, "_id").withColumn(
+    found = _windows(texts.select("_id", slotted(F.col("_text"), True).alias("_words")), "_id").withColumn(
         "_template", template(F.col("words"))
     ).withColumn("_hash", F.xxhash64("_template"))
 

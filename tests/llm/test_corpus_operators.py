@@ -169,6 +169,14 @@ def test_leaks_are_found_with_exchanged_slots(spark):
     assert {r["doc_id"] for r in left.collect()} == {1, 2, 3, 4, 5, 6, 7} - set(got)
 
 
+def test_leaks_of_one_window_are_found_at_every_position(spark):
+    item = "seven grey herons stand beside the frozen mill"
+    rows = [(n, " ".join([*"abcde"[:n], item, *"vwxyz"[n:]])) for n in range(6)] + [(9, item.replace("grey", "white"))]
+    docs, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(0, item)], "item_id int, text string")
+    got = decontaminate.find_leaks(docs, "doc_id", "text", items, "item_id", "text").collect()
+    assert sorted((r["doc_id"], r["matched_words"]) for r in got) == [(n, 8) for n in range(6)]
+
+
 def test_mixture_meets_its_targets(docs, texts):
     sizes = {i: len(re.findall(WORD, t)) for i, t in texts.items()}
     mixed = mixture.mix(docs, "doc_id", "text", "source").collect()
