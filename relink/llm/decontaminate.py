@@ -4,7 +4,9 @@ units were exchanged.
 Texts become templates: every number, name and unit turns into a placeholder
 of its type.  Windows of template words are hash-joined between documents and
 benchmark items.  A match must use its slots consistently: each value of the
-item stands for one value of the document, and the other way round.
+item stands for one value of the document, and the other way round.  Windows
+that are mostly slots are lengthened until their template is telling, and also
+compared with their values as they are.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from relink.session import fresh_work_dir, reliable_checkpoint
 
 WINDOW = 8
 LEAST_WORDS = 13
+PLAIN = 4  # words besides slots that make a template rare enough to search for
 MOST_BROADCAST = 1_000_000  # hashes of benchmark runs, of 12 bytes each
 
 # Placeholders are private-use characters, which texts don't hold.
@@ -41,17 +44,51 @@ def slotted(text: Column, keep: bool) -> Column:
     return F.filter(F.split(F.lower(out), r"[^\p{L}0-9" + SLOT + "]+"), lambda w: w != "")
 
 
-def template(words: Column) -> Column:
-    """Words with their slots' values taken off."""
-    return F.transform(words, lambda w: F.when(w.rlike(f"^[{SLOT}]"), F.substring(w, 1, 1)).otherwise(w))
+def is_slot(word: Column) -> Column:
+    return (word >= NUMBER) & (word < "\ue003")
 
 
-def _windows(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row for every window of ``_words``: its position and words."""
-    last = F.size("_words") - WINDOW
-    at = F.when(last >= 0, F.sequence(F.lit(0), last))
-    windows = F.transform(at, lambda i: F.struct(i.alias("at"), F.slice("_words", i + 1, WINDOW).alias("words")))
-    return rows.select(*keep, F.explode(windows).alias("_w")).select(*keep, "_w.*")
+def template(words: Column) -> Column:
+    """Words with their slots' values taken off."""
+    return F.transform(words, lambda w: F.when(is_slot(w), F.substring(w, 1, 1)).otherwise(w))
+
+
+def _windows(rows: DataFrame, *keep: str, longest: Column, whole: Column) -> DataFrame:
+    """One row for every window of ``_words``: its position, words, template
+    and the template's hash.
+
+    Where ``WINDOW`` words hold fewer than ``PLAIN`` plain ones, the window is
+    lengthened to the right, and another one to the left, until it holds so
+    many; and the ``WINDOW`` words themselves are a window whose template has
+    its slots' values.  Windows of the lengths ``whole`` stand for items that
+    have fewer plain words in all.  None is longer than ``longest``."""
+    size = F.size("_words")
+    plain = F.filter(F.sequence(F.lit(0), size - 1), lambda i: ~is_slot(F.get("_words", i)))
+    marked = rows.where(size >= WINDOW).select(*keep, "_words", F.concat(F.array(F.lit(-1)), plain, F.array(size)).alias("_plain"))
+    mark, last = lambda k: F.get("_plain", k), F.size("_plain") - 1
+    # Every position, and where the last plain word stands that a window from there needs.
+    starts = F.flatten(F.transform(F.sequence(F.lit(1), last), lambda k: F.transform(
+        F.sequence(mark(k - 1) + 1, mark(k)), lambda i: F.struct(i.alias("at"), mark(F.least(k + PLAIN - 1, last)).alias("needs")))))
+    ends = F.when(last > PLAIN, F.flatten(F.transform(F.sequence(F.lit(PLAIN), last - 1), lambda k: F.transform(
+        F.sequence(mark(k) + 1, mark(k + 1)), lambda e: F.struct(F.least(e - WINDOW, mark(k - PLAIN + 1)).alias("at"), e.alias("to"))))))
+    marked = marked.select(*keep, "_words", starts.alias("_starts"), F.coalesce(ends, F.array().cast("array<struct<at:int,to:int>>")).alias("_ends"))
+
+    def span(at: Column, to: Column, exact: bool = False) -> Column:
+        return F.struct(at.alias("at"), to.alias("to"), F.lit(exact).alias("exact"))
+
+    dense = F.filter("_starts", lambda s: s["needs"] >= s["at"] + WINDOW)
+    spans = F.concat(
+        F.transform("_starts", lambda s: span(s["at"], F.greatest(s["at"] + WINDOW, s["needs"] + 1))),
+        F.transform(F.filter("_ends", lambda e: e["to"] - e["at"] > WINDOW), lambda e: span(e["at"], e["to"])),
+        F.transform(dense, lambda s: span(s["at"], s["at"] + WINDOW, True)),
+        F.flatten(F.transform(whole, lambda n: F.transform(
+            F.filter("_starts", lambda s: s["needs"] >= s["at"] + n), lambda s: span(s["at"], s["at"] + n)))),
+    )
+    inside = F.filter(spans, lambda w: (w["at"] >= 0) & (w["to"] <= size) & (w["to"] - w["at"] <= longest))
+    windows = F.transform(inside, lambda w: F.struct(w["at"].alias("at"), F.slice("_words", w["at"] + 1, w["to"] - w["at"]).alias("words"), w["exact"].alias("exact")))
+    return marked.select(*keep, F.explode(windows).alias("_w")).select(*keep, "_w.*").withColumn(
+        "_template", F.when(F.col("exact"), F.col("words")).otherwise(template(F.col("words")))
+    ).withColumn("_hash", F.xxhash64("_template"))
 
 
 def _hashes(rows: DataFrame) -> DataFrame:
@@ -74,12 +111,13 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
     work = fresh_work_dir(docs.sparkSession, "leaks")
     source = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
     known = items.select(F.col(item_key).alias("_item"), slotted(F.col(item_text), True).alias("_words")).distinct()
-    known = _windows(known.withColumn("_size", F.size("_words")), "_item", "_size").withColumn(
-        "_template", template(F.col("words"))
-    )
-    filled = F.size(F.filter("_template", lambda w: w.rlike(f"^[{SLOT}]")))
-    known = reliable_checkpoint(known.where(filled <= WINDOW // 2).withColumn("_hash", F.xxhash64("_template")))
-    runs = [F.xxhash64(F.slice("_template", first, WINDOW - 1)) for first in (1, 2)]
+    known = reliable_checkpoint(known.withColumn("_size", F.size("_words")))
+    plain = lambda words: F.size(F.filter(words, lambda w: ~is_slot(w)))
+    # An item without any plain word is found by its values alone.
+    few = F.when(plain("_words").between(1, PLAIN - 1), F.array("_size")).otherwise(F.array().cast("array<int>"))
+    known = reliable_checkpoint(_windows(known.withColumn("_few", few), "_item", "_size", "_few", longest=F.col("_size"), whole=F.col("_few")))
+    bounds = known.agg(F.max(F.size("words")).alias("longest"), F.collect_set(F.get("_few", F.lit(0))).alias("few")).first()
+    runs = [F.xxhash64(F.slice(template(F.col("words")), first, WINDOW - 1)) for first in (1, 2)]
     wanted = known.select(F.explode(F.array(*runs)).alias("_hash")).distinct()
     if wanted.count() <= MOST_BROADCAST:
         wanted = F.broadcast(wanted)
@@ -88,23 +126,24 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
     hashes.join(wanted, "_hash").select("_id").distinct().write.parquet(f"{work}/suspects")
     suspects = docs.sparkSession.read.parquet(f"{work}/suspects").withColumnRenamed("_id", "_suspect")
     texts = source.join(suspects, F.col("_id").eqNullSafe(F.col("_suspect")))
-    found = _windows(texts.select("_id", slotted(F.col("_text"), True).alias("_words")), "_id").withColumn(
-        "_template", template(F.col("words"))
-    ).withColumn("_hash", F.xxhash64("_template"))
+    found = _windows(
+        texts.select("_id", slotted(F.col("_text"), True).alias("_words")), "_id",
+        longest=F.lit(bounds["longest"] or 0), whole=F.array(*map(F.lit, sorted(bounds["few"]))).cast("array<int>"),
+    )
 
     d, k = found.alias("d"), known.alias("k")
     pairs = F.filter(F.arrays_zip(F.col("k.words").alias("item"), F.col("d.words").alias("doc")),
-                     lambda p: p["item"].rlike(f"^[{SLOT}]"))
+                     lambda p: is_slot(p["item"]))
     matched = d.join(k, (F.col("d._hash") == F.col("k._hash")) & (F.col("d._template") == F.col("k._template"))).select(
-        "_id", "_item", "_size", F.col("k.at").alias("_at"), (F.col("d.at") - F.col("k.at")).alias("_shift"), pairs.alias("_pairs")
+        "_id", "_item", "_size", F.struct("k.at", F.size("k.words").alias("n")).alias("_at"), (F.col("d.at") - F.col("k.at")).alias("_shift"), pairs.alias("_pairs")
     )
-    # An alignment has a row for each window of the item at most.
+    # An alignment has a few rows for each position of the item at most.
     aligned = matched.groupBy("_id", "_item", "_size", "_shift").agg(
         F.collect_set("_at").alias("_ats"), F.array_distinct(F.flatten(F.collect_set("_pairs"))).alias("_pairs")
     )
     values = lambda side: F.size(F.array_distinct(F.transform("_pairs", lambda p: p[side])))
     consistent = aligned.where((values("item") == F.size("_pairs")) & (values("doc") == F.size("_pairs")))
-    covered = F.flatten(F.transform("_ats", lambda a: F.sequence(a, a + WINDOW - 1)))
+    covered = F.flatten(F.transform("_ats", lambda a: F.sequence(a["at"], a["at"] + a["n"] - 1)))
     leaks = consistent.select(
         "_id", "_item", "_size", F.explode(covered).alias("_word"),
         F.exists("_pairs", lambda p: p["item"] != p["doc"]).alias("_changed"),

@@ -177,6 +177,21 @@ def test_leaks_of_one_window_are_found_at_every_position(spark):
     assert sorted((r["doc_id"], r["matched_words"]) for r in got) == [(n, 8) for n in range(6)]
 
 
+def leaks(spark, item, *texts):
+    """Documents among ``texts`` that are found to hold ``item``, and whether it was changed."""
+    docs, items = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame([(0, item)], "item_id int, text string")
+    return {r["doc_id"]: r["reparameterised"] for r in decontaminate.find_leaks(docs, "doc_id", "text", items, "item_id", "text").collect()}
+
+
+def test_leaks_of_items_that_are_mostly_slots_are_found(spark):
+    item = "12 km plus 7 km 300 m minus 4 km"
+    assert leaks(spark, item, f"we ask {item} of you", "so 13 km plus 8 km 200 m minus 5 km it is", "12 km plus 7 km") == {0: False, 1: True}
+    item = "add up these four 1 2 3 4 5 6 7 8 9 10"
+    assert leaks(spark, item, f"now {item} quickly", "add up these four 11 12 13 14 15 16 17 18 19 20", "on 11 12 13 14 15 16 17 18 19 20") == {0: False, 1: True}
+    item = "1 2 3 4 5 6 7 8 9"
+    assert leaks(spark, item, f"count {item} now", "count 2 3 4 5 6 7 8 9 10 now") == {0: False}
+
+
 def test_mixture_meets_its_targets(docs, texts):
     sizes = {i: len(re.findall(WORD, t)) for i, t in texts.items()}
     mixed = mixture.mix(docs, "doc_id", "text", "source").collect()
