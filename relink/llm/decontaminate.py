@@ -4,7 +4,8 @@ units were exchanged.
 Texts become templates: every number, name and unit turns into a placeholder
 of its type.  Windows of template words are hash-joined between documents and
 benchmark items.  A match must use its slots consistently: each value of the
-item stands for one value of the document, and the other way round.  Windows
+item stands for one value of the document.  Where they don't, windows with
+unchanged slots still count.  Windows
 that are mostly slots are lengthened until their template is telling, and also
 compared with their values as they are.
 """
@@ -138,15 +139,16 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
         "_id", "_item", "_size", F.struct("k.at", F.size("k.words").alias("n")).alias("_at"), (F.col("d.at") - F.col("k.at")).alias("_shift"), pairs.alias("_pairs")
     )
     # An alignment has a few rows for each position of the item at most.
-    aligned = matched.groupBy("_id", "_item", "_size", "_shift").agg(
+    changed = lambda pairs: F.exists(pairs, lambda p: p["item"] != p["doc"])
+    aligned = matched.withColumn("_at", F.col("_at").withField("same", ~changed("_pairs"))).groupBy("_id", "_item", "_size", "_shift").agg(
         F.collect_set("_at").alias("_ats"), F.array_distinct(F.flatten(F.collect_set("_pairs"))).alias("_pairs")
     )
-    values = lambda side: F.size(F.array_distinct(F.transform("_pairs", lambda p: p[side])))
-    consistent = aligned.where((values("item") == F.size("_pairs")) & (values("doc") == F.size("_pairs")))
-    covered = F.flatten(F.transform("_ats", lambda a: F.sequence(a["at"], a["at"] + a["n"] - 1)))
-    leaks = consistent.select(
-        "_id", "_item", "_size", F.explode(covered).alias("_word"),
-        F.exists("_pairs", lambda p: p["item"] != p["doc"]).alias("_changed"),
+    items_values = F.size(F.array_distinct(F.transform("_pairs", lambda p: p["item"])))
+    aligned = aligned.withColumn("_consistent", items_values == F.size("_pairs"))
+    counted = F.filter("_ats", lambda a: F.col("_consistent") | a["same"])
+    covered = F.flatten(F.transform(counted, lambda a: F.sequence(a["at"], a["at"] + a["n"] - 1)))
+    leaks = aligned.select(
+        "_id", "_item", "_size", F.explode(covered).alias("_word"), (F.col("_consistent") & changed("_pairs")).alias("_changed"),
     ).groupBy("_id", "_item", "_size").agg(F.count_distinct("_word").alias("_words"), F.max("_changed").alias("_changed"))
     return leaks.where(F.col("_words") >= F.least(F.lit(LEAST_WORDS), "_size")).select(
         F.col("_id").alias(key), F.col("_item").alias(item_key), F.col("_words").alias("matched_words"),

@@ -192,6 +192,13 @@ def test_leaks_of_items_that_are_mostly_slots_are_found(spark):
     assert leaks(spark, item, f"count {item} now", "count 2 3 4 5 6 7 8 9 10 now") == {0: False}
 
 
+def test_leaks_are_found_beside_an_inconsistent_slot(spark):
+    item = "put 12 eggs into the bowl and stir them well until the sugar melts then wait a while and add 12 spoons of fine white flour"
+    assert leaks(spark, item, item.replace("12 spoons", "7 spoons")) == {0: False}
+    item = "if you have 3 apples and buy 5 more apples how many apples do you have"
+    assert leaks(spark, item, item.replace("3", "4").replace("5", "4")) == {0: True}
+
+
 def test_mixture_meets_its_targets(docs, texts):
     sizes = {i: len(re.findall(WORD, t)) for i, t in texts.items()}
     mixed = mixture.mix(docs, "doc_id", "text", "source").collect()
