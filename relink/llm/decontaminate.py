@@ -32,17 +32,21 @@ UNITS = (
 )
 
 
-def slotted(text: Column, keep: bool) -> Column:
+# A capitalised word inside a sentence, but not where the whole text is in capitals.
+CAPITALISED = r"(?<=[\p{Ll},;] )\p{Lu}(?:(?=\p{L}*\p{Ll})\p{L}+|\p{L}++(?!(?:[,;] \p{Lu}+)*+\P{L}*+\p{Lu}(?!\p{Ll})))"
+
+
+def slotted(text: Column, names: list[str]) -> Column:
     """The words of ``text``, lower-cased and without punctuation, where each
-    number, name (a capitalised word inside a sentence) or unit after a number
-    is a placeholder, followed by its value if ``keep``.  Positions are the
-    same with and without values."""
-    value = "$0" if keep else ""
+    number, name (a capitalised word inside a sentence, or one of ``names`` in
+    any case and place) or unit after a number is a placeholder, followed by
+    its value."""
     out = F.regexp_replace(F.coalesce(text, F.lit("")), f"[{SLOT}]", " ")
-    out = F.regexp_replace(out, r"(?<=[0-9] ?)(?:" + UNITS + r")(?![\p{L}0-9])", " " + UNIT + value)
-    out = F.regexp_replace(out, r"(?<=[\p{Ll},;] )\p{Lu}[\p{L}]+", NAME + value)
-    out = F.regexp_replace(out, "[0-9]+", " " + NUMBER + value)
-    return F.filter(F.split(F.lower(out), r"[^\p{L}0-9" + SLOT + "]+"), lambda w: w != "")
+    out = F.regexp_replace(out, r"(?<=[0-9] ?)(?i:" + UNITS + r")(?![\p{L}0-9])", f" {UNIT}$0")
+    out = F.regexp_replace(out, CAPITALISED, f"{NAME}$0")
+    out = F.regexp_replace(out, "[0-9]+", f" {NUMBER}$0")
+    words = F.filter(F.split(F.lower(out), r"[^\p{L}0-9" + SLOT + "]+"), lambda w: w != "")
+    return F.transform(words, lambda w: F.when(w.isin(names), F.concat(F.lit(NAME), w)).otherwise(w)) if names else words
 
 
 def is_slot(word: Column) -> Column:
@@ -111,7 +115,9 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
     ``WINDOW`` words.  Null keys are matched like others."""
     work = fresh_work_dir(docs.sparkSession, "leaks")
     source = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
-    known = items.select(F.col(item_key).alias("_item"), slotted(F.col(item_text), True).alias("_words")).distinct()
+    words = items.select(F.explode(slotted(F.col(item_text), [])).alias("_word")).where(F.col("_word").startswith(NAME))
+    names = sorted(r["_word"][1:] for r in words.distinct().collect())
+    known = items.select(F.col(item_key).alias("_item"), slotted(F.col(item_text), names).alias("_words")).distinct()
     known = reliable_checkpoint(known.withColumn("_size", F.size("_words")))
     plain = lambda words: F.size(F.filter(words, lambda w: ~is_slot(w)))
     # An item without any plain word is found by its values alone.
@@ -123,12 +129,12 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
     if wanted.count() <= MOST_BROADCAST:
         wanted = F.broadcast(wanted)
 
-    hashes = _hashes(source.select("_id", slotted(F.col("_text"), False).alias("_words")))
+    hashes = _hashes(source.select("_id", template(slotted(F.col("_text"), names)).alias("_words")))
     hashes.join(wanted, "_hash").select("_id").distinct().write.parquet(f"{work}/suspects")
     suspects = docs.sparkSession.read.parquet(f"{work}/suspects").withColumnRenamed("_id", "_suspect")
     texts = source.join(suspects, F.col("_id").eqNullSafe(F.col("_suspect")))
     found = _windows(
-        texts.select("_id", slotted(F.col("_text"), True).alias("_words")), "_id",
+        texts.select("_id", slotted(F.col("_text"), names).alias("_words")), "_id",
         longest=F.lit(bounds["longest"] or 0), whole=F.array(*map(F.lit, sorted(bounds["few"]))).cast("array<int>"),
     )
 

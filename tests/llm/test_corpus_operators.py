@@ -199,6 +199,14 @@ def test_leaks_are_found_beside_an_inconsistent_slot(spark):
     assert leaks(spark, item, item.replace("3", "4").replace("5", "4")) == {0: True}
 
 
+def test_leaks_are_found_in_any_case(spark):
+    item = "after 5 minutes Tom gives Anna, who waits, 3 km of rope and Paul 2 kg of nails"
+    texts = [f"{a} {t} {a}" for t in (item, item.lower(), item.upper()) for a in ("so", "SO")]
+    assert leaks(spark, item, *texts) == dict.fromkeys(range(6), False)
+    short = "for 5 minutes Tom and Anna saw Paul there"
+    assert leaks(spark, short, *(f"so {t} then" for t in (short, short.lower(), short.upper()))) == dict.fromkeys(range(3), False)
+
+
 def test_mixture_meets_its_targets(docs, texts):
     sizes = {i: len(re.findall(WORD, t)) for i, t in texts.items()}
     mixed = mixture.mix(docs, "doc_id", "text", "source").collect()
