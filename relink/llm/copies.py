@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relink.llm.text import lower_ascii, with_keys
+from relink.llm.text import lower_ascii, numbered, with_keys
 from relink.session import fresh_work_dir, reliable_checkpoint
 
 STATE_CONF = {
@@ -114,9 +114,11 @@ def _split(docs, key, text, digest, members, different):
 
 
 def drop_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``docs`` without the documents of which an equal one with a larger key
-    stays; columns as given."""
-    return with_keys(docs, key, find_copies(docs, key, text).where("kept").select(key), "left_semi")
+    """One row of each group of equal texts, one with the largest key; columns
+    as given.  Rows that share key and text are copies too."""
+    rows, row = numbered(docs, "copies")
+    rows = rows.withColumn(row, F.struct(F.col(key).alias("key"), F.col(row).alias("row")))
+    return with_keys(rows, row, find_copies(rows, row, text).where("kept").select(row), "left_semi").drop(row)
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relink.llm.text import with_keys
+from relink.llm.text import numbered, with_keys
 from relink.session import fresh_work_dir, reliable_checkpoint
 
 WINDOW = 8
@@ -163,8 +163,10 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
 
 
 def drop_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage; columns as given."""
-    return with_keys(docs, key, find_leaks(docs, key, text, items, item_key, item_text).select(key).distinct(), "left_anti")
+    """``docs`` without the rows that hold a benchmark passage; columns as given.
+    Each row is judged by its own text, also where others have its key."""
+    rows, row = numbered(docs, "leaks")
+    return with_keys(rows, row, find_leaks(rows, row, text, items, item_key, item_text).select(row).distinct(), "left_anti").drop(row)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relink.llm.text import lowered, text_bytes, with_keys
+from relink.llm.text import lowered, numbered, text_bytes, with_keys
 from relink.operators.components import component_roots
 from relink.session import reliable_checkpoint
 
@@ -150,9 +150,12 @@ def near_copies(docs: DataFrame, key: str, text: str, shingle: int = 4, most_bit
 
 
 def drop_near_copies(docs: DataFrame, key: str, text: str, shingle: int = 4, most_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest
-    key; columns as given."""
-    return with_keys(docs, key, near_copies(docs, key, text, shingle, most_bits).select("component_id").distinct(), "left_semi")
+    """One row of each component, one with the smallest key (null after all
+    others); columns as given."""
+    rows, row = numbered(docs, "near")
+    rows = rows.withColumn(row, F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.col(row).alias("row")))
+    kept = near_copies(rows, row, text, shingle, most_bits).select("component_id").distinct()
+    return with_keys(rows, row, kept, "left_semi").drop(row)
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relink.session import fresh_work_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -164,6 +166,19 @@ def with_keys(docs: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame
     return docs.join(keys.toDF(name), F.col(f"`{key}`").eqNullSafe(F.col(f"`{name}`")), how)
 
 
+def numbered(docs: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``docs`` with a number that no two rows share, and that column's name.
+
+    Keys can be null or repeat, so decisions about single rows go by the
+    number.  The rows are stored, so that each read gives them the same one."""
+    name = "_row"
+    while name in map(str.lower, docs.columns):
+        name = f"_{name}"
+    path = f"{fresh_work_dir(docs.sparkSession, label)}/rows"
+    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), name
+
+
 def total_bytes(docs: DataFrame, text: str) -> int:
     """Bytes of all texts, by which jobs choose how finely to deal the work."""
     return docs.agg(F.sum(F.octet_length(docs[text]))).first()[0] or 0

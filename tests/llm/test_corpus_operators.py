@@ -207,6 +207,20 @@ def test_leaks_are_found_in_any_case(spark):
     assert leaks(spark, short, *(f"so {t} then" for t in (short, short.lower(), short.upper()))) == dict.fromkeys(range(3), False)
 
 
+def test_rows_are_judged_one_by_one_whatever_their_keys(spark):
+    item = "seven grey herons stand beside the frozen mill"
+    clean = ["nobody has ever seen the ships come back", "a quick walk along the wall does you good"]
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string, _row int")
+    kept = lambda docs: sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=str)
+    items = spark.createDataFrame([(0, item)], "item_id int, text string")
+    rows = [(None, item, 1), (None, clean[0], 1), (3, item, 1), (3, clean[1], 1)]
+    left = decontaminate.drop_leaks(frame(rows), "doc_id", "text", items, "item_id", "text")
+    assert left.columns == ["doc_id", "text", "_row"] and kept(left) == [(3, clean[1]), (None, clean[0])]
+    twice = [(1, clean[0], 1), (1, clean[0], 1), (None, clean[0], 1), (None, clean[1], 1), (None, clean[1], 1)]
+    for drop in (copies.drop_copies, near_copies.drop_near_copies):
+        assert kept(drop(frame(twice), "doc_id", "text")) == [(1, clean[0]), (None, clean[1])]
+
+
 def test_mixture_meets_its_targets(docs, texts):
     sizes = {i: len(re.findall(WORD, t)) for i, t in texts.items()}
     mixed = mixture.mix(docs, "doc_id", "text", "source").collect()
