@@ -264,6 +264,20 @@ def test_language_model_counts_and_beats_word_frequencies(docs, texts, chunks):
     assert sum(got[i]["score"] for i in held) > sum(got[i]["base_score"] for i in held)
 
 
+def test_language_model_shares_probability_in_every_context(spark, chunks):
+    # Made-up words: after each of eight contexts, "yes" was seen once and "no" twice.
+    contexts = [f"a{i} b{i} c{i} d{i}" for i in range(8)]
+    learned = [f"{c} {w}" for c in contexts for w in ("yes", "no", "no")]
+    asked = ["", "yes", "no", *contexts, *(f"{c} {w}" for c in contexts for w in ("yes", "no"))]
+    rows = [(i, t, i < len(learned)) for i, t in enumerate(learned + asked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    got = {rows[r["doc_id"]][1]: r["score"] for r in language_model.score_texts(docs, "doc_id", "text", F.col("learn")).collect() if r["doc_id"] >= len(learned)}
+    for c in contexts:
+        for word, times in (("yes", 1), ("no", 2)):
+            alone = 10 ** (got[word] - got[""])
+            assert 10 ** (got[f"{c} {word}"] - got[c]) == pytest.approx((times + 0.5 * alone) / 3.5, rel=1e-4)
+
+
 @pytest.mark.parametrize("job", [
     lambda d: repeats.remove_repeats(d, "doc_id", "text"), lambda d: suffixes.shared_passages(d, "doc_id", "text"),
     lambda d: copies.find_copies(d, "doc_id", "text"), lambda d: near_copies.near_copies(d, "doc_id", "text"),
