@@ -79,6 +79,13 @@ def test_shared_passages_cover_all_long_matches(docs, texts, chunks):
     assert got == shared and any(map(any, shared.values()))
 
 
+def test_passages_side_by_side_keep_their_own_first_document(spark, chunks):
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    docs = spark.createDataFrame([(1, f"x {a} y"), (5, f"{a} {b}"), (9, f"z {b} w")], "doc_id long, text string")
+    got = sorted(tuple(r) for r in suffixes.shared_passages(docs, "doc_id", "text").collect())
+    assert got == [(1, 1, 61, 1), (5, 0, 60, 1), (5, 60, 120, 5), (9, 1, 61, 5)]
+
+
 def test_exact_copies_keep_the_largest_id(docs, texts):
     low = lambda t: "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in t)
     groups = {}
