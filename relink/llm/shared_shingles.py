@@ -7,8 +7,8 @@ cancel out, and the number of bits that differ estimates how many don't.
 Candidates that pass are compared shingle by shingle.
 
 Not all pairs of a band are compared, only as many as it takes to connect its
-documents: first each with the two ends of its band, then those that are
-still in different groups with one another.
+documents: first each with the member of its band that has most in common with
+others, then those that are still in different groups with one another.
 """
 
 from __future__ import annotations
@@ -118,8 +118,8 @@ def may_be_similar(one: str, other: str, percent: int) -> Column:
     return sizes & (bits <= most_differing_bits(percent / 100))
 
 
-def similar(pairs: DataFrame, rows: DataFrame, row: str, text: str, length: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of rows whose whole sets have ``percent`` in common."""
+def similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of nodes whose whole sets have ``percent`` in common."""
 
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, held = None, set()
@@ -133,7 +133,7 @@ def similar(pairs: DataFrame, rows: DataFrame, row: str, text: str, length: int,
                 keep.append(100 * both >= percent * (len(held) + len(found) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    read = lambda name, out: rows.select(F.col(row).alias(name), F.col(text).cast("binary").alias(out))
+    read = lambda name, out: texts.select(F.col("node").alias(name), F.col("text").cast("binary").alias(out))
     return pairs.join(read("b", "_other"), "b").join(read("a", "_one"), "a").select("a", "b", "_one", "_other").mapInArrow(
         checked, "a long, b long"
     )
@@ -143,28 +143,33 @@ def links(sets: DataFrame, rows: DataFrame, row: str, text: str, length: int, pe
     """``node, root`` of distinct ``sets`` (``node, n, bands, sketch``), grouped as
     links between all similar pairs would group them."""
     banded = sets.select("node", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    pairs = banded.join(ends, "band").select("node", F.explode(F.array("low", "high")).alias("end")).where("node <> end").select(
-        F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")
+    several = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = reliable_checkpoint(banded.join(several, "band"))
+    reach = reliable_checkpoint(shared.groupBy("node").agg(F.sum("members").alias("reach")))
+    read = reliable_checkpoint(rows.select(F.col(row).alias("node"), F.col(text).alias("text")).join(reach.select("node"), "node"))
+    known = sets.select("node", "n", "sketch", "bands")
+
+    # A set that shares bands with many is the likeliest to be similar to each of them.
+    centres = shared.join(reach, "node").groupBy("band").agg(F.max(F.struct("reach", "node"))["node"].alias("centre"))
+    pairs = shared.join(centres, "band").where("node <> centre").select(
+        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
     ).distinct()
-    known = sets.select("node", "n", "sketch")
     near = pairs.join(known.alias("x"), F.col("a") == F.col("x.node")).join(known.alias("y"), F.col("b") == F.col("y.node"))
     near = reliable_checkpoint(near.where(may_be_similar("x", "y", percent)).select("a", "b"))
-    found = reliable_checkpoint(similar(near, rows, row, text, length, percent))
+    found = reliable_checkpoint(similar(near, read, length, percent))
     roots = component_roots(found)
 
-    # What the ends of a band left apart is compared across its groups.
-    grouped = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).select(
-        "node", "root", "n", "sketch", F.explode("bands").alias("band")
-    )
+    # What the centres left apart is compared across the groups of each band.
+    grouped = shared.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     split = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    open_sets = reliable_checkpoint(grouped.join(split, "band"))
+    open_sets = reliable_checkpoint(grouped.join(split, "band").join(known, "node"))
     x, y = open_sets.alias("x"), open_sets.alias("y")
     apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root"))
-    across = x.join(y, apart & may_be_similar("x", "y", percent)).select(
+    once = F.col("x.band") == F.array_min(F.array_intersect("x.bands", "y.bands"))
+    across = x.join(y, apart & may_be_similar("x", "y", percent) & once).select(
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
-    ).distinct().join(near, ["a", "b"], "left_anti")
-    more = reliable_checkpoint(similar(across, rows, row, text, length, percent))
+    ).join(near, ["a", "b"], "left_anti")
+    more = reliable_checkpoint(similar(across, read, length, percent))
     return roots if more.isEmpty() else component_roots(found.unionByName(more))
 
 

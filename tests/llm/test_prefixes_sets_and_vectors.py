@@ -138,8 +138,8 @@ def test_groups_equal_brute_force(spark, length, percent):
     assert sum(r["kept"] for r in got) == groups
 
 
-def test_bands_whose_ends_match_nothing_still_connect_the_rest(spark, monkeypatch):
-    """With one band for all sets, its ends are unlike the near copies between them."""
+def test_a_band_whose_centre_matches_nothing_still_connects_the_rest(spark, monkeypatch):
+    """With one band for all sets, its centre is unlike the near copies in it."""
     monkeypatch.setattr(shared_shingles, "band_keys", lambda found: np.ones((len(found), 1), np.uint64))
     words = [f"x{i}" for i in range(40)]
     texts = ["a b c d", " ".join(words), " ".join(words[:-1]), " ".join(words[1:]), "e f g h"]
