@@ -19,14 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from relink.llm.text import WORD
-from relink.session import reliable_checkpoint
+from relink.llm.text import WORD, numbered
+from relink.session import fresh_work_dir, reliable_checkpoint
 
 BLOCK_WORDS = 20_000
 SHARD_WORDS = 10_000_000
 BUCKET_ROWS = 4096
 MOST_SOURCES = 1_000_000  # their totals, not their documents, come to the driver
 SUBTREES = 64
+MOST_DRAWN = 900_000_000  # numpy draws from fewer than a billion
 
 
 def source_targets(sizes: Sequence[int], weights: Sequence[float], total: float, most: float) -> np.ndarray:
@@ -47,13 +48,24 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
     return targets
 
 
+def draw_share(blocks: np.ndarray, part: int, whole: int, rng: np.random.Generator) -> np.ndarray:
+    """How many blocks of each source a fair draw of ``part / whole`` of them takes.
+
+    Beyond ``MOST_DRAWN`` blocks, bundles of blocks are drawn, then single ones
+    of what fills no bundle."""
+    bundle = int(blocks.sum()) // MOST_DRAWN + 1
+    bundles = blocks // bundle
+    left = rng.multivariate_hypergeometric(bundles, round(int(bundles.sum()) * part / whole), method="marginals") * bundle
+    rest = blocks - bundles * bundle
+    return left + draw_share(rest, part, whole, rng) if rest.any() else left
+
+
 def split_node(node: tuple, seed: int) -> list[tuple]:
     """The two halves of ``(first shard, last shard + 1, first blocks, numbers of blocks)``."""
     low, high, first, blocks = node
     middle = (low + high) // 2
     blocks = np.asarray(blocks)
-    take = int(round(int(blocks.sum()) * (middle - low) / (high - low)))
-    left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(blocks, take, method="marginals")
+    left = draw_share(blocks, middle - low, high - low, np.random.default_rng([seed, low, high]))
     return [(low, middle, list(first), left.tolist()),
             (middle, high, (np.asarray(first) + left).tolist(), (blocks - left).tolist())]
 
@@ -103,14 +115,20 @@ def mix(
     taken whole, but for the last of each source, whose text is cut where the
     target is met.  Documents without words are taken by no source;
     ``keep_rest`` keeps what isn't taken, with ``copy`` null and no words.  The
-    order depends on the keys and ``seed`` alone, so reruns agree."""
+    order depends on the keys and ``seed``, and for rows of one key on where
+    they are stored, so reruns agree."""
     spark = docs.sparkSession
     added = ("size", "source_size", "target", "copy", "words", "shard", "position")
+    docs, row = numbered(docs.drop(*added), "mixture")
     buckets = max(1, docs.count() // BUCKET_ROWS)
-    rows = docs.drop(*added).withColumns({
-        "size": F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long"),
-        "_order": F.xxhash64(F.lit(seed), F.col(key)),
-    }).withColumns({"_from": F.col(source), "_bucket": F.pmod(F.shiftright("_order", 20), F.lit(buckets)).cast("int")})
+    # The plan needs sizes only; texts join it once, at the end.
+    rows = docs.select(
+        F.col(row).alias("_row"), F.xxhash64(F.lit(seed), F.col(key)).alias("_order"), F.col(source).alias("_from"),
+        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+    ).withColumn("_bucket", F.pmod(F.shiftright("_order", 20), F.lit(buckets)).cast("int"))
+    path = f"{fresh_work_dir(spark, 'mixture')}/sizes"
+    rows.write.parquet(path)
+    rows = spark.read.parquet(path)
     totals = reliable_checkpoint(rows.groupBy("_from", "_bucket").agg(F.sum("size").alias("_words")))
     found = totals.groupBy("_from").agg(F.sum("_words").alias("n")).limit(MOST_SOURCES + 1).collect()
     if len(found) > MOST_SOURCES:
@@ -129,7 +147,7 @@ def mix(
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_words").over(before), F.lit(0))).join(
         plan, F.col("_from").eqNullSafe(F.col("_plan_from"))
     ).select(F.col("_from").alias("_o_from"), F.col("_bucket").alias("_o_bucket"), "_offset", "_no", "source_size", "target", "_blocks", "_step")
-    inside = Window.partitionBy("_from", "_bucket").orderBy("_order", key).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_from", "_bucket").orderBy("_order", "_row").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("_start", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(
         offsets, F.col("_from").eqNullSafe(F.col("_o_from")) & (F.col("_bucket") == F.col("_o_bucket"))
     )
@@ -147,12 +165,14 @@ def mix(
     shards = max(1, ceil(sum(targets) / SHARD_WORDS))
     dealt = taken.join(deal_blocks(spark, blocks, shards, seed), ["_no", "_slot"], "left" if keep_rest else "inner")
     local = Window.partitionBy("shard", F.when(F.col("copy").isNull(), F.col("_slot"))).orderBy(
-        F.xxhash64("_order", "copy"), key, "copy"
+        F.xxhash64("_order", "copy"), "_row", "copy"
+    )
+    dealt = dealt.withColumn("position", F.when(F.col("copy").isNotNull(), F.row_number().over(local))).select("_row", *added)
+    whole = docs[text]
+    cut = F.when(dealt["copy"].isNull() | (dealt["words"] == dealt["size"]), whole).otherwise(first_words(whole, dealt["words"]))
+    return docs.join(dealt, docs[row] == dealt["_row"]).select(
+        *[cut.alias(c) if c == text else docs[c] for c in docs.columns if c != row], *[dealt[c] for c in added]
     )
-    cut = F.when(F.col("words") < F.col("size"), first_words(F.col(text), F.col("words"))).otherwise(F.col(text))
-    return dealt.withColumn("position", F.when(F.col("copy").isNotNull(), F.row_number().over(local))).withColumn(
-        text, F.when(F.col("copy").isNull(), F.col(text)).otherwise(cut)
-    ).select(*[c for c in docs.columns if c not in added], *added)
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -70,8 +70,8 @@ def odd_sketches(found: np.ndarray) -> np.ndarray:
 
 def most_differing_bits(similarity: float) -> int:
     """Bits in which the sketches of a pair of ``similarity`` differ at most,
-    six standard deviations of its samples allowed for."""
-    apart = min(1.0, 1 - similarity + 6 * sqrt(similarity * (1 - similarity) / SAMPLES))
+    five standard deviations of its samples allowed for."""
+    apart = min(1.0, 1 - similarity + 5 * sqrt(similarity * (1 - similarity) / SAMPLES))
     return int(SKETCH_BITS / 2 * (1 - exp(-4 * SAMPLES * apart / SKETCH_BITS))) + 1
 
 
@@ -103,9 +103,9 @@ def marked(rows: DataFrame, row: str, key: str, text: str, length: int) -> DataF
                 ], ["_row", "_id", "n", "digest", "bands", "sketch"])
 
     source = rows.select(F.col(row).alias("_row"), F.col(key).alias("_id"), F.col(text).alias("_text"))
+    row_type, id_type = (source.schema[c].dataType.simpleString() for c in ("_row", "_id"))
     return source.mapInArrow(
-        computed, f"_row long, _id {source.schema['_id'].dataType.simpleString()}, n long, digest binary, "
-        "bands array<long>, sketch array<long>",
+        computed, f"_row {row_type}, _id {id_type}, n long, digest binary, bands array<long>, sketch array<long>"
     )
 
 
@@ -134,9 +134,8 @@ def similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> Da
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     read = lambda name, out: texts.select(F.col("node").alias(name), F.col("text").cast("binary").alias(out))
-    return pairs.join(read("b", "_other"), "b").join(read("a", "_one"), "a").select("a", "b", "_one", "_other").mapInArrow(
-        checked, "a long, b long"
-    )
+    both = pairs.join(read("b", "_other"), "b").join(read("a", "_one"), "a").select("a", "b", "_one", "_other")
+    return both.mapInArrow(checked, pairs.select("a", "b").schema)
 
 
 def links(sets: DataFrame, rows: DataFrame, row: str, text: str, length: int, percent: int) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -167,16 +168,21 @@ def with_keys(docs: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame
 
 
 def numbered(docs: DataFrame, label: str) -> tuple[DataFrame, str]:
-    """``docs`` with a number that no two rows share, and that column's name.
+    """``docs`` with an id that no two rows share, and that column's name.
 
-    Keys can be null or repeat, so decisions about single rows go by the
-    number.  The rows are stored, so that each read gives them the same one."""
+    Keys can be null or repeat, so decisions about single rows go by this id,
+    which every read gives again.  Rows read from Parquet files have one
+    already: their file and place in it.  Others are stored with a number."""
     name = "_row"
     while name in map(str.lower, docs.columns):
         name = f"_{name}"
-    path = f"{fresh_work_dir(docs.sparkSession, label)}/rows"
-    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path), name
+    try:
+        place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+        return docs.withColumn(name, place), name
+    except AnalysisException:
+        path = f"{fresh_work_dir(docs.sparkSession, label)}/rows"
+        docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+        return docs.sparkSession.read.parquet(path), name
 
 
 def total_bytes(docs: DataFrame, text: str) -> int:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from relink.session import fresh_work_dir
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 1024
 MOST_COMPONENTS = 16
 
 
