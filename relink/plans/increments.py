@@ -2,67 +2,193 @@
 
 A full export rebuilds every record from all landed history.  Here each run
 reads only the rows that landed since the previous one and merges them into a
-stored state: the last non-null cell of every record and field, and every
-record's latest version, each with its place in version order.  Late and
-repeated rows therefore change a cell only where that order says so.
+stored state.  What it finds changed decides which records are built anew; all
+others are copied from the previous snapshot.
+
+The state lies in a folder of numbered versions, cut into buckets by record::
+
+    _state/v=000002/cells/t=<table>/b=<bucket>/   last non-null cell of each field, latest version of each record
+    _state/v=000002/links/b=<bucket>/             which records link to a record
+    _state/v=000002/current/                      where each bucket's newest copy lies
+    _state/v=000002/schema/                       written last: the version is complete
+
+A run writes only the buckets it touches and refers to older versions for the
+rest.  A stopped run leaves a version that nobody refers to, and can simply be
+repeated.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relink.functions import cells as C
+from relink.operators.versions import version_cells
 from relink.plans.context import Landing
 from relink.plans.publish import (
-    ExportReport, build_upsert_snapshot, export_upsert_run, latest_published, published_rows, upsert_link_targets,
+    ExportReport, build_upsert_snapshot, destination, export_upsert_run, latest_published, published_rows, upsert_link_targets,
 )
 from relink.session import fresh_work_dir
 from relink.sources import snapshots as S
-from relink.streaming.landed_stream import STATE_KEY, snapshot_inputs, upsert_state_stream
+from relink.streaming.landed_stream import LATEST_ROW, STATE_KEY, snapshot_inputs
 
 MONTHLY = (dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), None)
+BUCKETS = 16  # of each table; a run that touches few records rewrites few of them
+MOST_PARTS = 8  # versions that one bucket of links may lie in before it is written anew
+
+CELLS = (
+    "table_id string, record_id string, field_name string, value string, "
+    "o struct<extracted_at: timestamp, landed_at: timestamp, extract_id: bigint>, changed boolean"
+)
+LINKS = "target_table string, target_id string, table_id string, record_id string"
+
+
+def bucket_of(record: str):
+    return F.pmod(F.xxhash64(record), F.lit(BUCKETS)).cast("int")
+
+
+class StoredState:
+    """The newest complete version of the state under ``root``, if there is one."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        version = S.latest_version(spark, root, parts=("current", "schema"))
+        self.until, self.places = None, defaultdict(list)
+        if version:
+            for r in spark.read.parquet(f"{version}/current").collect():  # a row for each bucket and version
+                self.until = r["until"]
+                self.places[r["part"]].append(r["version"])
+
+    def read(self, parts: list[str], schema: str) -> DataFrame:
+        paths = [f"{version}/{part}" for part in parts for version in self.places.get(part, [])]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def cells(self, tables: list[str]) -> DataFrame:
+        return self.read([p for p in self.places if p.split("/")[0] == "cells" and p.split("/")[1][2:] in tables], CELLS)
+
+    def complete(self, version: str, until: dt.datetime) -> None:
+        """Make ``version`` the current one."""
+        rows = [(part, v, until) for part, versions in self.places.items() for v in versions]
+        self.spark.createDataFrame(rows, "part string, version string, until timestamp").coalesce(1).write.parquet(f"{version}/current")
+        S.complete_version(self.spark.createDataFrame([], CELLS), "parquet", version)
+
+
+def landed_state(rows: DataFrame) -> DataFrame:
+    """Of landed rows, the last non-null cell of each record and field, and each
+    record's latest version under the name ``LATEST_ROW``."""
+    order = F.struct("extracted_at", "landed_at", "extract_id").alias("o")
+    whole = F.struct("o", "fields_json")
+    cells = version_cells(rows.withColumn("o", order), ["table_id", "record_id", "o", "fields_json"]).withColumn("value", F.to_json("value"))
+    latest = rows.select("table_id", "record_id", order, "fields_json", F.lit(LATEST_ROW).alias("field_name"), F.col("fields_json").alias("value"))
+    return cells.unionByName(latest).groupBy(*STATE_KEY).agg(F.max_by("value", whole).alias("value"), F.max("o").alias("o"))
 
 
-def merge_state(stored: DataFrame | None, new: DataFrame) -> DataFrame:
-    """The state after ``new`` landed rows joined the ``stored`` one."""
-    fresh = upsert_state_stream(new)
-    if stored is None:
-        return fresh
-    return stored.select(*fresh.columns).unionByName(fresh).groupBy(*STATE_KEY).agg(
-        F.max_by("value", "o").alias("value"), F.max("o").alias("o")
+def merged_state(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The state after ``fresh`` joined the ``stored`` one, and which of its cells
+    it ``changed``.
+
+    Rows that share their place in version order landed at the same moment, so
+    ``fresh`` holds all of them or none, and wins a tie."""
+    both = stored.select(*STATE_KEY, "value", "o", F.lit(False).alias("new")).unionByName(fresh.withColumn("new", F.lit(True)))
+    # Dealt by bucket, so that each is written by one task; the grouping below needs no other shuffle.
+    dealt = both.withColumn("b", bucket_of("record_id")).repartition("table_id", "b")
+    before = F.max(F.when(~F.col("new"), F.struct("value", "o.extract_id")))
+    last = F.max_by(F.struct("value", "o", "new"), F.struct("o", "new"))
+    return dealt.groupBy("table_id", "b", "record_id", "field_name").agg(last.alias("last"), before.alias("before")).select(
+        *STATE_KEY, "last.value", "last.o", "b",
+        (F.col("last.new") & ~F.struct("last.value", F.when(F.col("field_name") == LATEST_ROW, F.col("last.o.extract_id"))).eqNullSafe(
+            F.struct("before.value", F.when(F.col("field_name") == LATEST_ROW, F.col("before.extract_id")))
+        )).alias("changed"),
     )
 
 
+def links_of(ld: Landing, latest: DataFrame) -> DataFrame:
+    """Which records the latest versions ``latest`` link to."""
+    declared = ld.declared_schema_broadcast("table_id", "field_name", "linked_table_id").where("linked_table_id is not null").distinct()
+    cells = version_cells(latest.withColumnRenamed("value", "fields_json"), ["table_id", "record_id"])
+    return cells.join(F.broadcast(declared), ["table_id", "field_name"]).select(
+        F.col("linked_table_id").alias("target_table"), F.explode(C.as_string_array(F.col("value"))).alias("target_id"), "table_id", "record_id"
+    ).where("target_id is not null").distinct()
+
+
+def written_parts(df: DataFrame, version: str, kind: str, columns: dict[str, str]) -> list[str]:
+    """Write ``df`` below ``version`` in one folder for each value of ``columns``
+    (folder name to column), and return these folders."""
+    named = df.withColumns({f: F.col(c) for f, c in columns.items()})
+    named.write.partitionBy(*columns).parquet(f"{version}/{kind}")
+    found = [kind]
+    for folder in columns:
+        found = [f"{p}/{n}" for p in found for n in S.list_dir(df.sparkSession, f"{version}/{p}") if n.startswith(f"{folder}=")]
+    return found
+
+
+def keep_links(state: StoredState, version: str, links: DataFrame) -> None:
+    """Add links to the stored index.  Links that a record no longer has stay in
+    it; they only cause the record to be built once more than needed."""
+    dealt = links.withColumn("of", bucket_of("target_id")).repartition("of", bucket_of("record_id"))
+    for part in written_parts(dealt, version, "links", {"b": "of"}):
+        state.places[part].append(version)
+    worn = [p for p, v in state.places.items() if p.startswith("links/") and len(v) > MOST_PARTS]
+    if worn:
+        whole = state.read(worn, LINKS).distinct().withColumn("of", bucket_of("target_id"))
+        for part in written_parts(whole, f"{version}/joined", "links", {"b": "of"}):
+            state.places[part] = [f"{version}/joined"]
+
+
+def changed_records(ld: Landing, state: StoredState, changes: DataFrame) -> DataFrame:
+    """Records to build anew: changed ones, and those that link to a record whose
+    label changed."""
+    primary = [F.struct(F.lit(t).alias("t"), F.lit(n).alias("n")) for t, names in ld.primary().items() for n in names]
+    labels = changes.where(F.array_contains(F.array(*primary), F.struct(F.col("table_id").alias("t"), F.col("field_name").alias("n"))))
+    labels = labels.select(F.col("table_id").alias("target_table"), F.col("record_id").alias("target_id")).distinct()
+    buckets = [f"links/b={r[0]}" for r in labels.select(bucket_of("target_id")).distinct().collect()]
+    linking = state.read(buckets, LINKS).join(labels, ["target_table", "target_id"], "left_semi")
+    return changes.select("table_id", "record_id").unionByName(linking.select("table_id", "record_id")).distinct()
+
+
 def export_increment(ld: Landing, out_root: str, until: dt.datetime | None = None) -> ExportReport:
-    """Take in the rows that landed before ``until`` (all, if None) and after the
-    previous run's, and publish the tables whose records or labels they touch.
+    """Take in the rows that landed before ``until`` (all, if None) and since the
+    previous run, and publish the tables that they change.
 
-    The new state counts only once every snapshot is published, so a stopped
-    run can simply be repeated.  Without new rows nothing is written."""
+    The moment at which the previous run ended is read again, because more pages
+    may have landed in it; repeated rows change nothing.  The new state counts
+    only once every snapshot is published.  A run without changes publishes nothing."""
     spark, state_root = ld.spark, f"{out_root}/_state"
-    version = S.latest_version(spark, state_root)
-    stored = None if version is None else spark.read.parquet(f"{version}/data")
+    state = StoredState(spark, state_root)
     new = ld.landed if until is None else ld.landed.where(F.col("landed_at") < F.lit(until))
-    if stored is not None:
-        new = new.where(F.col("landed_at") > F.lit(stored.agg(F.max("landed_until")).first()[0]))
-    arrived = new.groupBy("table_id").agg(F.max("landed_at").alias("last")).collect()  # a row for each table
-    if not arrived:
+    if state.until is not None:
+        new = new.where(F.col("landed_at") >= F.lit(state.until))
+    version = S.next_version_dir(spark, state_root)
+    landed_state(new).write.parquet(f"{version}/fresh")
+    fresh = spark.read.parquet(f"{version}/fresh")
+    touched = fresh.groupBy("table_id", bucket_of("record_id").alias("b")).agg(F.max("o.landed_at").alias("last")).collect()
+    if not touched:
         return latest_published(ld, out_root, "upsert")
-    target = S.next_version_dir(spark, state_root)
-    last = max(r["last"] for r in arrived)
-    merge_state(stored, new).withColumn("landed_until", F.lit(last)).write.parquet(f"{target}/data")
-    cells = spark.read.parquet(f"{target}/data")
-    touched = {r["table_id"] for r in arrived}
-    affected = [
-        c.table_id for c in ld.export_config
-        if c.table_id in touched or touched & set(upsert_link_targets(ld, c.table_id))
-    ]
-    export_upsert_run(
-        ld, out_root, affected, lambda cfg: build_upsert_snapshot(ld, cfg, *snapshot_inputs(ld, cells, cfg.table_id)), merge=False
-    )
-    S.complete_version(cells, "parquet", target)
+
+    stored = state.read([f"cells/t={r['table_id']}/b={r['b']}" for r in touched], CELLS)
+    parts = written_parts(merged_state(stored, fresh), version, "cells", {"t": "table_id", "b": "b"})
+    changes = spark.read.schema(CELLS).parquet(*[f"{version}/{p}" for p in parts]).where("changed")
+    if changes.isEmpty():
+        return latest_published(ld, out_root, "upsert")
+    for part in parts:
+        state.places[part] = [version]
+    keep_links(state, version, links_of(ld, changes.where(F.col("field_name") == LATEST_ROW)))
+    changed_records(ld, state, changes).write.parquet(f"{version}/records")
+    records = spark.read.parquet(f"{version}/records")
+
+    def snapshot_of(cfg) -> DataFrame:
+        mine = records.where(F.col("table_id") == cfg.table_id).select("record_id")
+        cells, latest, labels = snapshot_inputs(ld, state.cells([cfg.table_id, *upsert_link_targets(ld, cfg.table_id)]), cfg.table_id)
+        built = build_upsert_snapshot(ld, cfg, cells.join(mine, "record_id", "left_semi"), latest.join(mine, "record_id", "left_semi"), labels)
+        previous = S.read_csv_snapshot(spark, destination(cfg, out_root))
+        return built if previous is None else previous.join(mine, "record_id", "left_anti").unionByName(built, allowMissingColumns=True)
+
+    tables = [r[0] for r in records.select("table_id").distinct().collect()]
+    export_upsert_run(ld, out_root, tables, snapshot_of, merge=False)
+    state.complete(version, max(r["last"] for r in touched))
     return latest_published(ld, out_root, "upsert")
 
 

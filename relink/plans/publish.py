@@ -241,13 +241,16 @@ def build_upsert_snapshot(
     schema_version, fields_json`` of each record's latest version.
     ``lookup``: labels of the link targets.  Non-link columns hold the
     state cell's JSON text; a link column holds the labels of the ids in the
-    record's latest version when its row schema declares the field a link."""
+    record's latest version when its row schema declares the field a link, and
+    the state cell when it declares the field something else."""
     cat = ld.catalog
     tid = cfg.table_id
     names = cat.all_field_names(tid)
     export = normalized_names(cfg.table_name, names)
     link_fields = {f.name: f.linked_table_id for f in cat.fields if f.table_id == tid and f.is_link}
-    scalar_names = [n for n in names if n not in link_fields]
+    # Fields that are links in some schema versions only: their column holds JSON text, like any other cell's.
+    retyped = {f.name for f in cat.fields if f.table_id == tid and f.name in link_fields and not f.is_link}
+    scalar_names = [n for n in names if n not in link_fields or n in retyped]
     records = latest.select("record_id")
     if scalar_names:
         wide = (
@@ -276,7 +279,11 @@ def build_upsert_snapshot(
             lat, "record_id", {f"_l{i}": t for i, t in enumerate(link_fields.values())}, lookup
         )
         wide = wide.join(resolved, "record_id", "left")
-        link_cols = {name: F.when(F.col(f"_is{i}"), F.col(f"_l{i}")) for i, name in enumerate(link_fields)}
+        link_cols = {
+            name: F.when(F.col(f"_is{i}"), F.to_json(f"_l{i}")).otherwise(F.col(f"`{name}`")) if name in retyped
+            else F.when(F.col(f"_is{i}"), F.col(f"_l{i}"))
+            for i, name in enumerate(link_fields)
+        }
     cols = [F.col("record_id")]
     for n in names:
         col = link_cols[n] if n in link_cols else F.col(f"`{n}`")

@@ -83,16 +83,13 @@ def _numbers(spark: SparkSession, dest: str) -> list[int]:
     return sorted(int(m.group(1)) for n in list_dir(spark, dest) if (m := _VERSION_RE.match(n)))
 
 
-def _complete(spark: SparkSession, dest: str, n: int) -> bool:
-    base = f"{dest.rstrip('/')}/v={n:06d}"
-    return path_exists(spark, f"{base}/data/_SUCCESS") and path_exists(spark, f"{base}/schema/_SUCCESS")
-
-
-def latest_version(spark: SparkSession, dest: str) -> str | None:
-    """Folder of the newest complete snapshot version, or None if there is none."""
+def latest_version(spark: SparkSession, dest: str, parts: tuple[str, ...] = ("data", "schema")) -> str | None:
+    """Folder of the newest complete version, one whose ``parts`` are all
+    committed, or None if there is none."""
     for n in reversed(_numbers(spark, dest)):
-        if _complete(spark, dest, n):
-            return f"{dest.rstrip('/')}/v={n:06d}"
+        version = f"{dest.rstrip('/')}/v={n:06d}"
+        if all(path_exists(spark, f"{version}/{part}/_SUCCESS") for part in parts):
+            return version
     return None
 
 
