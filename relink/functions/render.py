@@ -56,10 +56,26 @@ def plain_number(v: Column, decimal_mark: str = ".") -> Column:
     return number if decimal_mark == "." else F.replace(number, F.lit("."), F.lit(decimal_mark))
 
 
+# The tokens of JSON text: strings, numbers and what lies between them.
+JSON_TOKENS = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][-+.eE0-9]*|[^"0-9-]+)'
+
+
+def same_text(json: Column) -> Column:
+    """JSON text in which equal numbers are written alike, at any depth: without
+    exponent and trailing zeros."""
+    def token(t: Column) -> Column:
+        digits = F.when(t.rlike("[eE]"), F.format_string("%.340f", t.try_cast("double"))).otherwise(t)
+        plain = F.regexp_replace(F.regexp_replace(digits, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+        return F.when(t.rlike("^-?[0-9].*[.eE]"), F.when(plain == "-0", "0").otherwise(plain)).otherwise(t)
+
+    tokens = F.regexp_extract_all(json, F.lit(JSON_TOKENS), F.lit(1))
+    return F.when(json.rlike("[0-9][.eE]"), F.array_join(F.transform(tokens, token), "")).otherwise(json)
+
+
 def value_text(v: Column) -> Column:
     """Text by which cells are compared: numbers by value however they are
-    written (``1e5`` equals ``100000``), every other kind as its JSON text."""
-    return F.when(C.kind(v).isin("integer", "decimal"), plain_number(v)).otherwise(C.json_text(v))
+    written (``1e5`` equals ``100000``, also in a list), all else exactly."""
+    return same_text(C.json_text(v))
 
 
 def element_text(e: Column, decimal_mark: str = ".") -> Column:

@@ -8,8 +8,8 @@ A file snapshot lives in a destination folder as numbered versions::
 A version is *complete* when both its data and its schema were committed
 (each has Spark's ``_SUCCESS`` marker).  Readers take the newest complete
 version, so a run stopped midway never exposes an empty, partial or mixed
-snapshot, and the next run simply writes the next number: nothing needs
-cleaning up.  Old versions are kept for the reader that may still use them.
+snapshot, and the next run simply writes the next number.  Old versions are
+kept for readers that may still use them, until :func:`remove_superseded`.
 
 CSV has no arrays and binds columns by position, so non-scalar columns are
 written as JSON text and the snapshot is always read with its own stored
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ DEFAULT_NULL_MARKER = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _VERSION_RE = re.compile(r"^v=(\d{6,})$")
+NEXT = "_next"  # added to a table's name until the new table takes its place
+
+_written: set[str] = set()  # version folders that this process began; only these are ever removed
 
 
 def csv_options(null_marker: str = DEFAULT_NULL_MARKER) -> dict[str, str]:
@@ -86,21 +90,44 @@ def _numbers(spark: SparkSession, dest: str) -> list[int]:
 def latest_version(spark: SparkSession, dest: str, parts: tuple[str, ...] = ("data", "schema")) -> str | None:
     """Folder of the newest complete version, one whose ``parts`` are all
     committed, or None if there is none."""
-    for n in reversed(_numbers(spark, dest)):
-        version = f"{dest.rstrip('/')}/v={n:06d}"
+    for version in reversed(version_dirs(spark, dest)):
         if all(path_exists(spark, f"{version}/{part}/_SUCCESS") for part in parts):
             return version
     return None
 
 
+def version_dirs(spark: SparkSession, dest: str) -> list[str]:
+    """Folders of all versions at ``dest``, complete or not, oldest first."""
+    return [f"{dest.rstrip('/')}/v={n:06d}" for n in _numbers(spark, dest)]
+
+
 def snapshot_exists(spark: SparkSession, dest: str) -> bool:
     return latest_version(spark, dest) is not None
 
 
 def _next_version(spark: SparkSession, dest: str) -> str:
     nums = _numbers(spark, dest)
-    n = (nums[-1] + 1) if nums else 1
-    return f"{dest.rstrip('/')}/v={n:06d}"
+    version = f"{dest.rstrip('/')}/v={(nums[-1] if nums else 0) + 1:06d}"
+    _written.add(version)
+    return version
+
+
+def remove_superseded(spark: SparkSession, dest: str) -> list[str]:
+    """Remove the versions of ``dest`` that this process wrote, but for the
+    newest complete one, and return their folders.
+
+    Versions of other processes and all other files stay.  A version's schema
+    goes first, after which it no longer counts as complete, so stopping at any
+    moment leaves the newest complete version the one that readers find.  No
+    other thread may be writing to ``dest``."""
+    newest = latest_version(spark, dest)
+    old = [v for v in sorted(_written) if v.rsplit("/", 1)[0] == dest.rstrip("/") and v != newest and path_exists(spark, v)]
+    for version in old:
+        for part in (f"{version}/schema", version):
+            fs, path = _fs(spark, part)
+            fs.delete(path, True)
+        _written.discard(version)
+    return old
 
 
 def _write_schema(spark: SparkSession, schema: StructType, fmt: str, path: str) -> None:
@@ -256,42 +283,61 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
-def write_named_table(df: DataFrame, database: str, name: str) -> str:
-    """Create or replace ``database.name`` with the rows of ``df``.
+def _exists(spark: SparkSession, database: str, name: str) -> bool:
+    """Whether the table exists; a change of its columns that was stopped half
+    way is brought to its end first."""
+    if not spark.catalog.tableExists(f"`{database}`.`{name}`") and spark.catalog.tableExists(f"`{database}`.`{name}{NEXT}`"):
+        spark.sql(f"ALTER TABLE `{database}`.`{name}{NEXT}` RENAME TO `{database}`.`{name}`")
+    return spark.catalog.tableExists(f"`{database}`.`{name}`")
 
-    If ``df`` reads the table it replaces, its lineage is cut first with a
-    reliable checkpoint, so the table is never read while overwritten."""
-    spark = df.sparkSession
-    full = f"`{database}`.`{name}`"
-    if spark.catalog.tableExists(f"`{database}`.`{name}`"):
-        df = df.checkpoint(eager=True)
-    df.write.mode("overwrite").format("parquet").saveAsTable(full)
+
+def write_named_table(df: DataFrame, database: str, name: str) -> str:
+    """Create ``database.name`` from the rows of ``df``, or replace its rows.
+
+    The rows go to a folder of their own, and the table is pointed at it once
+    they are complete.  A failed or stopped write therefore leaves the old rows
+    in place, ``df`` may read the table it replaces, and whoever reads the old
+    rows can finish: their folder stays.  New columns are added to the table; one
+    that ``df`` lacks becomes null.  Where a column's type changes, a new table
+    takes the old one's name."""
+    spark, full = df.sparkSession, f"`{database}`.`{name}`"
+    folder = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    if not _exists(spark, database, name):
+        spark.catalog.createTable(full, path=folder, source="parquet", schema=df.schema)
+        return full
+    held = {f.name.lower(): f.dataType for f in spark.table(full).schema}
+    if all(held.get(f.name.lower(), f.dataType) == f.dataType for f in df.schema):
+        added = StructType([StructField(f.name, f.dataType) for f in df.schema if f.name.lower() not in held])
+        if added:
+            spark.sql(f"ALTER TABLE {full} ADD COLUMNS ({added.toDDL()})")
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(full)
+        return full
+    if spark.catalog.tableExists(f"`{database}`.`{name}{NEXT}`"):  # left by a run that stopped before the change
+        spark.sql(f"ALTER TABLE `{database}`.`{name}{NEXT}` RENAME TO `{database}`.`{name}_{uuid.uuid4().hex[:12]}`")
+    spark.catalog.createTable(f"`{database}`.`{name}{NEXT}`", path=folder, source="parquet", schema=df.schema)
+    spark.sql(f"ALTER TABLE {full} RENAME TO `{database}`.`{name}_{uuid.uuid4().hex[:12]}`")
+    _exists(spark, database, name)
     return full
 
 
 def read_named_table(spark: SparkSession, database: str, name: str) -> DataFrame | None:
-    if not spark.catalog.tableExists(f"`{database}`.`{name}`"):
-        return None
-    return spark.table(f"`{database}`.`{name}`")
+    return spark.table(f"`{database}`.`{name}`") if _exists(spark, database, name) else None
 
 
 def load_table_autodetect(spark: SparkSession, database: str, name: str, json_path: str) -> str:
     """Create ``database.name`` from newline-delimited JSON, inferring the
     schema from the file (the first load of a table)."""
-    full = f"`{database}`.`{name}`"
-    spark.read.options(**json_options()).json(json_path).write.format("parquet").saveAsTable(full)
-    return full
+    return write_named_table(spark.read.options(**json_options()).json(json_path), database, name)
 
 
 def load_table_truncate(spark: SparkSession, database: str, name: str, json_path: str) -> str:
     """Replace every row of the existing ``database.name`` from
     newline-delimited JSON read with the table's stored schema.  A value that
-    doesn't fit its column fails the load."""
-    full = f"`{database}`.`{name}`"
-    schema = spark.table(full).schema
-    rows = spark.read.schema(schema).options(**json_options(), mode="FAILFAST").json(json_path)
-    rows.write.insertInto(full, overwrite=True)
-    return full
+    doesn't fit its column fails the load, and the old rows stay."""
+    schema = spark.table(f"`{database}`.`{name}`").schema
+    return write_named_table(spark.read.schema(schema).options(**json_options(), mode="FAILFAST").json(json_path), database, name)
 
 
 def count_loaded_rows(spark: SparkSession, database: str, name: str) -> int:

@@ -1,6 +1,7 @@
 """Hand-written rows with expected results for schema changes, odd names, late
 arrivals and values at the edge of a format."""
 
+import uuid
 from datetime import datetime, timedelta
 
 import pytest
@@ -40,12 +41,33 @@ def test_text_like_the_null_marker_survives_csv(spark, scratch):
     assert [r.t for r in S.read_csv_snapshot(spark, f"{scratch}/snap").orderBy("i").collect()] == texts
 
 
-def test_reload_fails_on_values_that_do_not_fit(spark, scratch):
-    spark.sql("create database if not exists misfit")
-    spark.range(1).select(F.col("id").alias("n")).write.mode("overwrite").saveAsTable("misfit.t")
-    spark.createDataFrame([('{"n": 8.5}',), ('{"n": "x7"}',)], "value string").write.text(f"{scratch}/rows")
+def test_a_failed_load_leaves_the_old_rows(spark, scratch):
+    database = f"load_{uuid.uuid4().hex[:8]}"
+    S.ensure_database(spark, database, f"{scratch}/{database}.db")
+    spark.range(5).select(F.col("id").alias("n")).write.saveAsTable(f"{database}.t")
+    spark.createDataFrame([('{"n": 8.5}',), ('{"n": "x7"}',)], "value string").write.text(f"{scratch}/bad")
+    spark.createDataFrame([('{"n": 8}',)], "value string").write.text(f"{scratch}/good")
+    before = spark.table(f"{database}.t")
     with pytest.raises(Exception, match="MALFORMED|malformed|FAILFAST"):
-        S.load_table_truncate(spark, "misfit", "t", f"{scratch}/rows")
+        S.load_table_truncate(spark, database, "t", f"{scratch}/bad")
+    assert spark.table(f"{database}.t").count() == 5
+    S.load_table_truncate(spark, database, "t", f"{scratch}/good")
+    assert [r.n for r in spark.table(f"{database}.t").collect()] == [8]
+    assert before.count() == 5  # a reader of the old rows can finish
+
+
+def test_tables_are_replaced_by_frames_that_read_them(spark, scratch):
+    database = f"load_{uuid.uuid4().hex[:8]}"
+    S.ensure_database(spark, database, f"{scratch}/{database}.db")
+    read = lambda: [r.asDict() for r in S.read_named_table(spark, database, "t").orderBy("a b").collect()]
+    assert S.read_named_table(spark, database, "t") is None
+    S.write_named_table(spark.createDataFrame([(1,), (2,)], "`a b` int"), database, "t")
+    S.write_named_table(spark.table(f"{database}.t").where("`a b` > 1").withColumn("new.one", F.array(F.lit("x"))), database, "t")
+    assert read() == [{"a b": 2, "new.one": ["x"]}]
+    S.write_named_table(spark.table(f"{database}.t").select(F.col("a b").cast("string")), database, "t")
+    assert read() == [{"a b": "2"}]
+    spark.sql(f"alter table {database}.t rename to {database}.t{S.NEXT}")  # as a change of columns stopped half way leaves it
+    assert read() == [{"a b": "2"}]
 
 
 @pytest.mark.parametrize("number, text", [

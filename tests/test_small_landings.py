@@ -5,11 +5,13 @@ import json
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from relink.operators.links import resolve_links
-from relink.plans import graph, history, increments, quality, titles
+from relink.plans import bridges, graph, history, increments, publish, quality, timeline, titles, upkeep
 from relink.plans.context import Landing
 from relink.plans.publish import published_rows
+from relink.sources import snapshots as S
 from relink.sources.tables import BASE_FIELDS, EXPORT_CONFIG, EXTRACT_RUNS, LANDED_RECORDS
 
 START = datetime(2026, 1, 10, tzinfo=timezone.utc)
@@ -97,18 +99,91 @@ def test_records_without_links_spread_over_the_label_join(spark):
     assert got == {r: ([], n) for r, _, n in rows[:-1]} | {"x": (["Anna", None, "self", "Anna"], 99)}
 
 
+def published(ld, report):
+    return {(r.record_id, r.column): json.loads(r.value) for r in published_rows(ld, report).collect()}
+
+
 def test_increments_follow_version_order_and_new_labels(spark, landing, scratch):
     root = landing(NAMED, [
         ("a", 1, {"Title": "A", "Next": ["b", "c"]}), ("b", 1, {"Title": "old", "Size": 1}), ("b", 1, {"Title": "new"}), ("c", 1, {"Title": "C"}),
     ])
     ld, day = Landing(spark, root), lambda n: START + timedelta(days=n)
-
-    def after(until):
-        rows = published_rows(ld, increments.export_increment(ld, f"{scratch}/out", until)).collect()
-        return {(r.record_id, r.column): json.loads(r.value) for r in rows}
+    after = lambda until: published(ld, increments.export_increment(ld, f"{scratch}/out", until))
 
     first = after(day(2))
     assert first == {("a", "title"): "A", ("a", "next"): ["old", None], ("b", "title"): "old", ("b", "size"): 1, ("b", "next"): []}
     last = after(None)
     assert last == first | {("a", "next"): ["new", "C"], ("b", "title"): "new", ("c", "title"): "C", ("c", "next"): []}
-    assert after(None) == last
+    versions = len(S.version_dirs(spark, f"{scratch}/out/b/tT"))
+    assert after(None) == last and len(S.version_dirs(spark, f"{scratch}/out/b/tT")) == versions
+
+
+def test_increments_take_late_pages_and_touch_only_their_buckets(spark, landing, scratch):
+    """A page that lands in the moment the last run ended is taken by the next one."""
+    root = landing(NAMED, [(f"r{i}", 1, {"Title": str(i)}) for i in range(40)])
+    ld, out = Landing(spark, root), f"{scratch}/out"
+    increments.export_increment(ld, out)
+    last = ld.landed.orderBy(F.desc("landed_at")).limit(1)
+    late = last.withColumn("record_id", F.lit("late")).withColumn("fields_json", F.lit('{"Title": "late"}'))
+    early = late.withColumn("extracted_at", F.col("extracted_at") - F.expr("interval 90 days")).withColumn("record_id", F.lit("r1"))
+    more = Landing(spark, root, ld.landed.unionByName(late).unionByName(early))
+    rows = published(more, increments.export_increment(more, out))
+    assert rows["late", "title"] == "late" and rows["r1", "title"] == "1" and len(rows) == 2 * 41
+    newest = S.latest_version(spark, f"{out}/_state", ("current", "schema"))
+    assert len(S.list_dir(spark, f"{newest}/cells/t=tT")) <= 4  # two folders, a marker and perhaps its checksum
+
+
+def test_increments_join_worn_link_parts_and_survive_a_stop(spark, landing, scratch, monkeypatch):
+    root = landing(NAMED, [("hub", 1, {"Title": "v0"}), *((f"r{i}", 1, {"Title": str(i), "Next": ["hub"]}) for i in range(4)), ("hub", 1, {"Title": "v1"})])
+    monkeypatch.setattr(increments, "MOST_PARTS", 2)
+    ld, out = Landing(spark, root), f"{scratch}/out"
+    for day in range(1, 6):
+        increments.export_increment(ld, out, START + timedelta(days=day))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(increments.StoredState, "complete", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            increments.export_increment(ld, out)
+    rows = published(ld, increments.export_increment(ld, out))
+    assert [rows[f"r{i}", "next"] for i in range(4)] == [["v1"]] * 4
+
+
+def test_cells_of_a_field_that_became_a_link_are_kept(spark, landing, scratch):
+    root = landing(
+        {1: [("f0", "Title", "singleLineText"), ("f1", "Team", "singleLineText")], 2: [("f0", "Title", "singleLineText"), ("f1", "Team", "multipleRecordLinks")]},
+        [("a", 1, {"Title": "A", "Team": "Red"}), ("b", 1, {"Title": "B", "Team": "Blue"}), ("b", 2, {"Title": "B", "Team": ["a", "x"]})],
+    )
+    rows = {(r.record_id, r.column): json.loads(r.value) for r in publish.export_upsert(spark, root).collect()}
+    assert rows == {("a", "title"): "A", ("a", "team"): "Red", ("b", "title"): "B", ("b", "team"): ["A", None]}
+
+
+def test_history_has_one_span_for_each_state(spark, landing, scratch):
+    root = landing(NAMED, [
+        ("r", 1, "{}"), ("r", 1, '{"Size": 100000}'), ("r", 1, '{"Size": 1e5, "Title": null}'), ("r", 1, '{"Title": "a \\"1.50\\" b"}'),
+        ("r", 1, '{"Next": [1.50, "1.50"]}'), ("r", 1, '{"Next": [1.5, "1.50"]}'), ("r", 1, '{"Next": [1.5, "1.5"]}'), ("s", 1, '{"Title": "s"}'),
+    ])
+    got = [(r.record_id, (r.valid_from.astimezone(timezone.utc) - START).days, r.valid_to and (r.valid_to.astimezone(timezone.utc) - START).days, json.loads(r.fields))
+           for r in timeline.export_history(spark, root).orderBy("record_id", "valid_from").collect()]
+    titled = {"Size": 100000, "Title": 'a "1.50" b'}
+    assert got == [
+        ("r", 0, 1, {}), ("r", 1, 3, {"Size": 100000}), ("r", 3, 4, titled), ("r", 4, 6, titled | {"Next": [1.5, "1.50"]}),
+        ("r", 6, None, titled | {"Next": [1.5, "1.5"]}), ("s", 7, None, {"Title": "s"}),
+    ]
+
+
+def test_cleanup_leaves_the_last_complete_snapshot_and_foreign_files(spark, landing, scratch, monkeypatch):
+    root = landing(NAMED, [("a", 1, {"Title": "A"}), ("b", 1, {"Title": "B"}), ("c", 1, {"Title": "C"})])
+    table = f"{scratch}/out/b/tT"
+    S.write_csv_snapshot(spark.range(1), table)
+    monkeypatch.setattr(S, "_written", set())  # as if another process had written it
+    cuts = (START + timedelta(days=1), START + timedelta(days=2))
+    rows = upkeep.snapshot_cleanup(spark, root, f"{scratch}/out", cuts).collect()
+    assert sorted(r.records for r in rows) == [1, 2] and sorted(S.list_dir(spark, table)) == ["v=000001", "v=000003"]
+    assert upkeep.remove_superseded_snapshots(Landing(spark, root), f"{scratch}/out") == []
+
+
+@pytest.mark.parametrize("chunk", [2, 1000])
+def test_bridge_rows_are_all_combinations(spark, chunk):
+    rows = [("r", "x", ["a", "b", "b"], [1, None]), ("s", None, None, []), ("t", "y", ["c"], [7, 8, 9])]
+    df = spark.createDataFrame(rows, "record_id string, `a label` string, `p.q` array<string>, n array<int>")
+    got = sorted(map(tuple, bridges.combinations(df, ["p.q", "n"], chunk).collect()), key=repr)
+    assert got == sorted(((r, label, p, n) for r, label, ps, ns in rows for p in ps or [None] for n in ns or [None]), key=repr)
