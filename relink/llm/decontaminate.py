@@ -8,6 +8,10 @@ item stands for one value of the document.  Where they don't, windows with
 unchanged slots still count.  Windows
 that are mostly slots are lengthened until their template is telling, and also
 compared with their values as they are.
+
+Whether a word is a name depends on its place in the sentence, so a copy can have
+another template than its item.  Word for word copies are therefore also
+searched for by their lower-cased words alone.
 """
 
 from __future__ import annotations
@@ -104,6 +108,30 @@ def _hashes(rows: DataFrame) -> DataFrame:
     return rows.select("_id", F.explode(F.transform(at, lambda i: F.xxhash64(F.slice("_words", i + 1, WINDOW - 1)))).alias("_hash"))
 
 
+def plain_words(text: Column) -> Column:
+    """The words of ``text``, lower-cased and without punctuation or placeholders."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}0-9]+"), lambda w: w != "")
+
+
+def _runs(words: Column) -> Column:
+    """Every window of plain words with its position and hash."""
+    last = F.size(words) - WINDOW
+    each = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(i.alias("at"), F.slice(words, i + 1, WINDOW).alias("words")))
+    return F.when(last >= 0, each)
+
+
+def _copied(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Items that documents hold word for word, in any case: ``_id, _item, _size,
+    _words`` (how many of the item's words)."""
+    found = texts.select("_id", F.explode(_runs(plain_words(F.col("_text")))).alias("d")).withColumn("_hash", F.xxhash64("d.words"))
+    both = found.join(known, (found["_hash"] == known["_hash"]) & (found["d.words"] == known["k.words"]))
+    aligned = both.groupBy("_id", "_item", "_size", (F.col("d.at") - F.col("k.at")).alias("_shift")).agg(F.collect_set("k.at").alias("_ats"))
+    covered = F.flatten(F.transform("_ats", lambda at: F.sequence(at, at + WINDOW - 1)))
+    return aligned.select("_id", "_item", "_size", F.explode(covered).alias("_word")).groupBy("_id", "_item", "_size").agg(
+        F.count_distinct("_word").alias("_words")
+    )
+
+
 def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str) -> DataFrame:
     """One row for each document and benchmark item that share at least
     ``LEAST_WORDS`` template words (or the whole item, if it is shorter), in
@@ -125,11 +153,19 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
     known = reliable_checkpoint(_windows(known.withColumn("_few", few), "_item", "_size", "_few", longest=F.col("_size"), whole=F.col("_few")))
     bounds = known.agg(F.max(F.size("words")).alias("longest"), F.collect_set(F.get("_few", F.lit(0))).alias("few")).first()
     runs = [F.xxhash64(F.slice(template(F.col("words")), first, WINDOW - 1)) for first in (1, 2)]
-    wanted = known.select(F.explode(F.array(*runs)).alias("_hash")).distinct()
+    itself = items.select(F.col(item_key).alias("_item"), plain_words(F.col(item_text)).alias("_plain")).distinct()
+    itself = reliable_checkpoint(itself.select("_item", F.size("_plain").alias("_size"), F.explode(_runs(F.col("_plain"))).alias("k")).withColumn(
+        "_hash", F.xxhash64("k.words")
+    ))
+    plain_runs = [F.xxhash64(F.slice("k.words", first, WINDOW - 1)) for first in (1, 2)]
+    wanted = known.select(F.explode(F.array(*runs)).alias("_hash")).unionByName(
+        itself.select(F.explode(F.array(*plain_runs)).alias("_hash"))
+    ).distinct()
     if wanted.count() <= MOST_BROADCAST:
         wanted = F.broadcast(wanted)
 
-    hashes = _hashes(source.select("_id", template(slotted(F.col("_text"), names)).alias("_words")))
+    both_ways = F.array(template(slotted(F.col("_text"), names)), plain_words(F.col("_text")))
+    hashes = _hashes(source.select("_id", F.explode(both_ways).alias("_words")))
     hashes.join(wanted, "_hash").select("_id").distinct().write.parquet(f"{work}/suspects")
     suspects = docs.sparkSession.read.parquet(f"{work}/suspects").withColumnRenamed("_id", "_suspect")
     texts = source.join(suspects, F.col("_id").eqNullSafe(F.col("_suspect")))
@@ -156,7 +192,11 @@ def find_leaks(docs: DataFrame, key: str, text: str, items: DataFrame, item_key:
     leaks = aligned.select(
         "_id", "_item", "_size", F.explode(covered).alias("_word"), (F.col("_consistent") & changed("_pairs")).alias("_changed"),
     ).groupBy("_id", "_item", "_size").agg(F.count_distinct("_word").alias("_words"), F.max("_changed").alias("_changed"))
-    return leaks.where(F.col("_words") >= F.least(F.lit(LEAST_WORDS), "_size")).select(
+    copied = _copied(texts, itself).withColumn("_changed", F.lit(False))
+    leaks = leaks.unionByName(copied).where(F.col("_words") >= F.least(F.lit(LEAST_WORDS), "_size")).groupBy("_id", "_item").agg(
+        F.max("_words").alias("_words"), F.max("_size").alias("_size"), F.max("_changed").alias("_changed")
+    )
+    return leaks.select(
         F.col("_id").alias(key), F.col("_item").alias(item_key), F.col("_words").alias("matched_words"),
         F.col("_size").cast("long").alias("item_words"), F.col("_changed").alias("reparameterised"),
     )

@@ -20,7 +20,7 @@ from relink.llm.text import WordHasher, fold, row_slices, text_bytes, word_spans
 from relink.llm.training import Adam, labelled_sample, sigmoid
 
 PASSAGE_BYTES = 512
-MOST_PASSAGES = 256  # of one document; longer documents get longer passages
+MOST_PASSAGES = 256  # of one document in learning, evenly spaced; all are scored
 WORD_BUCKETS = 64
 MOST_LABELLED = 6000
 HIDDEN, GATE = 32, 16
@@ -42,12 +42,11 @@ def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
     Passages cover the whole text.  An empty text is one passage of zeros."""
     size = np.diff(offsets)
-    width = np.maximum(PASSAGE_BYTES, -(-size // MOST_PASSAGES))
-    count = np.maximum(1, -(-size // width))
+    count = np.maximum(1, -(-size // PASSAGE_BYTES))
     first = np.concatenate(([0], np.cumsum(count)))
     n = int(first[-1])
     row = np.repeat(np.arange(len(size)), size)
-    of_byte = first[row] + (np.arange(len(data)) - offsets[row]) // width[row]
+    of_byte = first[row] + (np.arange(len(data)) - offsets[row]) // PASSAGE_BYTES
     kinds = np.bincount(of_byte * _KINDS + _KIND[data], minlength=n * _KINDS).reshape(n, _KINDS)
     starts, ends, _ = word_spans(data, offsets)
     words = WordHasher(7).words(data, starts, ends)
@@ -131,7 +130,7 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in row_slices(offsets):
             x, first = encode_passages(data[offsets[part.start] : offsets[part.stop]],
                                        offsets[part.start : part.stop + 1] - offsets[part.start])
-            packed += [x[a:b].tobytes() for a, b in zip(first, first[1:])]
+            packed += [x[np.linspace(a, b - 1, min(b - a, MOST_PASSAGES)).astype(int)].tobytes() for a, b in zip(first, first[1:])]
         yield pa.RecordBatch.from_arrays(
             [batch.column("_key").cast(pa.string()), batch.column("_label"), pa.array(packed, pa.binary())],
             ["_key", "_label", "_bag"],

@@ -206,6 +206,22 @@ def test_leaks_are_found_beside_an_inconsistent_slot(spark):
     assert leaks(spark, item, item.replace("3", "4").replace("5", "4")) == {0: True}
 
 
+def test_every_copied_item_is_found_wherever_it_stands(spark):
+    """Made-up items and texts, against a search for the items' words."""
+    rng = random.Random(8)
+    word = lambda: rng.choice(["Anna", "Berlin", "buys", "three", "red", "apples", "at", "the", "old", "market", "7", "km", "é", "It"])
+    items = [(i, " ".join(word() for _ in range(rng.randint(8, 12)))) for i in range(30)]
+    around = lambda: " ".join(word() for _ in range(rng.randint(0, 4)))
+    cases = [str, str.lower, str.upper, str.title]
+    texts = [(i, f"{around()}{rng.choice([' ', '. ', ', '])}{rng.choice(cases)(t)} {around()}") for i, t in items] + [(99, "Anna buys apples"), (98, None)]
+    plain = lambda t: " " + " ".join(re.findall(r"[^\W_]+", (t or "").lower())) + " "
+    expected = {(d, i) for d, text in texts for i, t in items if plain(t) in plain(text)}
+    frame = lambda rows, key: spark.createDataFrame(rows, f"{key} long, text string")
+    got = decontaminate.find_leaks(frame(texts, "doc_id"), "doc_id", "text", frame(items, "item_id"), "item_id", "text").collect()
+    assert len(expected) >= 30 and expected <= {(r["doc_id"], r["item_id"]) for r in got}
+    assert not {98, 99} & {r["doc_id"] for r in got}
+
+
 def test_leaks_are_found_in_any_case(spark):
     item = "after 5 minutes Tom gives Anna, who waits, 3 km of rope and Paul 2 kg of nails"
     texts = [f"{a} {t} {a}" for t in (item, item.lower(), item.upper()) for a in ("so", "SO")]
