@@ -21,7 +21,7 @@ from relink.llm.text import WordHasher, fold, lowered, row_slices, text_bytes
 from relink.llm.training import Adam, labelled_sample, sigmoid
 
 SLOTS = 1 << 18  # of the table that holds the words' weights
-CHAIN = 32  # tokens of a chain; neighbours are seen across its ends
+CHAIN = 32  # tokens of a piece of a document's chain, which are computed side by side
 MOST_LABELLED = 6_000
 LONGEST_LABELLED = 200_000  # bytes; longer documents are scored, not learned from
 
@@ -68,25 +68,34 @@ def toxic_vocabulary(documents: list[np.ndarray], toxic: np.ndarray, words: int)
 
 
 def chains(word: np.ndarray, first: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every chain and place the token there, or -1; and the features of
-    every token: its own word, the one before and the one after."""
+    """For every piece and place the token there, or -1; and the features of
+    every token: its own word, the one before and the one after.  At a
+    document's ends the neighbour is ``words - 1``, which stands for none."""
     count = np.diff(first)
     rows = -(-count // CHAIN)
     begin = np.repeat(first[:-1], rows) + CHAIN * (np.arange(rows.sum()) - np.repeat(np.cumsum(rows) - rows, rows))
     at = begin[:, None] + np.arange(CHAIN)
     at[at >= np.repeat(first[1:], rows)[:, None]] = -1
-    return at, np.stack([word, np.roll(word, 1) + words, np.roll(word, -1) + 2 * words], axis=1)
-
-
-def marginals(emit: np.ndarray, move: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over chains of two tags: each place's probability of
-    the toxic tag, and the expected number of each pair of neighbouring tags.
-    ``emit`` is the toxic tag's log weight, ``real`` marks places that have a token."""
+    before, after = np.roll(word, 1), np.roll(word, -1)
+    held = first[:-1][count > 0], first[1:][count > 0] - 1
+    before[held[0]] = after[held[1]] = words - 1
+    return at, np.stack([word, before + words, after + 2 * words], axis=1)
+
+
+def marginals(
+    emit: np.ndarray, move: np.ndarray, real: np.ndarray, enter: np.ndarray | float = 1.0, leave: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward over pieces of chains of two tags: each place's
+    probability of the toxic tag, and the expected number of each pair of
+    neighbouring tags.  ``emit`` is the toxic tag's log weight, ``real`` marks
+    places that have a token, and ``enter`` and ``leave`` are the messages from
+    the pieces before and after."""
     odds, step = np.exp(np.clip(emit, -30, 30)), np.exp(move)
     length = emit.shape[1]
-    ahead, back = np.zeros((length, 2, len(emit))), np.ones((length, 2, len(emit)))
+    ahead, back = np.zeros((length, 2, len(emit))), np.ones((length, 2, len(emit))) * leave
     weight = np.stack([np.ones_like(odds.T), odds.T], axis=1)
-    ahead[0] = weight[0] / weight[0].sum(0)
+    ahead[0] = weight[0] * enter
+    ahead[0] /= ahead[0].sum(0)
     for t in range(1, length):
         a = (step.T @ ahead[t - 1]) * weight[t]
         ahead[t] = a / a.sum(0)
@@ -100,14 +109,39 @@ def marginals(emit: np.ndarray, move: np.ndarray, real: np.ndarray) -> tuple[np.
     return toxic, pairs.sum((0, 3))
 
 
+def messages(emit: np.ndarray, move: np.ndarray, real: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each piece hears from the pieces before and after it in its document.
+
+    ``number`` counts a document's pieces from 0.  A piece acts on a message as a
+    matrix, so messages pass over whole pieces, those of all documents at once."""
+    odds, step = np.exp(np.clip(emit, -30, 30)), np.exp(move)
+    through = np.zeros((len(emit), 2, 2))
+    through[:, 0, 0], through[:, 1, 1] = 1, odds[:, 0]
+    for t in range(1, emit.shape[1]):
+        further = through @ step
+        further[:, :, 1] *= odds[:, t, None]
+        through = np.where(real[:, t, None, None], further / further.sum((1, 2), keepdims=True), through)
+    enter, leave = np.ones((len(emit), 2)), np.ones((len(emit), 2))
+    order = np.argsort(number, kind="stable")
+    cuts = np.searchsorted(number[order], np.arange(number.max(initial=0) + 2))
+    later = [order[a:b] for a, b in zip(cuts[1:], cuts[2:])]
+    for at in later:
+        heard = np.einsum("ri,rij->rj", enter[at - 1], through[at - 1]) @ step
+        enter[at] = heard / heard.sum(1, keepdims=True)
+    for at in reversed(later):
+        heard = np.einsum("rij,rj->ri", through[at], leave[at]) @ step.T
+        leave[at - 1] = heard / heard.sum(1, keepdims=True)
+    return enter.T, leave.T
+
+
 def fit(documents: list[np.ndarray], toxic: np.ndarray, steps: int = 300, seed: int = 3) -> dict[str, np.ndarray]:
     """Weights of the field, and of the scale from marginals to documents,
     learned from token hashes of documents and their 0/1 labels."""
     first = np.concatenate(([0], np.cumsum([len(d) for d in documents]))).astype(np.int64)
     keys, word = np.unique(np.concatenate([*documents, np.zeros(0, np.uint32)]), return_inverse=True)
-    words = len(keys)
+    words = len(keys) + 1  # the last stands for no neighbour and weighs nothing
     w = {"word": np.zeros(3 * words), "bias": np.full(1, -4.0), "move": np.zeros((2, 2)), "scale": np.array([1.0, 0.0])}
-    if not words:
+    if not len(keys):
         return _table(w, keys)
     vocabulary = toxic_vocabulary([word[a:b] for a, b in zip(first, first[1:])], toxic, words)
     tag = np.isin(word, vocabulary) & np.repeat(toxic.astype(bool), np.diff(first))
@@ -132,6 +166,7 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, steps: int = 300, seed:
             seen = np.zeros((2, 2))
             np.add.at(seen, (y[:, :-1].astype(int), y[:, 1:].astype(int)), real[:, 1:])
             slope = np.bincount(x.ravel(), np.repeat(error.ravel(), 3), minlength=3 * words)
+            slope[words - 1 :: words] = 0
             learner.step({"word": slope / len(batch) + cost * w["word"], "bias": np.array([error.sum()]) / len(batch),
                           "move": (pairs - seen) / len(batch) + 1e-3 * w["move"]})
     strongest = _strongest(w, word, first)[1]
@@ -145,7 +180,7 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, steps: int = 300, seed:
 def _table(w: dict[str, np.ndarray], keys: np.ndarray) -> dict[str, np.ndarray]:
     """Weights by slot of the words' hashes.  Where words share a slot, the one
     with the largest weights has it; others, like unknown words, weigh nothing."""
-    weights = w["word"].reshape(3, -1)
+    weights = w["word"].reshape(3, -1)[:, : len(keys)]
     order = np.argsort(np.abs(weights).sum(0), kind="stable")
     slot, held, table = keys[order] % SLOTS, np.zeros(SLOTS, np.uint32), np.zeros((3, SLOTS + 1), np.float32)
     held[slot], table[:, slot] = keys[order], weights[:, order]
@@ -160,12 +195,14 @@ def _slots(w: dict[str, np.ndarray], hashes: np.ndarray) -> np.ndarray:
 def _strongest(w: dict[str, np.ndarray], word: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each token's toxic marginal, and the log odds of each row's highest one."""
     at, features = chains(word, first, len(w["word"]) // 3)
-    p, highest = np.zeros(len(word)), np.full(len(first) - 1, 1e-6)
-    for part in np.array_split(np.arange(len(at)), -(-len(at) // 8192) or 1):
-        if len(part):
-            real = at[part] >= 0
-            emit = np.where(real, w["word"][features[at[part]]].sum(-1) + w["bias"], 0)
-            p[at[part][real]] = marginals(emit, w["move"], real)[0][real]
+    p, highest, real = np.zeros(len(word)), np.full(len(first) - 1, 1e-6), at >= 0
+    if len(at):
+        emit = np.where(real, w["word"][features].sum(-1)[at] + w["bias"], 0)
+        rows = -(-np.diff(first) // CHAIN)
+        enter, leave = messages(emit, w["move"], real, np.arange(len(at)) - np.repeat(np.cumsum(rows) - rows, rows))
+        for part in np.array_split(np.arange(len(at)), -(-len(at) // 8192)):
+            found = marginals(emit[part], w["move"], real[part], enter[:, part], leave[:, part])[0]
+            p[at[part][real[part]]] = found[real[part]]
     some = np.diff(first) > 0
     if some.any():
         highest[some] = np.clip(np.maximum.reduceat(p, first[:-1][some]), 1e-6, 1 - 1e-6)

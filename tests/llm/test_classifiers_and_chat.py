@@ -72,3 +72,35 @@ def test_chats_read_back_exactly(spark):
     for r in chats.collect():
         assert r["formatted"].count("<|im_end|>") == r["formatted"].count("<|im_start|>") == len(got[r["conv_id"]]["turns"])
     assert chat.format_chats(frame.limit(0), "conv_id", "turn", "role", "text").collect() == []
+
+
+def test_marginals_of_long_documents_equal_one_unbroken_chain():
+    rng = np.random.default_rng(6)
+    sizes = [1, 0, 200, 32, 33, 7]
+    first, words = np.concatenate(([0], np.cumsum(sizes))), 12
+    word = rng.integers(0, words - 1, first[-1])
+    weights = {"word": rng.normal(0, 2, 3 * words), "bias": np.array([-0.5]), "move": rng.normal(0, 1.5, (2, 2))}
+    for k in range(3):
+        weights["word"][(k + 1) * words - 1] = 0  # no neighbour
+    found, _ = toxicity._strongest(weights, word, first)
+    table, step = weights["word"].reshape(3, -1), np.exp(weights["move"])
+    for a, b in zip(first, first[1:]):
+        w = np.concatenate(([words - 1], word[a:b], [words - 1]))
+        odds = np.exp(table[0][w[1:-1]] + table[1][w[:-2]] + table[2][w[2:]] - 0.5)
+        ahead, back = [], []
+        for o in odds:
+            ahead.append((ahead[-1] @ step if ahead else np.ones(2)) * [1, o])
+            ahead[-1] /= ahead[-1].sum()
+        for i in range(len(odds) - 1, -1, -1):
+            back.append(step @ (np.array([1, odds[i + 1]]) * back[-1]) if back else np.ones(2))
+            back[-1] /= back[-1].sum()
+        both = np.array(ahead).reshape(-1, 2) * np.array(back[::-1]).reshape(-1, 2)
+        assert np.allclose(found[a:b], both[:, 1] / both.sum(1))
+
+
+def test_toxicity_does_not_depend_on_neighbouring_documents(labelled):
+    docs, labels = labelled
+    weights = toxicity.learn(labelled_sample(docs, labels, "doc_id", "text", "toxic", F.lit(True), 1000))
+    scores = lambda d: {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(d, "text", weights).collect() if r["doc_id"] is not None}
+    together, apart = scores(docs.coalesce(1)), scores(docs.repartition(16, "doc_id"))
+    assert all(abs(together[i] - apart[i]) < 1e-9 for i in together)
