@@ -133,6 +133,9 @@ def similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> Da
                 keep.append(100 * both >= percent * (len(held) + len(found) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    # Only texts that some pair needs; where they are few, the joins carry no text through a shuffle.
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = reliable_checkpoint(texts.join(ends, "node"))
     read = lambda name, out: texts.select(F.col("node").alias(name), F.col("text").cast("binary").alias(out))
     both = pairs.join(read("b", "_other"), "b").join(read("a", "_one"), "a").select("a", "b", "_one", "_other")
     return both.mapInArrow(checked, pairs.select("a", "b").schema)
@@ -168,6 +171,7 @@ def links(sets: DataFrame, rows: DataFrame, row: str, text: str, length: int, pe
     across = x.join(y, apart & may_be_similar("x", "y", percent) & once).select(
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
     ).join(near, ["a", "b"], "left_anti")
+    across = reliable_checkpoint(across)
     more = reliable_checkpoint(similar(across, read, length, percent))
     return roots if more.isEmpty() else component_roots(found.unionByName(more))
 
