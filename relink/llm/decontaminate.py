@@ -123,7 +123,9 @@ def _runs(words: Column) -> Column:
 def _copied(texts: DataFrame, known: DataFrame) -> DataFrame:
     """Items that documents hold word for word, in any case: ``_id, _item, _size,
     _words`` (how many of the item's words)."""
-    found = texts.select("_id", F.explode(_runs(plain_words(F.col("_text")))).alias("d")).withColumn("_hash", F.xxhash64("d.words"))
+    # The words are a column of their own, so that they are found once and not for every window.
+    words = texts.select("_id", plain_words(F.col("_text")).alias("_plain"))
+    found = words.select("_id", F.explode(_runs(F.col("_plain"))).alias("d")).withColumn("_hash", F.xxhash64("d.words"))
     both = found.join(known, (found["_hash"] == known["_hash"]) & (found["d.words"] == known["k.words"]))
     aligned = both.groupBy("_id", "_item", "_size", (F.col("d.at") - F.col("k.at")).alias("_shift")).agg(F.collect_set("k.at").alias("_ats"))
     covered = F.flatten(F.transform("_ats", lambda at: F.sequence(at, at + WINDOW - 1)))
