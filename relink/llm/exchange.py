@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relink.llm.text import WordHasher, row_slices, run_starts, text_bytes, total_bytes, word_spans
+from relink.llm.text import WordHasher, numbered, row_slices, run_starts, text_bytes, total_bytes, word_spans
 
 CHUNK_BYTES = 8 << 20
 BLOCK_BYTES = 8 << 20  # of text, whose runs meet in one block
@@ -27,11 +27,14 @@ LAST = np.iinfo(np.int64).max  # stands for a null key: after all others
 
 def deal(docs: DataFrame, key: str, text: str, *more: Column) -> tuple[DataFrame, int, int]:
     """``_chunk, _id, _text`` and ``more`` columns of all documents, and the
-    numbers of blocks and chunks."""
+    numbers of blocks and chunks.  Rows are dealt one by one, whatever their
+    keys, so that no chunk gets all rows of a frequent key."""
+    docs, row = numbered(docs, "dealt")
     size = total_bytes(docs, text)
     chunks = size // CHUNK_BYTES + 1
-    source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("_id"), F.col(text).alias("_text"), *more)
-    return source.select(F.pmod(F.xxhash64("_id"), F.lit(chunks)).cast("int").alias("_chunk"), "*"), size // BLOCK_BYTES + 1, chunks
+    chunk = F.pmod(F.xxhash64(row), F.lit(chunks)).cast("int").alias("_chunk")
+    source = docs.select(chunk, F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("_id"), F.col(text).alias("_text"), *more)
+    return source, size // BLOCK_BYTES + 1, chunks
 
 
 def runs(table: pa.Table, length: int, *hashers: WordHasher) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -52,10 +55,11 @@ def runs(table: pa.Table, length: int, *hashers: WordHasher) -> tuple[list[np.nd
 
 
 def by_block(hashes: np.ndarray, blocks: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each block and the places of its hashes, these in ascending order."""
-    block = (hashes >> np.uint64(40)) % np.uint64(blocks)
-    order = np.lexsort((hashes, block))
-    cuts = np.searchsorted(block[order], np.arange(blocks + 1, dtype=np.uint64))
+    """Each block and the places of its hashes, these in ascending order.  A
+    block has one range of hashes, so that their differences are small."""
+    order = np.argsort(hashes, kind="stable")
+    block = (hashes[order] >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
+    cuts = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
     for b in np.flatnonzero(np.diff(cuts)):
         yield int(b), order[cuts[b] : cuts[b + 1]]
 

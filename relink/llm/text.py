@@ -24,6 +24,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWERED = np.arange(256, dtype=np.uint8)
 _LOWERED[65:91] += 32
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)  # masks for 0 to 8 bytes
 
 
 def lower_ascii(text: Column) -> Column:
@@ -93,32 +94,32 @@ def mix64(x: np.ndarray) -> np.ndarray:
 
 
 class WordHasher:
-    """64-bit hashes of words and of runs of words, from prefix sums.
+    """64-bit hashes of words and of runs of words.
 
-    Hashes with different ``seed`` are independent; equal words give equal
-    hashes in every task."""
+    A word is hashed in pieces of eight bytes, each scrambled together with its
+    place, so that regular words of any length stay apart.  Hashes with
+    different ``seed`` are independent; equal words give equal hashes in every
+    task."""
 
     def __init__(self, seed: int):
         rng = np.random.default_rng(seed)
-        self.table = rng.integers(1, 2**63, 256, dtype=np.uint64)
-        self.base = np.uint64(int(rng.integers(1, 2**62)) * 2 + 1)
-        self.back = np.uint64(pow(int(self.base), -1, 2**64))
-        self.step = np.uint64(int(rng.integers(1, 2**62)) * 2 + 1)
-        self._powers = self._inverse = np.ones(1, np.uint64)
-
-    def _grow(self, n: int) -> None:
-        if len(self._powers) < n:
-            for name, base in (("_powers", self.base), ("_inverse", self.back)):
-                full = np.full(n, base, np.uint64)
-                full[0] = 1
-                setattr(self, name, np.multiply.accumulate(full))
+        self.key = rng.integers(1, 2**63, dtype=np.uint64)
+        self.place, self.step = (rng.integers(1, 2**62, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
 
     def words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One hash for each word of ``data``."""
-        self._grow(len(data) + 1)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.table[data] * self._powers[: len(data)], out=sums[1:])
-        return mix64((sums[ends] - sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
+        padded = np.concatenate([data, np.zeros(8, np.uint8)])
+        eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from each place on
+        size = ends - starts
+        total = mix64((eight[starts] & _FIRST_BYTES[np.minimum(size, 8)]) ^ self.key)
+        long = np.flatnonzero(size > 8)
+        if len(long):
+            more = (size[long] - 1) // 8
+            begin, word = np.cumsum(more) - more, np.repeat(long, more)
+            piece = np.arange(len(word)) - np.repeat(begin, more) + 1
+            value = eight[starts[word] + 8 * piece] & _FIRST_BYTES[np.minimum(size[word] - 8 * piece, 8)]
+            total[long] += np.add.reduceat(mix64((value ^ self.key) + piece.astype(np.uint64) * self.place), begin)
+        return mix64(total + size.astype(np.uint64))
 
     def runs(self, words: np.ndarray, length: int) -> np.ndarray:
         """One hash for each run of ``length`` consecutive words; run i starts

@@ -287,18 +287,49 @@ def test_language_model_counts_and_beats_word_frequencies(docs, texts, chunks):
     assert sum(got[i]["score"] for i in held) > sum(got[i]["base_score"] for i in held)
 
 
-def test_language_model_shares_probability_in_every_context(spark, chunks):
-    # Made-up words: after each of eight contexts, "yes" was seen once and "no" twice.
-    contexts = [f"a{i} b{i} c{i} d{i}" for i in range(8)]
-    learned = [f"{c} {w}" for c in contexts for w in ("yes", "no", "no")]
-    asked = ["", "yes", "no", *contexts, *(f"{c} {w}" for c in contexts for w in ("yes", "no"))]
+def test_language_model_is_a_probability_in_every_context(spark, chunks):
+    # Made-up words; each context is followed by some of them or by the text's end.
+    rng = random.Random(3)
+    words = ["yes", "no", "it", "so", "asunusuallylong", "asunusuallyshort"]
+    learned = [" ".join(rng.choices(words[:5], k=rng.randint(3, 9))) for _ in range(300)]
+    asked = ["", *words, *(" ".join(rng.choices(words, k=rng.randint(4, 12))) for _ in range(60))]
     rows = [(i, t, i < len(learned)) for i, t in enumerate(learned + asked)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
-    got = {rows[r["doc_id"]][1]: r["score"] for r in language_model.score_texts(docs, "doc_id", "text", F.col("learn")).collect() if r["doc_id"] >= len(learned)}
-    for c in contexts:
-        for word, times in (("yes", 1), ("no", 2)):
-            alone = 10 ** (got[word] - got[""])
-            assert 10 ** (got[f"{c} {word}"] - got[c]) == pytest.approx((times + 0.5 * alone) / 3.5, rel=1e-4)
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, "doc_id", "text", F.col("learn")).collect()}
+    score = {t: got[len(learned) + i] for i, t in enumerate(asked)}
+    alone = {None: 10 ** score[""], **{w: 10 ** (score[w] - score[""]) for w in words}}
+    assert 0.95 < sum(alone.values()) <= 1 + 1e-5
+    after = {}
+    for t in learned:
+        tokens = [*t.split(), None]
+        for k in range(4, len(tokens)):
+            after.setdefault(tuple(tokens[k - 4 : k]), []).append(tokens[k])
+
+    def chance(context, token):
+        seen = after.get(context, []) if len(context) == 4 else []
+        return (seen.count(token) + 0.5 * alone[token]) / (len(seen) + 0.5)
+
+    for context in after:
+        assert sum(chance(context, token) for token in alone) <= 1 + 1e-5
+    for t in asked:
+        tokens = [*t.split(), None]
+        assert score[t] == pytest.approx(sum(np.log10(chance(tuple(tokens[max(0, k - 4) : k]), w)) for k, w in enumerate(tokens)), rel=1e-4)
+
+
+def test_regular_long_words_stay_apart(spark):
+    # Made-up words of two letters in an order whose polynomial hashes are equal for every base.
+    ordered = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    swapped = ordered.translate(str.maketrans("ab", "ba"))
+    rest = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"{ordered} {rest}"), (2, f"{swapped} {rest}"), (3, f"{ordered} {rest}")], "doc_id long, text string")
+    got = {r["doc_id"]: r["n_removed"] for r in repeats.remove_repeats(docs, "doc_id", "text").collect()}
+    assert got == {1: 0, 2: 0, 3: 13}
+
+
+def test_rows_of_one_key_spread_over_chunks(spark, chunks):
+    docs = spark.createDataFrame([(None, f"{i} " * 40) for i in range(200)], "doc_id long, text string")
+    dealt, _, n = exchange.deal(docs, "doc_id", "text")
+    assert dealt.select("_chunk").distinct().count() > n // 2
 
 
 @pytest.mark.parametrize("job", [
