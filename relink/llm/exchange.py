@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relink.llm.text import WordHasher, numbered, row_slices, run_starts, text_bytes, total_bytes, word_spans
+from relink.llm.text import WordHasher, numbered, row_slices, run_starts, text_bytes, total_bytes, unpack_sorted, word_spans
 
 CHUNK_BYTES = 8 << 20
 BLOCK_BYTES = 8 << 20  # of text, whose runs meet in one block
@@ -81,3 +81,14 @@ def answers(block: int, chunks: list[int], flags: list[np.ndarray]) -> pa.Table:
 
 def answer_bits(answer: bytes, n: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(answer, np.uint8), count=n).astype(bool)
+
+
+def tell_repeated(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """Tell each chunk which of the hashes it sent occur more than once in all."""
+    hashes = [unpack_sorted(p, np.uint64) for p in table.column("_sent").to_pylist()]
+    order = np.argsort(np.concatenate(hashes), kind="stable")
+    ordered = np.concatenate(hashes)[order]
+    same = np.concatenate(([False], ordered[1:] == ordered[:-1], [False]))
+    several = np.zeros(len(order), bool)
+    several[order] = same[:-1] | same[1:]
+    return answers(key[0].as_py(), table.column("_chunk").to_pylist(), np.split(several, np.cumsum([len(h) for h in hashes])[:-1]))

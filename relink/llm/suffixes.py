@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from relink.llm.exchange import LAST, SENT, answer_bits, answers, by_block, deal, sent
+from relink.llm.exchange import LAST, SENT, answer_bits, by_block, deal, sent, tell_repeated
 from relink.llm.text import WordHasher, mix64, pack, pack_sorted, row_slices, run_starts, text_bytes, unpack, unpack_sorted, word_spans
 
 ANCHOR = 8  # words whose hash selects anchors
@@ -88,17 +88,6 @@ class _Suffixes:
         return out
 
 
-def _merge_cores(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    """Tell each chunk which of its cores occur more than once in all."""
-    cores = [unpack_sorted(p, np.uint64) for p in table.column("_sent").to_pylist()]
-    order = np.argsort(np.concatenate(cores), kind="stable")
-    ordered = np.concatenate(cores)[order]
-    same = np.concatenate(([False], ordered[1:] == ordered[:-1], [False]))
-    several = np.zeros(len(order), bool)
-    several[order] = same[:-1] | same[1:]
-    return answers(key[0].as_py(), table.column("_chunk").to_pylist(), np.split(several, np.cumsum([len(c) for c in cores])[:-1]))
-
-
 def match_suffixes(core: np.ndarray, owner: np.ndarray, at: np.ndarray, around: np.ndarray, reach: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Stretches of words that suffixes share, ``length`` core words among them,
     with suffixes of other documents: the suffix, where the stretch starts and
@@ -162,7 +151,7 @@ def shared_passages(docs: DataFrame, key: str, text: str, least: int = 50) -> Da
         return pa.table({"_id": owner[row], "_from": begin, "_to": end, "_first": first})
 
     chunks = dealt.groupBy("_chunk")
-    several = chunks.applyInArrow(send, SENT).groupBy("_block").applyInArrow(_merge_cores, SENT)
+    several = chunks.applyInArrow(send, SENT).groupBy("_block").applyInArrow(tell_repeated, SENT)
     found = chunks.cogroup(several.groupBy("_chunk")).applyInArrow(send_repeated, SENT).groupBy("_block").applyInArrow(match, FOUND)
     # Stretches that touch are joined; a document has few of them for its length.
     before = Window.partitionBy("_id", "_first").orderBy("_from", "_to")
