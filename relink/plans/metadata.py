@@ -1,6 +1,7 @@
 """Jobs over the declared schema: catalog, field roles, export names and
 schema changes.  They read only the small ``base_fields`` table, except
-``scan_bases``, which adds landed volumes per table."""
+``scan_bases``, which adds landed volumes per table, and
+``match_renamed_columns``, which compares landed values."""
 
 from __future__ import annotations
 
@@ -10,6 +11,8 @@ from pyspark.sql.window import Window
 
 from relink.functions.cells import ARRAY_TYPES, LINK_TYPE
 from relink.functions.names import RECORD_KEY, normalize_column
+from relink.operators.column_match import match_columns
+from relink.operators.versions import version_cells, with_schema_version
 from relink.plans.context import Landing
 
 
@@ -119,6 +122,15 @@ def schema_diff(spark: SparkSession, root: str) -> DataFrame:
     return schema_diff_frame(Landing(spark, root).base_fields)
 
 
+def match_renamed_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the columns landed under schema version 1 with those landed under
+    version 2 by their values, as a stored snapshot without field ids is compared
+    with a fresh extract."""
+    ld = Landing(spark, root)
+    cells = version_cells(with_schema_version(ld.landed, ld.runs), ["table_id", "schema_version"])
+    return match_columns(cells.where("schema_version = 1"), cells.where("schema_version = 2"))
+
+
 def scan_bases(spark: SparkSession, root: str) -> DataFrame:
     """Work list of a multi-base export: every table of each base's latest
     schema with its declared field count and landed records and versions."""
