@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from relink.functions import cells as C
-from relink.functions.times import utc_day
+from relink.functions.times import MICROS_PER_HOUR, utc_day
 from relink.operators.versions import VORDER, upsert_state, version_cells, versions
 from relink.plans.context import Landing
 from relink.plans.metadata import latest_fields
@@ -74,3 +75,55 @@ def attachment_manifest(spark: SparkSession, root: str) -> DataFrame:
     return files.groupBy("base_id", "attachment_id").agg(
         F.min_by(about, newest_first).alias("_file"), F.count_distinct("table_id", "record_id").alias("records")
     ).select("base_id", "attachment_id", "_file.*", "records")
+
+
+def with_earlier_readings(readings: DataFrame, key: str, at: str, value: str, hours: int = 720) -> DataFrame:
+    """``readings`` with the number, mean, least and greatest ``value`` of the same
+    key's readings in the ``hours`` before (inclusive); readings of the same instant
+    don't count as earlier.
+
+    Whole hours between are summed up first, so only the readings of one hour
+    of a key are ever sorted together."""
+    micros = F.unix_micros(at)
+    placed = readings.withColumn("_hour", F.floor(micros / MICROS_PER_HOUR)).withColumn("_in_hour", micros - F.col("_hour") * MICROS_PER_HOUR)
+    summary = lambda name, v: [F.count(v).alias(f"_n{name}"), F.sum(v).alias(f"_sum{name}"), F.min(v).alias(f"_min{name}"), F.max(v).alias(f"_max{name}")]
+    by_hour = placed.groupBy(key, "_hour").agg(*summary("", F.col(value)))
+    between = Window.partitionBy(key).orderBy("_hour").rangeBetween(1 - hours, -1)
+    merged = [f(f"_{x}").over(between).alias(f"_{x}_between") for x, f in (("n", F.sum), ("sum", F.sum), ("min", F.min), ("max", F.max))]
+    by_hour = by_hour.select(F.col(key).alias("_key"), F.col("_hour").alias("_at_hour"), *merged)
+    # The first hour counts from the same minute on, the last one up to it.
+    old = placed.withColumn("_hour", F.col("_hour") + hours).withColumn("_old", F.lit(True))
+    hour = Window.partitionBy(key, "_hour").orderBy("_in_hour")
+    new_value, old_value = F.when(~F.col("_old"), F.col(value)), F.when(F.col("_old"), F.col(value))
+    before, since = hour.rangeBetween(Window.unboundedPreceding, -1), hour.rangeBetween(0, Window.unboundedFollowing)
+    edges = [
+        f(v).over(w).alias(f"_{x}_{part}")
+        for part, v, w in (("last", new_value, before), ("first", old_value, since))
+        for x, f in (("n", F.count), ("sum", F.sum), ("min", F.min), ("max", F.max))
+    ]
+    found = placed.withColumn("_old", F.lit(False)).unionByName(old).select("*", *edges).where("not _old")
+    parts = lambda x: [F.col(f"_{x}_{part}") for part in ("between", "last", "first")]
+    total = lambda x: sum((F.coalesce(c, F.lit(0)) for c in parts(x)), F.lit(0))
+    return found.join(by_hour, (F.col(key) == F.col("_key")) & (F.col("_hour") == F.col("_at_hour"))).select(
+        *readings.columns, total("n").cast("long").alias("earlier"), F.when(total("n") > 0, total("sum") / total("n")).alias("earlier_mean"),
+        F.least(*parts("min")).alias("earlier_min"), F.greatest(*parts("max")).alias("earlier_max"),
+    )
+
+
+def site_reading_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each water sample's pH beside its site's readings of the 30 days before, so
+    that readings that depart from the site's recent course stand out.
+
+    A sample counts once for each known site it names; samples without a numeric
+    pH or a valid time are left out."""
+    ld, fields = Landing(spark, root), F.col("_f")
+    samples = upsert_state(
+        ld.table_versions(ld.tid("Samples")),
+        {"ph": C.cell(fields, "pH"), "at": C.cell(fields, "Collected At"), "sites": C.cell(fields, "Site")},
+    ).select(
+        "record_id", F.explode(F.array_distinct(C.as_string_array(F.col("sites")))).alias("site_id"),
+        C.as_instant(F.col("at")).alias("collected_at"), C.as_number(F.col("ph")).alias("ph"),
+    ).where("collected_at is not null and ph is not null")
+    sites = ld.labels([ld.tid("Sites")]).select(F.col("record_id").alias("site_id"), F.col("label").alias("site"))
+    readings = samples.join(sites, "site_id").select("record_id", "site_id", "site", "collected_at", "ph")
+    return with_earlier_readings(readings, "site_id", "collected_at", "ph")
