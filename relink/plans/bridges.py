@@ -37,7 +37,9 @@ def combinations(df: DataFrame, arrays: Sequence[str], chunk: int = CHUNK) -> Da
 
 def export_bridges_run(ld: Landing, out_root: str, prefix: str) -> dict[str, tuple[str, str]]:
     """Write the bridge of every fact table as newline-delimited JSON and load it
-    into a catalog table; returns each fact's table and label column."""
+    into a catalog table; returns each fact's table and label column.
+
+    A bridge repeats its texts in every combination, so its files are compressed."""
     spark, loaded = ld.spark, {}
     facts = [c for c in ld.export_config if c.is_fact]
     targets = sorted({t for c in facts for t in upsert_link_targets(ld, c.table_id)})
@@ -48,7 +50,7 @@ def export_bridges_run(ld: Landing, out_root: str, prefix: str) -> dict[str, tup
         fact = star_fact(ld, cfg.table_id, labels).select("record_id", *[F.col(f"`{n}`") for n in dict.fromkeys([fields[0].name, *arrays])])
         db, name = star_database(cfg.base_id, prefix), f"{cfg.table_name.replace(' ', '_')}_JOIN"
         S.ensure_database(spark, db, f"{out_root}/{db}.db")
-        version = S.write_ndjson_snapshot(combinations(fact, arrays), f"{out_root}/{cfg.base_id}/JSON/{name}.json")
+        version = S.write_ndjson_snapshot(combinations(fact, arrays), f"{out_root}/{cfg.base_id}/JSON/{name}.json", compressed=True)
         load = S.load_table_autodetect if S.read_named_table(spark, db, name) is None else S.load_table_truncate
         loaded[cfg.table_id] = (load(spark, db, name, f"{version}/data"), fields[0].name)
     return loaded

@@ -39,6 +39,7 @@ DEFAULT_NULL_MARKER = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _VERSION_RE = re.compile(r"^v=(\d{6,})$")
+ZIPPED_ROWS = 1_000_000
 NEXT = "_next"  # added to a table's name until the new table takes its place
 
 _written: set[str] = set()  # version folders that this process began; only these are ever removed
@@ -248,11 +249,15 @@ def json_options() -> dict[str, str]:
     return {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT, "encoding": "UTF-8"}
 
 
-def write_ndjson_snapshot(df: DataFrame, dest: str) -> str:
-    """Publish ``df`` as a new complete NDJSON version; nested values stay nested."""
+def write_ndjson_snapshot(df: DataFrame, dest: str, compressed: bool = False) -> str:
+    """Publish ``df`` as a new complete NDJSON version; nested values stay nested.
+
+    ``compressed`` writes gzip files.  One of these can't be read by several tasks,
+    so each holds ``ZIPPED_ROWS`` rows at most."""
     spark = df.sparkSession
     target = _next_version(spark, dest)
-    df.write.options(**json_options()).json(f"{target}/data")
+    zipped = {"compression": "gzip", "maxRecordsPerFile": str(ZIPPED_ROWS)} if compressed else {}
+    df.write.options(**json_options(), **zipped).json(f"{target}/data")
     _write_schema(spark, df.schema, "json", f"{target}/schema")
     return target
 

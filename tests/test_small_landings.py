@@ -1,7 +1,10 @@
 """Jobs over small landing folders with hand-written rows and expected results.
 All records are made up for the tests."""
 
+import glob
 import json
+import os
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -187,3 +190,17 @@ def test_bridge_rows_are_all_combinations(spark, chunk):
     df = spark.createDataFrame(rows, "record_id string, `a label` string, `p.q` array<string>, n array<int>")
     got = sorted(map(tuple, bridges.combinations(df, ["p.q", "n"], chunk).collect()), key=repr)
     assert got == sorted(((r, label, p, n) for r, label, ps, ns in rows for p in ps or [None] for n in ns or [None]), key=repr)
+
+
+def test_stored_bridge_is_much_smaller_than_its_text(spark, landing, scratch):
+    text, tags = "A title that stands in every combination", [f"tag {i}" for i in range(60)]
+    root = landing(
+        {1: [("f0", "Title", "singleLineText"), ("f1", "Tags", "multipleSelects"), ("f2", "Moods", "multipleSelects")]},
+        [("r", 1, {"Title": text, "Tags": tags, "Moods": tags})],
+    )
+    ld = Landing(spark, root)
+    ld.export_config = [replace(c, is_fact=True) for c in ld.export_config]
+    table, label = bridges.export_bridges_run(ld, f"{scratch}/out", "bridge_" + os.path.basename(scratch).replace("-", "_").lower())["tT"]
+    assert spark.table(table).where(F.col(label) == text).distinct().count() == 3600
+    stored = sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/out/b/JSON/Titles_JOIN.json/v=000001/data/part-*"))
+    assert 0 < stored < 3600 * len(text) / 5
