@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relink.operators.versions import VORDER, version_cells, versions
+from relink.operators.versions import needed_rows
 from relink.plans.context import Landing
 from relink.plans.increments import MONTHLY
 from relink.plans.publish import destination, export_upsert_run, upsert_snapshot
@@ -51,23 +51,6 @@ def snapshot_cleanup(
     return stored_snapshots(ld, out_root)
 
 
-def needed_rows(landed: DataFrame) -> DataFrame:
-    """The landed rows that records' states depend on, each once: a record's first
-    and last version, and those that hold the last non-null cell of a field.
-
-    Rows landed later can be added to the result and reduced again; that gives
-    the same rows as reducing all of them at once."""
-    every, record = versions(landed), ["table_id", "record_id"]
-    cells = version_cells(every, [*record, VORDER])
-    ends = every.groupBy(*record).agg(F.array(F.min(VORDER), F.max(VORDER)).alias("_kept")).select(*record, F.explode("_kept").alias("_kept"))
-    holders = cells.groupBy(*record, "field_name").agg(F.max(VORDER).alias("_kept")).select(*record, "_kept")
-    kept = ends.unionByName(holders).distinct()
-    place = ["extracted_at", "landed_at", "extract_id", "tie"]
-    kept = kept.select(*[F.col(c).alias(f"_{c}") for c in record], *[F.col(f"_kept.{c}").alias(f"_{c}") for c in place])
-    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*record, *place]])
-    return every.join(kept, same, "left_semi").select(*landed.columns)
-
-
 def compact_landing(spark: SparkSession, root: str) -> DataFrame:
     """Write the landed rows that exports still need to a folder of their own, and
     read them from there.  The full landing stays as it is."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from relink.functions import cells as C
 from relink.functions.times import utc_hour
+from relink.operators.versions import needed_rows
 from relink.plans.context import Landing
 from relink.session import fresh_work_dir
 from relink.sources.tables import LANDED_COLUMNS, LANDED_RECORDS
@@ -128,28 +129,7 @@ def stream_table_activity(spark: SparkSession, root: str, out: str | None = None
 # it cannot clash with a real field name, which never holds a NUL character.
 LATEST_ROW = "\u0000latest"
 STATE_KEY = ["table_id", "record_id", "field_name"]
-
-
-def upsert_state_stream(stream: DataFrame) -> DataFrame:
-    """The upsert state as a streaming aggregation.
-
-    Every landed row contributes one row per non-null cell and one
-    ``LATEST_ROW`` row carrying its whole ``fields_json``; per (table,
-    record, field) Spark's state store keeps the value with the greatest
-    version order (``extracted_at, landed_at, extract_id, fields_json``).
-    The maximum does not depend on arrival order and ignores repeats, so
-    late and duplicated rows give exactly the batch state.  In update mode
-    each micro-batch emits only the keys whose state changed."""
-    order = F.struct("extracted_at", "landed_at", "extract_id", "fields_json").alias("o")
-    cells = stream.select(
-        "table_id", "record_id", order, F.explode(C.parse_fields("fields_json")).alias("field_name", "_v")
-    ).where(~F.is_variant_null("_v")).select("table_id", "record_id", "field_name", F.to_json("_v").alias("value"), "o")
-    latest = stream.select(
-        "table_id", "record_id", F.lit(LATEST_ROW).alias("field_name"), F.col("fields_json").alias("value"), order
-    )
-    return cells.unionByName(latest).groupBy(*STATE_KEY).agg(
-        F.max_by("value", "o").alias("value"), F.max("o").alias("o")
-    )
+STATE_COLUMNS = ["table_id", "record_id", "extract_id", "extracted_at", "landed_at", "fields_json"]  # all that a record's state needs
 
 
 def _latest_epoch_dir(spark: SparkSession, root: str, before: int) -> str | None:
@@ -199,46 +179,34 @@ def stream_export_upsert(
     """Keep every upsert-policy table's CSV snapshot current as landed rows
     stream in.
 
-    The upsert state lives in the streaming state store (checkpointed with
-    the query, see :func:`upsert_state_stream`).  Each micro-batch brings
-    the keys whose state changed; they replace their rows in a materialized
-    cell table written per epoch (a replayed epoch rewrites its own folder
-    from the same inputs), and the tables touched by the batch, or linking
-    to a touched table, publish a new snapshot version built from those
-    cells.  The final snapshots equal the batch upsert export."""
-    from relink.plans.publish import build_upsert_snapshot, export_upsert_run, latest_published, published_rows
+    What a later batch needs of earlier ones are the landed rows on which
+    records' states depend (:func:`needed_rows`).  Each micro-batch joins its rows
+    to them and stores what is still needed in a folder of its own; a replayed
+    epoch rewrites its folder from the same inputs.  So the state lies in files,
+    not in the executors' memory.  The tables touched by the batch, or linking to
+    a touched table, publish a new snapshot version built from these rows.  The
+    final snapshots equal the batch upsert export."""
+    from relink.plans.publish import export_upsert_run, latest_published, published_rows, upsert_link_targets
 
     work = out or fresh_work_dir(spark, "stream-export")
-    cells_root = f"{work}/state_cells"
-    exports = f"{work}/exports"
+    kept, exports = f"{work}/needed_rows", f"{work}/exports"
     ld = Landing(spark, root)
-    upsert_tables = [c for c in ld.export_config if c.policy == "upsert"]
 
-    def links_into(table_id: str) -> set[str]:
-        return {f.linked_table_id for f in ld.catalog.fields if f.table_id == table_id and f.is_link}
-
-    cell_schema = "table_id string, record_id string, field_name string, value string, " \
-                  "o struct<extracted_at: timestamp, landed_at: timestamp, extract_id: bigint, fields_json: string>"
-
-    def on_batch(changed: DataFrame, epoch_id: int) -> None:
-        prev_dir = _latest_epoch_dir(spark, cells_root, epoch_id)
-        previous = spark.read.parquet(prev_dir) if prev_dir else spark.createDataFrame([], cell_schema)
-        kept = previous.join(changed.select(*STATE_KEY), STATE_KEY, "left_anti")
-        kept.unionByName(changed).write.mode("overwrite").parquet(f"{cells_root}/epoch={epoch_id}")
-        cells = spark.read.parquet(f"{cells_root}/epoch={epoch_id}")
-        touched = {r.table_id for r in changed.select("table_id").distinct().collect()}
+    def on_batch(batch: DataFrame, epoch_id: int) -> None:
+        rows, previous = batch.select(*STATE_COLUMNS), _latest_epoch_dir(spark, kept, epoch_id)
+        if previous:
+            rows = rows.unionByName(spark.read.parquet(previous))
+        needed_rows(rows).write.mode("overwrite").parquet(f"{kept}/epoch={epoch_id}")
+        touched = {r.table_id for r in batch.select("table_id").distinct().collect()}
         affected = [
-            c.table_id for c in upsert_tables
-            if c.table_id in touched or touched & links_into(c.table_id)
+            c.table_id for c in ld.export_config
+            if c.policy == "upsert" and (c.table_id in touched or touched.intersection(upsert_link_targets(ld, c.table_id)))
         ]
+        # The rows give whole snapshots, so nothing is merged with the previous ones.
+        export_upsert_run(Landing(spark, root, spark.read.parquet(f"{kept}/epoch={epoch_id}")), exports, affected, merge=False)
 
-        def snapshot_of(cfg):
-            return build_upsert_snapshot(ld, cfg, *snapshot_inputs(ld, cells, cfg.table_id))
-
-        export_upsert_run(ld, exports, affected, snapshot_of)
-
-    state = upsert_state_stream(read_landed_stream(spark, root, max_files_per_trigger))
-    _run(state.writeStream.outputMode("update").foreachBatch(on_batch), f"{work}/_checkpoint")
+    stream = read_landed_stream(spark, root, max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(on_batch), f"{work}/_checkpoint")
     return published_rows(ld, latest_published(ld, exports, "upsert"))
 
 

@@ -18,6 +18,7 @@ def test_stream_export_equals_batch_export_and_restarts_cleanly(spark, sf0001, s
     assert first == batch
     again = rows(landed_stream.stream_export_upsert(spark, sf0001, out=work))
     assert again == batch
+    assert not os.path.exists(os.path.join(work, "_checkpoint", "state"))  # nothing is held in executors' memory
 
 
 def test_stream_dedupe_equals_distinct_rows(spark, sf0001, scratch):
