@@ -10,13 +10,14 @@ from pyspark.sql.window import Window
 
 from relink.functions import cells as C
 from relink.functions.render import same_text
-from relink.operators.sequence import with_previous
-from relink.operators.versions import VORDER
 from relink.plans.context import Landing
-from relink.session import fresh_work_dir
+from relink.session import fresh_work_dir, reliable_checkpoint
 from relink.sources import snapshots as S
 
 RECORD = ["table_id", "record_id"]
+PIECE = [*RECORD, "hour"]
+MANY_ROWS = 10_000  # of one record, beyond which its time is cut into hours
+MOST_CUT = 100_000  # records that are cut; every task is sent their ids
 MOST_FIELDS = 100_000  # names of all tables' fields, which every task is sent
 SPANS = "record_id string, valid_from timestamp, valid_to timestamp, fields string, table_id string"
 
@@ -33,32 +34,50 @@ def landed_names(landed: DataFrame) -> DataFrame:
     return landed.sparkSession.createDataFrame(rows, "table_id string, names array<string>, keys array<string>")
 
 
-def running_states(versions: DataFrame, names: DataFrame, width: int) -> DataFrame:
+def in_pieces(landed: DataFrame) -> DataFrame:
+    """Landed rows dealt by record, so that no later step has to move them again.
+
+    Records with very many rows are cut into hours, named in ``hour``, and stay
+    spread out.  It is null for all others."""
+    many = max(MANY_ROWS, landed.count() // MOST_CUT)  # there can be no more than MOST_CUT such records
+    busy = landed.groupBy(*RECORD).count().where(F.col("count") > many).select(*RECORD, F.lit(True).alias("busy"))
+    return landed.join(F.broadcast(reliable_checkpoint(busy)), RECORD, "left").select(
+        *RECORD, F.when(F.col("busy"), F.date_trunc("hour", "extracted_at")).alias("hour"),
+        "extracted_at", "landed_at", "extract_id", "fields_json",
+    ).repartition(*PIECE)
+
+
+def running_states(pieces: DataFrame, names: DataFrame, width: int) -> DataFrame:
     """``fields``, each record's upsert state as JSON text after all versions of
-    each ``extracted_at``.
+    each ``extracted_at``, and ``before``, that at the end of the hours before a
+    piece of a record, null for its first piece.
 
-    A record's time is cut into hours.  The last value of each field is sought
-    within the hour and, where there is none, in one row for each earlier hour,
-    so the versions of a record that lands all the time stay spread out."""
+    The last value of each field is sought within the piece and, where there is
+    none, in one row for each earlier hour."""
     at = range(width)
-    cells = versions.join(F.broadcast(names), "table_id", "left").withColumn("_f", C.parse_fields("fields_json")).select(
-        *RECORD, "extracted_at", VORDER, "keys",
-        *[F.to_json(C.present(F.try_element_at("_f", F.get("names", F.lit(i))))).alias(f"c{i}") for i in at],
+    versions = pieces.groupBy(*PIECE, "extracted_at").agg(
+        F.array_sort(F.collect_set(F.struct("landed_at", "extract_id", "fields_json"))).alias("rows")
+    ).select(*PIECE, "extracted_at", F.posexplode("rows").alias("place", "row"))
+    # Each cell as it stands in the JSON text, with its name; null where the version has none.
+    cells = versions.join(F.broadcast(names), "table_id", "left").withColumn("_f", C.parse_fields("row.fields_json")).select(
+        *PIECE, "extracted_at", "place",
+        *[F.concat(F.get("keys", F.lit(i)), F.lit(":"), F.to_json(C.present(F.try_element_at("_f", F.get("names", F.lit(i)))))).alias(f"c{i}")
+          for i in at],
     )
     last = lambda i, order: F.max_by(f"c{i}", F.when(F.col(f"c{i}").isNotNull(), F.col(order))).alias(f"c{i}")
-    moments = cells.groupBy(*RECORD, "extracted_at").agg(F.first("keys").alias("keys"), *[last(i, VORDER) for i in at])
-    moments = moments.withColumn("hour", F.date_trunc("hour", "extracted_at"))
-    hours = moments.groupBy(*RECORD, "hour").agg(*[last(i, "extracted_at") for i in at])
+    text = lambda found: F.concat(F.lit("{"), F.array_join(F.array(*found).cast("array<string>"), ","), F.lit("}"))
+    moments = cells.groupBy(*PIECE, "extracted_at").agg(*[last(i, "place") for i in at])
+    so_far = Window.partitionBy(*PIECE).orderBy("extracted_at").rowsBetween(Window.unboundedPreceding, 0)
+    within = moments.select(*PIECE, "extracted_at", *[F.last(f"c{i}", ignorenulls=True).over(so_far).alias(f"c{i}") for i in at])
+    hours = moments.where("hour is not null").groupBy(*PIECE).agg(*[last(i, "extracted_at") for i in at])
     earlier = Window.partitionBy(*RECORD).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = hours.select(*RECORD, "hour", *[F.last(f"c{i}", ignorenulls=True).over(earlier).alias(f"b{i}") for i in at])
-    so_far = Window.partitionBy(*RECORD, "hour").orderBy("extracted_at").rowsBetween(Window.unboundedPreceding, 0)
-    within = moments.select(
-        *RECORD, "hour", "extracted_at", "keys", *[F.last(f"c{i}", ignorenulls=True).over(so_far).alias(f"c{i}") for i in at]
+    carried = hours.select(
+        *PIECE, (F.count(F.lit(1)).over(earlier) > 0).alias("later"), *[F.last(f"c{i}", ignorenulls=True).over(earlier).alias(f"b{i}") for i in at]
+    )
+    return within.join(carried, PIECE, "left").select(
+        *PIECE, "extracted_at", text([F.coalesce(f"c{i}", f"b{i}") for i in at]).alias("fields"),
+        F.when(F.col("later"), text([F.col(f"b{i}") for i in at])).alias("before"),
     )
-    # A field without a value gives null here, which the joined text leaves out.
-    pairs = [F.concat(F.get("keys", F.lit(i)), F.lit(":"), F.coalesce(f"c{i}", f"b{i}")) for i in at]
-    fields = F.concat(F.lit("{"), F.array_join(F.array(*pairs).cast("array<string>"), ","), F.lit("}"))
-    return within.join(carried, [*RECORD, "hour"]).select(*RECORD, "extracted_at", fields.alias("fields"))
 
 
 def record_spans(ld: Landing) -> DataFrame:
@@ -68,13 +87,16 @@ def record_spans(ld: Landing) -> DataFrame:
     number is written are one.  The last span of a record is open."""
     names = landed_names(ld.landed)
     width = names.agg(F.max(F.size("names"))).first()[0] or 0
-    states = running_states(ld.state_versions, names, width).withColumn("same", same_text(F.col("fields")))
-    known = with_previous(states.withColumn(VORDER, F.struct("extracted_at")), RECORD, ["same"], "hour")
-    starts = known.where("prev_same is null or prev_same <> same").select(*RECORD, F.col("extracted_at").alias("valid_from"), "fields")
-    # Counted backwards, the previous span's start is the next one's.
-    backwards = starts.withColumn("back", F.timestamp_micros(-F.unix_micros("valid_from"))).withColumn(VORDER, F.struct("back"))
-    ended = with_previous(backwards, RECORD, ["valid_from"], "hour", order_time="back")
-    return ended.select("record_id", "valid_from", F.col("prev_valid_from").alias("valid_to"), "fields", "table_id")
+    states = running_states(in_pieces(ld.landed), names, width).withColumn("same", same_text(F.col("fields")))
+    previous = F.coalesce(F.lag("same").over(Window.partitionBy(*PIECE).orderBy("extracted_at")), same_text(F.col("before")))
+    starts = states.withColumn("previous", previous).where("previous is null or previous <> same").select(
+        *PIECE, F.col("extracted_at").alias("valid_from"), "fields"
+    )
+    # A span ends with the next one of its piece, or else with the first one of a later hour.
+    hours = starts.where("hour is not null").groupBy(*PIECE).agg(F.min("valid_from").alias("first"))
+    following = hours.select(*PIECE, F.lead("first").over(Window.partitionBy(*RECORD).orderBy("hour")).alias("following"))
+    ended = starts.withColumn("next", F.lead("valid_from").over(Window.partitionBy(*PIECE).orderBy("valid_from"))).join(following, PIECE, "left")
+    return ended.select("record_id", "valid_from", F.coalesce("next", "following").alias("valid_to"), "fields", "table_id")
 
 
 def export_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -173,6 +173,25 @@ def test_history_has_one_span_for_each_state(spark, landing, scratch):
     ]
 
 
+@pytest.mark.parametrize("many", [1, 10_000])
+def test_history_moves_landed_rows_once(spark, landing, monkeypatch, many):
+    monkeypatch.setattr(timeline, "MANY_ROWS", many)
+    root = landing(NAMED, [
+        ("r", 1, {"Title": "a"}), ("s", 1, {}), ("r", 1, {"Size": 1}), ("r", 1, {"Title": "a", "Size": 1.0}), ("r", 1, {"Title": "b"}),
+    ])
+    day = lambda n: START + timedelta(days=n)
+    spans = timeline.record_spans(Landing(spark, root))
+    got = {(r.record_id, r.valid_from.astimezone(timezone.utc), r.valid_to and r.valid_to.astimezone(timezone.utc),
+            tuple(sorted(json.loads(r.fields).items()))) for r in spans.collect()}
+    assert got == {
+        ("r", day(0), day(2), (("Title", "a"),)), ("r", day(2), day(4), (("Size", 1), ("Title", "a"))),
+        ("r", day(4), None, (("Size", 1), ("Title", "b"))), ("s", day(1), None, ()),
+    }
+    # Whole rows are dealt once for the states; all that is dealt besides comes from records that are cut.
+    moved = [line for line in spans._jdf.queryExecution().optimizedPlan().toString().splitlines() if "RepartitionByExpression" in line]
+    assert moved and all("hour" in line for line in moved)
+
+
 def test_cleanup_leaves_the_last_complete_snapshot_and_foreign_files(spark, landing, scratch, monkeypatch):
     root = landing(NAMED, [("a", 1, {"Title": "A"}), ("b", 1, {"Title": "B"}), ("c", 1, {"Title": "C"})])
     table = f"{scratch}/out/b/tT"
