@@ -21,20 +21,25 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relink.functions import cells as C
 from relink.operators.versions import version_cells
 from relink.plans.context import Landing
 from relink.plans.publish import (
-    ExportReport, build_upsert_snapshot, destination, export_upsert_run, latest_published, published_rows, upsert_link_targets,
+    ExportReport, build_upsert_snapshot, destination, export_upsert_run, latest_published, linked_ids, published_rows,
+    upsert_link_targets, value_fields,
 )
 from relink.session import fresh_work_dir
 from relink.sources import snapshots as S
-from relink.streaming.landed_stream import LATEST_ROW, STATE_KEY, snapshot_inputs
 
+# Field name of the per-record row that carries the record's latest version;
+# it cannot clash with a real field name, which never holds a NUL character.
+LATEST_ROW = "\u0000latest"
+STATE_KEY = ["table_id", "record_id", "field_name"]
 MONTHLY = (dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), None)
 BUCKETS = 16  # of each table; a run that touches few records rewrites few of them
 MOST_PARTS = 8  # versions that one bucket of links may lie in before it is written anew
@@ -149,6 +154,29 @@ def changed_records(ld: Landing, state: StoredState, changes: DataFrame) -> Data
     return changes.select("table_id", "record_id").unionByName(linking.select("table_id", "record_id")).distinct()
 
 
+def state_records(ld: Landing, cells: DataFrame, table_id: str) -> DataFrame:
+    """The records of a table for :func:`build_upsert_snapshot`, from its state's ``cells``."""
+    value_of = lambda name, c: F.max(F.when(F.col("field_name") == name, c))
+    wide = cells.groupBy("record_id").agg(
+        value_of(LATEST_ROW, F.struct(F.col("o.extract_id").alias("extract_id"), "value")).alias("latest"),
+        *[value_of(n, F.col("value")).alias(f"f{i}") for i, n in enumerate(value_fields(ld, table_id))],
+    )
+    rows = wide.withColumn("extract_id", F.col("latest.extract_id")).join(ld.runs.select("extract_id", "schema_version"), "extract_id", "left")
+    return rows.withColumn("ids", linked_ids(ld, table_id, C.parse_fields("latest.value"))).drop("latest", "extract_id", "schema_version")
+
+
+def state_labels(ld: Landing, cells: DataFrame, table_ids: list[str]) -> DataFrame | None:
+    """Labels of the records of ``table_ids``, from the state's ``cells``."""
+    if not table_ids:
+        return None
+    primary = reduce(Column.__or__, [
+        (F.col("table_id") == t) & F.col("field_name").isin(*names) for t, names in ld.primary(table_ids).items()
+    ])
+    return cells.where(primary).groupBy("table_id", "record_id").agg(F.max_by("value", "o").alias("_v")).select(
+        "table_id", "record_id", C.as_text_or_json(F.parse_json("_v")).alias("label")
+    )
+
+
 def export_increment(ld: Landing, out_root: str, until: dt.datetime | None = None) -> ExportReport:
     """Take in the rows that landed before ``until`` (all, if None) and since the
     previous run, and publish the tables that they change.
@@ -181,8 +209,9 @@ def export_increment(ld: Landing, out_root: str, until: dt.datetime | None = Non
 
     def snapshot_of(cfg) -> DataFrame:
         mine = records.where(F.col("table_id") == cfg.table_id).select("record_id")
-        cells, latest, labels = snapshot_inputs(ld, state.cells([cfg.table_id, *upsert_link_targets(ld, cfg.table_id)]), cfg.table_id)
-        built = build_upsert_snapshot(ld, cfg, cells.join(mine, "record_id", "left_semi"), latest.join(mine, "record_id", "left_semi"), labels)
+        targets = upsert_link_targets(ld, cfg.table_id)
+        rows = state_records(ld, state.cells([cfg.table_id]).join(mine, "record_id", "left_semi"), cfg.table_id)
+        built = build_upsert_snapshot(ld, cfg, rows, state_labels(ld, state.cells(targets), targets))
         previous = S.read_csv_snapshot(spark, destination(cfg, out_root))
         return built if previous is None else previous.join(mine, "record_id", "left_anti").unionByName(built, allowMissingColumns=True)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relink.functions import cells as C
@@ -20,7 +20,7 @@ from relink.functions.render import locale, render
 from relink.operators import links as L
 from relink.operators import merge as M
 from relink.operators.versions import (
-    VORDER, first_versions, last_versions, state, upsert_cells, version_cells, with_schema_version,
+    VORDER, first_versions, state, version_cells, with_schema_version,
 )
 from relink.plans.context import Landing
 from relink.plans.titles import explode_bridge_frame
@@ -209,12 +209,15 @@ def upsert_snapshot(ld: Landing, cfg: TableConfig, labels: DataFrame | None = No
     :func:`build_upsert_snapshot`.  ``labels`` may supply a label lookup
     shared by all tables of a run."""
     tid = cfg.table_id
-    v = with_schema_version(ld.table_versions(tid).drop("_f"), ld.runs)
-    st = upsert_cells(version_cells(v, ["table_id", "record_id", VORDER])).select(
-        "record_id", "field_name", F.to_json("value").alias("value")
+    v = with_schema_version(ld.table_versions(tid), ld.runs)
+    names = value_fields(ld, tid)
+    cells = v.select(
+        "record_id", VORDER, linked_ids(ld, tid, F.col("_f")).alias("ids"),
+        *[F.to_json(C.cell(F.col("_f"), n)).alias(f"f{i}") for i, n in enumerate(names)],
     )
-    latest = last_versions(v.select("table_id", "record_id", VORDER, "schema_version", "fields_json")).select(
-        "record_id", "schema_version", "fields_json"
+    records = cells.groupBy("record_id").agg(
+        F.max_by("ids", VORDER).alias("ids"),
+        *[F.max_by(f"f{i}", F.when(F.col(f"f{i}").isNotNull(), F.col(VORDER))).alias(f"f{i}") for i in range(len(names))],
     )
     targets = upsert_link_targets(ld, tid)
     if not targets:
@@ -223,72 +226,69 @@ def upsert_snapshot(ld: Landing, cfg: TableConfig, labels: DataFrame | None = No
         lookup = labels
     else:
         lookup = ld.labels(targets, "upsert")
-    return build_upsert_snapshot(ld, cfg, st, latest, lookup)
+    return build_upsert_snapshot(ld, cfg, records, lookup)
 
 
 def upsert_link_targets(ld: Landing, table_id: str) -> list[str]:
     return sorted({f.linked_table_id for f in ld.catalog.fields if f.table_id == table_id and f.is_link})
 
 
-def build_upsert_snapshot(
-    ld: Landing, cfg: TableConfig, state_cells: DataFrame, latest: DataFrame, lookup: DataFrame | None
-) -> DataFrame:
+def link_fields(ld: Landing, table_id: str) -> dict[str, str]:
+    """Fields that are links in some schema version, with their target tables."""
+    return {f.name: f.linked_table_id for f in ld.catalog.fields if f.table_id == table_id and f.is_link}
+
+
+def value_fields(ld: Landing, table_id: str) -> list[str]:
+    """Fields whose column holds JSON text: all but those that every schema
+    version which has them declares as links."""
+    plain = {f.name for f in ld.catalog.fields if f.table_id == table_id and not f.is_link}
+    return [n for n in ld.catalog.all_field_names(table_id) if n in plain or n not in link_fields(ld, table_id)]
+
+
+def linked_ids(ld: Landing, table_id: str, fields: Column) -> Column:
+    """The ids of each link field, as ``l0, l1, ...``, of a version with the cells
+    ``fields`` and a ``schema_version``.  A field that this schema doesn't declare
+    as a link has no value, not an empty list."""
+    declared = {(f.name, f.schema_version) for f in ld.catalog.fields if f.table_id == table_id and f.is_link}
+    ids = [
+        F.when(F.col("schema_version").isin(sorted({version for n, version in declared if n == name})),
+               F.coalesce(C.as_string_array(C.cell(fields, name)), F.array().cast("array<string>")))
+        for name in link_fields(ld, table_id)
+    ]
+    return F.struct(*[e.alias(f"l{i}") for i, e in enumerate(ids)]) if ids else F.lit(None)
+
+
+def build_upsert_snapshot(ld: Landing, cfg: TableConfig, records: DataFrame, lookup: DataFrame | None) -> DataFrame:
     """A table's upsert export: one row per record, one column per
     normalized field name of any schema version.
 
-    ``state_cells``: ``record_id, field_name, value`` -- each field's
-    upsert-state cell as JSON text.  ``latest``: ``record_id,
-    schema_version, fields_json`` of each record's latest version.
-    ``lookup``: labels of the link targets.  Non-link columns hold the
-    state cell's JSON text; a link column holds the labels of the ids in the
-    record's latest version when its row schema declares the field a link, and
-    the state cell when it declares the field something else."""
-    cat = ld.catalog
-    tid = cfg.table_id
-    names = cat.all_field_names(tid)
+    ``records``: one row a record with its ``record_id``, the ``ids`` that its
+    latest version links to (:func:`linked_ids`) and ``f0, f1, ...``, the
+    upsert-state cells of the :func:`value_fields` as JSON text.  ``lookup``: labels
+    of the link targets.  A link column holds the labels of the ids where the
+    row's schema declares the field a link, and the state cell where it declares
+    the field something else."""
+    names = ld.catalog.all_field_names(cfg.table_id)
     export = normalized_names(cfg.table_name, names)
-    link_fields = {f.name: f.linked_table_id for f in cat.fields if f.table_id == tid and f.is_link}
-    # Fields that are links in some schema versions only: their column holds JSON text, like any other cell's.
-    retyped = {f.name for f in cat.fields if f.table_id == tid and f.name in link_fields and not f.is_link}
-    scalar_names = [n for n in names if n not in link_fields or n in retyped]
-    records = latest.select("record_id")
-    if scalar_names:
-        wide = (
-            state_cells.where(F.col("field_name").isin(*scalar_names))
-            .groupBy("record_id")
-            .pivot("field_name", scalar_names)
-            .agg(F.first("value"))
-        )
-        wide = records.join(wide, "record_id", "left")
-    else:
-        wide = records
-    link_cols = {}
-    if link_fields:
-        link_versions = {(f.schema_version, f.name) for f in cat.fields if f.table_id == tid and f.is_link}
-        ids = {}
-        for name in link_fields:
-            as_link = sorted({ver for ver, n in link_versions if n == name})
-            cell = C.as_string_array(C.cell(C.parse_fields("fields_json"), name))
-            ids[name] = F.when(F.col("schema_version").isin(*as_link), F.coalesce(cell, F.array().cast("array<string>")))
-        # A field that the row's schema doesn't declare as a link has no value, not an empty list.
-        lat = latest.select(
-            "record_id", *[e.alias(f"_l{i}") for i, e in enumerate(ids.values())],
-            *[e.isNotNull().alias(f"_is{i}") for i, e in enumerate(ids.values())],
+    columns = {n: F.col(f"f{i}") for i, n in enumerate(value_fields(ld, cfg.table_id))}
+    links = link_fields(ld, cfg.table_id)
+    if links:
+        ids = records.select(
+            "record_id", *[F.col(f"ids.l{i}").alias(f"l{i}") for i in range(len(links))],
+            *[F.col(f"ids.l{i}").isNotNull().alias(f"is{i}") for i in range(len(links))],
         )
-        resolved = L.resolve_links(
-            lat, "record_id", {f"_l{i}": t for i, t in enumerate(link_fields.values())}, lookup
-        )
-        wide = wide.join(resolved, "record_id", "left")
-        link_cols = {
-            name: F.when(F.col(f"_is{i}"), F.to_json(f"_l{i}")).otherwise(F.col(f"`{name}`")) if name in retyped
-            else F.when(F.col(f"_is{i}"), F.col(f"_l{i}"))
-            for i, name in enumerate(link_fields)
-        }
-    cols = [F.col("record_id")]
-    for n in names:
-        col = link_cols[n] if n in link_cols else F.col(f"`{n}`")
-        cols.append(col.alias(export[n]))
-    return wide.select(*cols)
+        resolved = L.resolve_links(ids, "record_id", {f"l{i}": t for i, t in enumerate(links.values())}, lookup)
+        records = records.drop("ids").join(resolved, "record_id", "left")
+        for i, n in enumerate(links):
+            columns[n] = F.when(F.col(f"is{i}"), F.to_json(f"l{i}")).otherwise(columns[n]) if n in columns else F.when(F.col(f"is{i}"), F.col(f"l{i}"))
+    return records.select("record_id", *[columns[n].alias(export[n]) for n in names])
+
+
+def shared_labels(ld: Landing, tables: list[str]) -> DataFrame | None:
+    """Labels of every link target of ``tables``, computed once and stored, which
+    serve all tables of a run."""
+    targets = sorted({t for table_id in tables for t in upsert_link_targets(ld, table_id)})
+    return reliable_checkpoint(ld.labels(targets, policy="upsert")) if targets else None
 
 
 def export_upsert_run(
@@ -300,14 +300,9 @@ def export_upsert_run(
     versions by default).  Without ``merge`` it replaces the previous one."""
     report = ExportReport()
     if snapshot_of is None:
-        # Labels of every link target of the exported tables, computed once
-        # and stored, serve all tables of the run.
-        chosen = [
-            c.table_id for c in ld.export_config
-            if c.policy == "upsert" and (tables is None or c.table_id in tables)
-        ]
-        targets = sorted({t for tid in chosen for t in upsert_link_targets(ld, tid)})
-        shared = reliable_checkpoint(ld.labels(targets, policy="upsert")) if targets else None
+        shared = shared_labels(ld, [
+            c.table_id for c in ld.export_config if c.policy == "upsert" and (tables is None or c.table_id in tables)
+        ])
         snapshot_of = lambda cfg: upsert_snapshot(ld, cfg, shared)
     for cfg in ld.export_config:
         if cfg.policy != "upsert" or (tables is not None and cfg.table_id not in tables):
@@ -383,11 +378,12 @@ def export_rerun_after_stop(spark: SparkSession, root: str, out_root: str | None
     out_root = out_root or fresh_work_dir(spark, "export-rerun")
     upsert_tables = [c for c in ld.export_config if c.policy == "upsert"]
     half = len(upsert_tables) // 2
-    export_upsert_run(ld, out_root, [c.table_id for c in upsert_tables[:half]])
+    labels = shared_labels(ld, [c.table_id for c in upsert_tables[: half + 1]])
+    export_upsert_run(ld, out_root, [c.table_id for c in upsert_tables[:half]], lambda cfg: upsert_snapshot(ld, cfg, labels))
     if half < len(upsert_tables):
         cfg = upsert_tables[half]
         try:
-            partial = upsert_snapshot(ld, cfg)
+            partial = upsert_snapshot(ld, cfg, labels)
             dest = destination(cfg, out_root)
             # The stopped run got as far as this table's data files but
             # never committed the version's schema.

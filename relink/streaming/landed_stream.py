@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relink.functions import cells as C
 from relink.functions.times import utc_hour
 from relink.operators.versions import needed_rows
 from relink.plans.context import Landing
@@ -125,10 +124,6 @@ def stream_table_activity(spark: SparkSession, root: str, out: str | None = None
     )
 
 
-# Field name of the per-record row that carries the record's latest version;
-# it cannot clash with a real field name, which never holds a NUL character.
-LATEST_ROW = "\u0000latest"
-STATE_KEY = ["table_id", "record_id", "field_name"]
 STATE_COLUMNS = ["table_id", "record_id", "extract_id", "extracted_at", "landed_at", "fields_json"]  # all that a record's state needs
 
 
@@ -143,36 +138,6 @@ def _latest_epoch_dir(spark: SparkSession, root: str, before: int) -> str | None
     return f"{root}/epoch={done[-1]}" if done else None
 
 
-def snapshot_inputs(ld: Landing, cells: DataFrame, table_id: str):
-    """Inputs of :func:`relink.plans.publish.build_upsert_snapshot` taken from
-    the materialized state cells instead of the landed versions."""
-    from relink.plans.publish import upsert_link_targets
-
-    mine = cells.where(F.col("table_id") == table_id)
-    state_cells = mine.where(F.col("field_name") != LATEST_ROW).select("record_id", "field_name", "value")
-    latest = (
-        mine.where(F.col("field_name") == LATEST_ROW)
-        .select("record_id", F.col("value").alias("fields_json"), F.col("o.extract_id").alias("extract_id"))
-        .join(ld.runs.select("extract_id", "schema_version"), "extract_id", "left")
-        .select("record_id", "schema_version", "fields_json")
-    )
-    targets = upsert_link_targets(ld, table_id)
-    lookup = None
-    if targets:
-        primary = ld.primary(targets)
-        cond = None
-        for t, names in primary.items():
-            c = (F.col("table_id") == t) & F.col("field_name").isin(*names)
-            cond = c if cond is None else cond | c
-        lookup = (
-            cells.where(cond)
-            .groupBy("table_id", "record_id")
-            .agg(F.max_by("value", "o").alias("_v"))
-            .select("table_id", "record_id", C.as_text_or_json(F.parse_json("_v")).alias("label"))
-        )
-    return state_cells, latest, lookup
-
-
 def stream_export_upsert(
     spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
