@@ -1,6 +1,7 @@
 """Corpus operators against brute force, on small made-up rows with odd ones."""
 
 import hashlib
+import math
 import random
 import re
 from itertools import combinations
@@ -287,6 +288,45 @@ def test_language_model_counts_and_beats_word_frequencies(docs, texts, chunks):
     assert sum(got[i]["score"] for i in held) > sum(got[i]["base_score"] for i in held)
 
 
+def context_tree(texts):
+    """Context-tree weighting of the bytes of ``texts``, node by node: the log10
+    probability of a token's bytes after those before it."""
+    def nodes(before, prefix):
+        last, word = (bytes(6) + before)[-6:], before.rpartition(b" ")[2]
+        return [(d, last[6 - d :], prefix) for d in range(7)] + [(7, last + (word if len(word) > 6 else b""), prefix)]
+
+    def decisions(before, token):
+        for i, byte in enumerate(token):
+            for k in range(8):
+                yield nodes(before + token[:i], (k, byte >> 8 - k)), byte >> 7 - k & 1
+
+    counts, children = {}, {}
+    for text in texts:
+        for path, bit in decisions(b"", text):
+            for node, deeper in zip(path, [*path[1:], None]):
+                counts.setdefault(node, [0, 0])[bit] += 1
+                children.setdefault(node, set()).add(deeper)
+    own = {n: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi) for n, (a, b) in counts.items()}
+    weighted, share = {}, {}
+    for node in sorted(counts, key=lambda n: -n[0]):
+        below = sum(weighted[c] for c in children[node]) if node[0] < 7 else -math.inf
+        total = np.logaddexp(own[node], below)
+        share[node], weighted[node] = math.exp(own[node] - total), total - (math.log(2) if node[0] < 7 else 0)
+
+    def cost(before, token):
+        total = 0
+        for path, bit in decisions(before, token):
+            chance, left, last = 0, 1, 0.5
+            for node in path:
+                if node in counts:
+                    last = (counts[node][bit] + 0.5) / (sum(counts[node]) + 1)
+                    chance, left = chance + left * share[node] * last, left * (1 - share[node])
+            total += math.log10(chance + left * last)
+        return total
+
+    return cost
+
+
 def test_language_model_is_a_probability_in_every_context(spark, chunks):
     # Made-up words; each context is followed by some of them or by the text's end.
     rng = random.Random(3)
@@ -297,23 +337,24 @@ def test_language_model_is_a_probability_in_every_context(spark, chunks):
     docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
     got = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, "doc_id", "text", F.col("learn")).collect()}
     score = {t: got[len(learned) + i] for i, t in enumerate(asked)}
-    alone = {None: 10 ** score[""], **{w: 10 ** (score[w] - score[""]) for w in words}}
-    assert 0.95 < sum(alone.values()) <= 1 + 1e-5
+    coded = lambda tokens: b"".join(b"\n" if w is None else w.encode() + b" " for w in tokens)
+    cost = context_tree([coded([*t.split(), None]) for t in learned])
+    assert 0.95 < sum(10 ** cost(b"", coded([w])) for w in [None, *words]) <= 1 + 1e-5
     after = {}
     for t in learned:
         tokens = [*t.split(), None]
         for k in range(4, len(tokens)):
             after.setdefault(tuple(tokens[k - 4 : k]), []).append(tokens[k])
 
-    def chance(context, token):
-        seen = after.get(context, []) if len(context) == 4 else []
-        return (seen.count(token) + 0.5 * alone[token]) / (len(seen) + 0.5)
+    def chance(before, token):
+        seen = after.get(tuple(before[-4:]), []) if len(before) >= 4 else []
+        return (seen.count(token) + 0.5 * 10 ** cost(coded(before), coded([token]))) / (len(seen) + 0.5)
 
     for context in after:
-        assert sum(chance(context, token) for token in alone) <= 1 + 1e-5
+        assert sum(chance(context, token) for token in [None, *words]) <= 1 + 1e-5
     for t in asked:
         tokens = [*t.split(), None]
-        assert score[t] == pytest.approx(sum(np.log10(chance(tuple(tokens[max(0, k - 4) : k]), w)) for k, w in enumerate(tokens)), rel=1e-4)
+        assert score[t] == pytest.approx(sum(np.log10(chance(tokens[:k], w)) for k, w in enumerate(tokens)), rel=1e-4)
 
 
 def test_regular_long_words_stay_apart(spark):
