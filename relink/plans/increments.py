@@ -7,7 +7,7 @@ others are copied from the previous snapshot.
 
 The state lies in a folder of numbered versions, cut into buckets by record::
 
-    _state/v=000002/cells/t=<table>/b=<bucket>/   last non-null cell of each field, latest version of each record
+    _state/v=000002/cells/t=<table>/b=<bucket>/   a row for each record: latest version, last non-null cells it lacks
     _state/v=000002/links/b=<bucket>/             which records link to a record
     _state/v=000002/current/                      where each bucket's newest copy lies
     _state/v=000002/schema/                       written last: the version is complete
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relink.functions import cells as C
+from relink.operators import links as L
 from relink.operators.versions import version_cells
 from relink.plans.context import Landing
 from relink.plans.publish import (
@@ -43,10 +44,12 @@ STATE_KEY = ["table_id", "record_id", "field_name"]
 MONTHLY = (dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), None)
 BUCKETS = 16  # of each table; a run that touches few records rewrites few of them
 MOST_PARTS = 8  # versions that one bucket of links may lie in before it is written anew
+FREQUENT = 1000  # a record with more new rows than this, and more than this fraction of all, is reduced before it is dealt
 
-CELLS = (
-    "table_id string, record_id string, field_name string, value string, "
-    "o struct<extracted_at: timestamp, landed_at: timestamp, extract_id: bigint>, changed boolean"
+ORDER = "struct<extracted_at: timestamp, landed_at: timestamp, extract_id: bigint>"
+RECORDS = (
+    f"table_id string, record_id string, o {ORDER}, fields_json string, "
+    f"older array<struct<field_name: string, value: string, o: {ORDER}>>, changed array<string>"
 )
 LINKS = "target_table string, target_id string, table_id string, record_id string"
 
@@ -71,49 +74,90 @@ class StoredState:
         paths = [f"{version}/{part}" for part in parts for version in self.places.get(part, [])]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def cells(self, tables: list[str]) -> DataFrame:
-        return self.read([p for p in self.places if p.split("/")[0] == "cells" and p.split("/")[1][2:] in tables], CELLS)
+    def records(self, tables: list[str]) -> DataFrame:
+        return self.read([p for p in self.places if p.split("/")[0] == "cells" and p.split("/")[1][2:] in tables], RECORDS)
 
     def complete(self, version: str, until: dt.datetime) -> None:
         """Make ``version`` the current one."""
         rows = [(part, v, until) for part, versions in self.places.items() for v in versions]
         self.spark.createDataFrame(rows, "part string, version string, until timestamp").coalesce(1).write.parquet(f"{version}/current")
-        S.complete_version(self.spark.createDataFrame([], CELLS), "parquet", version)
+        S.complete_version(self.spark.createDataFrame([], RECORDS), "parquet", version)
 
 
 def landed_state(rows: DataFrame) -> DataFrame:
     """Of landed rows, the last non-null cell of each record and field, and each
     record's latest version under the name ``LATEST_ROW``."""
-    order = F.struct("extracted_at", "landed_at", "extract_id").alias("o")
     whole = F.struct("o", "fields_json")
-    cells = version_cells(rows.withColumn("o", order), ["table_id", "record_id", "o", "fields_json"]).withColumn("value", F.to_json("value"))
-    latest = rows.select("table_id", "record_id", order, "fields_json", F.lit(LATEST_ROW).alias("field_name"), F.col("fields_json").alias("value"))
+    cells = version_cells(rows, ["table_id", "record_id", "o", "fields_json"]).withColumn("value", F.to_json("value"))
+    latest = rows.select("table_id", "record_id", "o", "fields_json", F.lit(LATEST_ROW).alias("field_name"), F.col("fields_json").alias("value"))
     return cells.unionByName(latest).groupBy(*STATE_KEY).agg(F.max_by("value", whole).alias("value"), F.max("o").alias("o"))
 
 
-def merged_state(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The state after ``fresh`` joined the ``stored`` one, and which of its cells
-    it ``changed``.
-
-    Rows that share their place in version order landed at the same moment, so
-    ``fresh`` holds all of them or none, and wins a tie."""
-    both = stored.select(*STATE_KEY, "value", "o", F.lit(False).alias("new")).unionByName(fresh.withColumn("new", F.lit(True)))
-    # Dealt by bucket, so that each is written by one task; the grouping below needs no other shuffle.
-    dealt = both.withColumn("b", bucket_of("record_id")).repartition("table_id", "b")
+def frequent_records(rows: DataFrame, n_rows: int) -> list[int]:
+    """Hashes of the records that have so many of the ``n_rows`` rows that these
+    shouldn't meet in one task; there are fewer than ``FREQUENT``."""
+    most = max(FREQUENT, n_rows // FREQUENT)
+    return [r[0] for r in rows.groupBy(F.xxhash64("table_id", "record_id")).count().where(F.col("count") > most).collect()]
+
+
+def merged_state(stored: DataFrame, rows: DataFrame, frequent: list[int]) -> DataFrame:
+    """The state after the landed ``rows`` joined the ``stored`` one, with the names
+    of the cells that they ``changed``.
+
+    Whole rows are dealt, and taken apart only then: a cell is much shorter than
+    the keys and moments it would travel with.  Rows that share their place in
+    version order landed at the same moment, so ``rows`` holds all of them or
+    none, and wins a tie."""
+    rows = rows.select("table_id", "record_id", F.struct("extracted_at", "landed_at", "extract_id").alias("o"), "fields_json")
+    row = lambda new: F.struct("o", F.lit(new).alias("new"), "fields_json").alias("row")
+    cell = lambda name, value, o, new: F.struct(name.alias("field_name"), value.alias("value"), o.alias("o"), F.lit(new).alias("new"))
+    both = stored.select("table_id", "record_id", row(False), F.transform("older", lambda c: cell(c["field_name"], c["value"], c["o"], False)).alias("cells"))
+    if frequent:
+        often = F.xxhash64("table_id", "record_id").isin(frequent)
+        few = landed_state(rows.where(often)).groupBy("table_id", "record_id").agg(
+            F.collect_list(cell(F.col("field_name"), F.col("value"), F.col("o"), True)).alias("cells")
+        )
+        both, rows = both.unionByName(few, allowMissingColumns=True), rows.where(~often)
+    both = both.unionByName(rows.select("table_id", "record_id", row(True)), allowMissingColumns=True)
+    # Dealt by bucket, so that each is written by one task; no grouping below needs another shuffle.
+    record = ["table_id", "b", "record_id"]
+    dealt = both.withColumn("b", bucket_of("record_id")).repartition("table_id", "b").groupBy(*record).agg(
+        F.flatten(F.collect_list("cells")).alias("cells"), F.array_sort(F.collect_set("row")).alias("rows")
+    )
+    # A row's cells have its place in version order; those that came without their row have none and go with a last, empty one.
+    parsed = F.filter(F.map_entries(C.parse_fields("row.fields_json")), lambda e: ~F.is_variant_null(e["value"]))
+    own = lambda name, value: F.struct(name.alias("field_name"), value.alias("value"), F.col("row.o").alias("o"), F.col("row.new").alias("new"))
+    of_row = F.concat(
+        F.coalesce(F.transform(parsed, lambda e: own(e["key"], F.to_json(e["value"]))), F.array()),
+        F.array(own(F.lit(LATEST_ROW), F.col("row.fields_json"))),
+    )
+    rows_and_rest = F.concat("rows", F.array(F.lit(None)))
+    single = dealt.select(*record, "cells", F.posexplode(rows_and_rest).alias("place", "row")).select(
+        *record, F.when(F.col("row").isNull(), -1).otherwise(F.col("place")).alias("place"),
+        F.inline(F.when(F.col("row").isNull(), F.col("cells")).otherwise(of_row)),
+    )
     before = F.max(F.when(~F.col("new"), F.struct("value", "o.extract_id")))
-    last = F.max_by(F.struct("value", "o", "new"), F.struct("o", "new"))
-    return dealt.groupBy("table_id", "b", "record_id", "field_name").agg(last.alias("last"), before.alias("before")).select(
-        *STATE_KEY, "last.value", "last.o", "b",
-        (F.col("last.new") & ~F.struct("last.value", F.when(F.col("field_name") == LATEST_ROW, F.col("last.o.extract_id"))).eqNullSafe(
-            F.struct("before.value", F.when(F.col("field_name") == LATEST_ROW, F.col("before.extract_id")))
-        )).alias("changed"),
+    last = F.max_by(F.struct("value", "o", "new", "place"), F.struct("o", "new", "place"))
+    changed = F.col("last.new") & ~F.struct("last.value", F.when(F.col("field_name") == LATEST_ROW, F.col("last.o.extract_id"))).eqNullSafe(
+        F.struct("before.value", F.when(F.col("field_name") == LATEST_ROW, F.col("before.extract_id")))
+    )
+    merged = single.groupBy(*record, "field_name").agg(last.alias("last"), before.alias("before"))
+    latest = F.max(F.when(F.col("field_name") == LATEST_ROW, F.col("last")))
+    return merged.groupBy(*record).agg(
+        latest.alias("latest"), F.collect_list(F.when(F.col("field_name") != LATEST_ROW, F.struct("field_name", "last.value", "last.o", "last.place"))).alias("cells"),
+        F.collect_list(F.when(changed, F.col("field_name"))).alias("changed"),
+    ).select(
+        *record, "latest.o", F.col("latest.value").alias("fields_json"), F.transform(
+            F.filter("cells", lambda c: (c["place"] < 0) | (c["place"] != F.col("latest.place"))),
+            lambda c: F.struct(c["field_name"].alias("field_name"), c["value"].alias("value"), c["o"].alias("o")),
+        ).alias("older"), "changed",
     )
 
 
 def links_of(ld: Landing, latest: DataFrame) -> DataFrame:
     """Which records the latest versions ``latest`` link to."""
     declared = ld.declared_schema_broadcast("table_id", "field_name", "linked_table_id").where("linked_table_id is not null").distinct()
-    cells = version_cells(latest.withColumnRenamed("value", "fields_json"), ["table_id", "record_id"])
+    cells = version_cells(latest, ["table_id", "record_id"])
     return cells.join(F.broadcast(declared), ["table_id", "field_name"]).select(
         F.col("linked_table_id").alias("target_table"), F.explode(C.as_string_array(F.col("value"))).alias("target_id"), "table_id", "record_id"
     ).where("target_id is not null").distinct()
@@ -123,7 +167,7 @@ def written_parts(df: DataFrame, version: str, kind: str, columns: dict[str, str
     """Write ``df`` below ``version`` in one folder for each value of ``columns``
     (folder name to column), and return these folders."""
     named = df.withColumns({f: F.col(c) for f, c in columns.items()})
-    named.write.partitionBy(*columns).parquet(f"{version}/{kind}")
+    named.write.partitionBy(*columns).option("compression", "zstd").parquet(f"{version}/{kind}")
     found = [kind]
     for folder in columns:
         found = [f"{p}/{n}" for p in found for n in S.list_dir(df.sparkSession, f"{version}/{p}") if n.startswith(f"{folder}=")]
@@ -146,34 +190,35 @@ def keep_links(state: StoredState, version: str, links: DataFrame) -> None:
 def changed_records(ld: Landing, state: StoredState, changes: DataFrame) -> DataFrame:
     """Records to build anew: changed ones, and those that link to a record whose
     label changed."""
-    primary = [F.struct(F.lit(t).alias("t"), F.lit(n).alias("n")) for t, names in ld.primary().items() for n in names]
-    labels = changes.where(F.array_contains(F.array(*primary), F.struct(F.col("table_id").alias("t"), F.col("field_name").alias("n"))))
-    labels = labels.select(F.col("table_id").alias("target_table"), F.col("record_id").alias("target_id")).distinct()
+    primary = reduce(Column.__or__, [
+        (F.col("table_id") == t) & F.arrays_overlap("changed", F.array(*map(F.lit, names))) for t, names in ld.primary().items() if names
+    ], F.lit(False))
+    labels = changes.where(primary).select(F.col("table_id").alias("target_table"), F.col("record_id").alias("target_id"))
     buckets = [f"links/b={r[0]}" for r in labels.select(bucket_of("target_id")).distinct().collect()]
     linking = state.read(buckets, LINKS).join(labels, ["target_table", "target_id"], "left_semi")
     return changes.select("table_id", "record_id").unionByName(linking.select("table_id", "record_id")).distinct()
 
 
-def state_records(ld: Landing, cells: DataFrame, table_id: str) -> DataFrame:
-    """The records of a table for :func:`build_upsert_snapshot`, from its state's ``cells``."""
-    value_of = lambda name, c: F.max(F.when(F.col("field_name") == name, c))
-    wide = cells.groupBy("record_id").agg(
-        value_of(LATEST_ROW, F.struct(F.col("o.extract_id").alias("extract_id"), "value")).alias("latest"),
-        *[value_of(n, F.col("value")).alias(f"f{i}") for i, n in enumerate(value_fields(ld, table_id))],
-    )
-    rows = wide.withColumn("extract_id", F.col("latest.extract_id")).join(ld.runs.select("extract_id", "schema_version"), "extract_id", "left")
-    return rows.withColumn("ids", linked_ids(ld, table_id, C.parse_fields("latest.value"))).drop("latest", "extract_id", "schema_version")
+def state_records(ld: Landing, stored: DataFrame, table_id: str) -> DataFrame:
+    """The records of a table for :func:`build_upsert_snapshot`, from its ``stored`` ones."""
+    rows = stored.withColumn("extract_id", F.col("o.extract_id")).join(ld.runs.select("extract_id", "schema_version"), "extract_id", "left")
+    rows = rows.withColumn("_f", C.parse_fields("fields_json"))
+    older = lambda name: F.get(F.filter("older", lambda c: c["field_name"] == name), F.lit(0))["value"]
+    return rows.select("record_id", linked_ids(ld, table_id, F.col("_f")).alias("ids"), *[
+        F.coalesce(F.to_json(C.cell(F.col("_f"), n)), older(n)).alias(f"f{i}") for i, n in enumerate(value_fields(ld, table_id))
+    ])
 
 
-def state_labels(ld: Landing, cells: DataFrame, table_ids: list[str]) -> DataFrame | None:
-    """Labels of the records of ``table_ids``, from the state's ``cells``."""
+def state_labels(ld: Landing, stored: DataFrame, table_ids: list[str]) -> DataFrame | None:
+    """Labels of the ``stored`` records of ``table_ids``."""
     if not table_ids:
         return None
-    primary = reduce(Column.__or__, [
-        (F.col("table_id") == t) & F.col("field_name").isin(*names) for t, names in ld.primary(table_ids).items()
-    ])
-    return cells.where(primary).groupBy("table_id", "record_id").agg(F.max_by("value", "o").alias("_v")).select(
-        "table_id", "record_id", C.as_text_or_json(F.parse_json("_v")).alias("label")
+    primary = ld.primary(table_ids)
+    named = lambda c: reduce(Column.__or__, [(F.col("table_id") == t) & c["field_name"].isin(*names) for t, names in primary.items()])
+    older = F.array_max(F.transform(F.filter("older", named), lambda c: F.struct(c["o"].alias("o"), c["value"].alias("value"))))["value"]
+    label = F.coalesce(L.label_cell(C.parse_fields("fields_json"), primary), F.parse_json(older))
+    return stored.select("table_id", "record_id", label.alias("_l")).where("_l is not null").select(
+        "table_id", "record_id", C.as_text_or_json(F.col("_l")).alias("label")
     )
 
 
@@ -190,28 +235,29 @@ def export_increment(ld: Landing, out_root: str, until: dt.datetime | None = Non
     if state.until is not None:
         new = new.where(F.col("landed_at") >= F.lit(state.until))
     version = S.next_version_dir(spark, state_root)
-    landed_state(new).write.parquet(f"{version}/fresh")
-    fresh = spark.read.parquet(f"{version}/fresh")
-    touched = fresh.groupBy("table_id", bucket_of("record_id").alias("b")).agg(F.max("o.landed_at").alias("last")).collect()
+    touched = new.groupBy("table_id", bucket_of("record_id").alias("b")).agg(
+        F.max("landed_at").alias("last"), F.count(F.lit(1)).alias("n_rows")
+    ).collect()
     if not touched:
         return latest_published(ld, out_root, "upsert")
 
-    stored = state.read([f"cells/t={r['table_id']}/b={r['b']}" for r in touched], CELLS)
-    parts = written_parts(merged_state(stored, fresh), version, "cells", {"t": "table_id", "b": "b"})
-    changes = spark.read.schema(CELLS).parquet(*[f"{version}/{p}" for p in parts]).where("changed")
+    stored = state.read([f"cells/t={r['table_id']}/b={r['b']}" for r in touched], RECORDS)
+    merged = merged_state(stored, new, frequent_records(new, sum(r["n_rows"] for r in touched)))
+    parts = written_parts(merged, version, "cells", {"t": "table_id", "b": "b"})
+    changes = spark.read.schema(RECORDS).parquet(*[f"{version}/{p}" for p in parts]).where(F.size("changed") > 0)
     if changes.isEmpty():
         return latest_published(ld, out_root, "upsert")
     for part in parts:
         state.places[part] = [version]
-    keep_links(state, version, links_of(ld, changes.where(F.col("field_name") == LATEST_ROW)))
+    keep_links(state, version, links_of(ld, changes.where(F.array_contains("changed", LATEST_ROW))))
     changed_records(ld, state, changes).write.parquet(f"{version}/records")
     records = spark.read.parquet(f"{version}/records")
 
     def snapshot_of(cfg) -> DataFrame:
         mine = records.where(F.col("table_id") == cfg.table_id).select("record_id")
         targets = upsert_link_targets(ld, cfg.table_id)
-        rows = state_records(ld, state.cells([cfg.table_id]).join(mine, "record_id", "left_semi"), cfg.table_id)
-        built = build_upsert_snapshot(ld, cfg, rows, state_labels(ld, state.cells(targets), targets))
+        rows = state_records(ld, state.records([cfg.table_id]).join(mine, "record_id", "left_semi"), cfg.table_id)
+        built = build_upsert_snapshot(ld, cfg, rows, state_labels(ld, state.records(targets), targets))
         previous = S.read_csv_snapshot(spark, destination(cfg, out_root))
         return built if previous is None else previous.join(mine, "record_id", "left_anti").unionByName(built, allowMissingColumns=True)
 

@@ -315,7 +315,7 @@ def export_upsert_run(
             continue
         dest = destination(cfg, out_root)
         report.written[cfg.table_id] = (
-            _merge_and_publish(fresh, dest, "upsert")[0] if merge else S.write_csv_snapshot(fresh, dest)
+            _merge_and_publish(fresh, dest, "upsert")[0] if merge else S.write_csv_snapshot(fresh, dest, compressed=True)
         )
     return report
 

@@ -40,6 +40,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _VERSION_RE = re.compile(r"^v=(\d{6,})$")
 ZIPPED_ROWS = 1_000_000
+ZIPPED = {"compression": "gzip", "maxRecordsPerFile": str(ZIPPED_ROWS)}
 NEXT = "_next"  # added to a table's name until the new table takes its place
 
 _written: set[str] = set()  # version folders that this process began; only these are ever removed
@@ -167,15 +168,16 @@ def _is_scalar(t: DataType) -> bool:
 
 
 def write_csv_snapshot(
-    df: DataFrame, dest: str, null_marker: str = DEFAULT_NULL_MARKER
+    df: DataFrame, dest: str, null_marker: str = DEFAULT_NULL_MARKER, compressed: bool = False
 ) -> str:
     """Publish ``df`` as a new complete CSV version of ``dest``; returns its folder.
 
     Non-scalar columns are stored as JSON text.  The data is written first,
-    then the schema; only then does the version count as complete."""
+    then the schema; only then does the version count as complete.
+    ``compressed`` writes gzip files of ``ZIPPED_ROWS`` rows at most."""
     spark = df.sparkSession
     target = _next_version(spark, dest)
-    write_csv_data(df, target, null_marker)
+    write_csv_data(df, target, null_marker, compressed)
     _write_schema(spark, df.schema, "csv", f"{target}/schema")
     return target
 
@@ -185,7 +187,7 @@ def next_version_dir(spark: SparkSession, dest: str) -> str:
     return _next_version(spark, dest)
 
 
-def write_csv_data(df: DataFrame, version_dir: str, null_marker: str = DEFAULT_NULL_MARKER) -> None:
+def write_csv_data(df: DataFrame, version_dir: str, null_marker: str = DEFAULT_NULL_MARKER, compressed: bool = False) -> None:
     """Write the data part of a CSV version (arrays and structs as JSON text).
     Without its schema part the version does not count as complete."""
     def encoded_cell(f: StructField) -> Column:
@@ -195,7 +197,7 @@ def write_csv_data(df: DataFrame, version_dir: str, null_marker: str = DEFAULT_N
         return c if _is_scalar(f.dataType) else F.to_json(c)
 
     encoded = df.select(*[encoded_cell(f).alias(f.name) for f in df.schema.fields])
-    encoded.write.options(**csv_options(null_marker)).csv(f"{version_dir}/data")
+    encoded.write.options(**csv_options(null_marker), **(ZIPPED if compressed else {})).csv(f"{version_dir}/data")
 
 
 def _physical_csv_schema(schema: StructType) -> StructType:
@@ -256,8 +258,7 @@ def write_ndjson_snapshot(df: DataFrame, dest: str, compressed: bool = False) ->
     so each holds ``ZIPPED_ROWS`` rows at most."""
     spark = df.sparkSession
     target = _next_version(spark, dest)
-    zipped = {"compression": "gzip", "maxRecordsPerFile": str(ZIPPED_ROWS)} if compressed else {}
-    df.write.options(**json_options(), **zipped).json(f"{target}/data")
+    df.write.options(**json_options(), **(ZIPPED if compressed else {})).json(f"{target}/data")
     _write_schema(spark, df.schema, "json", f"{target}/schema")
     return target
 

@@ -4,6 +4,7 @@ All records are made up for the tests."""
 import glob
 import json
 import os
+import random
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
@@ -150,6 +151,29 @@ def test_increments_join_worn_link_parts_and_survive_a_stop(spark, landing, scra
     assert [rows[f"r{i}", "next"] for i in range(4)] == [["v1"]] * 4
 
 
+def test_increments_store_landed_text_once(spark, landing, scratch):
+    draw = random.Random(5)
+    rows = [(f"r{i}", 1, {"Title": f"{draw.getrandbits(8000):x}"}) for i in range(100)]
+    increments.export_increment(Landing(spark, landing(NAMED, rows)), f"{scratch}/out")
+    stored = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(f"{scratch}/out/_state") for f in files)
+    assert stored < 1.5 * sum(len(r[2]["Title"]) for r in rows)
+
+
+def test_increments_reduce_frequent_records_alike(spark, landing, scratch, monkeypatch):
+    versions = [{"Title": "A"}, {"Size": 1}, {"Title": "B", "Size": None}, {"Next": ["r"]}, {"Size": 2}, {"Next": ["s", "r"]}, {"Title": None}]
+    ld = Landing(spark, landing(NAMED, [*(("r", 1, v) for v in versions), ("s", 1, {"Title": "S"}), ("s", 1, {"Size": 3})]))
+    same = ld.landed.withColumns({c: F.lit(START) for c in ("extracted_at", "landed_at")})  # then the text decides
+    for i, rows in enumerate((ld.landed, same)):
+        ld, found = Landing(spark, ld.root, rows), []
+        for most in (1000, 2):
+            monkeypatch.setattr(increments, "FREQUENT", most)
+            out = f"{scratch}/{i}-{most}"
+            increments.export_increment(ld, out, START + timedelta(days=4))
+            found.append(published(ld, increments.export_increment(ld, out)))
+        full = published(ld, publish.export_upsert_run(ld, f"{scratch}/{i}-full"))
+        assert found == [full, full]
+
+
 def test_cells_of_a_field_that_became_a_link_are_kept(spark, landing, scratch):
     root = landing(
         {1: [("f0", "Title", "singleLineText"), ("f1", "Team", "singleLineText")], 2: [("f0", "Title", "singleLineText"), ("f1", "Team", "multipleRecordLinks")]},
