@@ -327,6 +327,15 @@ def context_tree(texts):
     return cost
 
 
+def test_keys_are_found_whatever_slots_they_share():
+    """Also those that only a later table can tell apart."""
+    rng = np.random.default_rng(3)
+    for n in (0, 1, 2, 5000):
+        distinct = np.unique(rng.integers(0, 2**63, n, dtype=np.uint64) >> np.uint64(int(rng.integers(0, 40))))
+        place = rng.integers(0, max(1, len(distinct)), 3 * len(distinct))
+        assert (language_model._finder(distinct)(distinct[place]) == place).all()
+
+
 def test_language_model_is_a_probability_in_every_context(spark, chunks):
     # Made-up words; each context is followed by some of them or by the text's end.
     rng = random.Random(3)
