@@ -9,6 +9,11 @@ Candidates that pass are compared shingle by shingle.
 Not all pairs of a band are compared, only as many as it takes to connect its
 documents: first each with the member of its band that has most in common with
 others, then those that are still in different groups with one another.
+
+Where many are left, as in a large family of texts just too different to be
+linked, the last step compares only what sets them apart.  Leave out what most
+of the family has, and two similar sets that don't both resemble the rest must
+share much of what remains, while others share next to nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +34,7 @@ from relink.session import fresh_work_dir, reliable_checkpoint
 BANDS, BAND_SAMPLES = 32, 4  # a pair of similarity 0.8 shares no band with probability 5e-8
 SAMPLES = BANDS * BAND_SAMPLES
 SKETCH_BITS = 512
+FEW = 16  # members of a band that are compared with one another directly
 
 _ODD = np.random.default_rng(83).integers(1, 2**63, (2, SAMPLES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -118,6 +124,15 @@ def may_be_similar(one: str, other: str, percent: int) -> Column:
     return sizes & (bits <= most_differing_bits(percent / 100))
 
 
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` of nodes ``a, b`` with their texts ``_one, _other``."""
+    # Only texts that some pair needs; where they are few, the joins carry no text through a shuffle.
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = reliable_checkpoint(texts.join(ends, "node"))
+    read = lambda name, out: texts.select(F.col("node").alias(name), F.col("text").cast("binary").alias(out))
+    return pairs.join(read("b", "_other"), "b").join(read("a", "_one"), "a").select(*pairs.columns, "_one", "_other")
+
+
 def similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of nodes whose whole sets have ``percent`` in common."""
 
@@ -133,12 +148,101 @@ def similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> Da
                 keep.append(100 * both >= percent * (len(held) + len(found) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    # Only texts that some pair needs; where they are few, the joins carry no text through a shuffle.
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = reliable_checkpoint(texts.join(ends, "node"))
-    read = lambda name, out: texts.select(F.col("node").alias(name), F.col("text").cast("binary").alias(out))
-    both = pairs.join(read("b", "_other"), "b").join(read("a", "_one"), "a").select("a", "b", "_one", "_other")
-    return both.mapInArrow(checked, pairs.select("a", "b").schema)
+    return with_texts(pairs, texts).mapInArrow(checked, pairs.select("a", "b").schema)
+
+
+def differences(pairs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """``pairs`` of nodes ``a, b`` with the size ``n`` of b's set and ``apart``,
+    hashes of the shingles that only one of both has."""
+
+    def hashed(text: pa.Scalar) -> np.ndarray:
+        found = shingles(lowered(np.frombuffer(text.as_py(), np.uint8)).tobytes(), length)
+        return np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)).view(np.int64))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, None
+        for batch in batches:
+            sizes, apart = [], []
+            for one, other in zip(batch.column("_one"), batch.column("_other")):
+                if one != last:
+                    last, held = one, hashed(one)
+                found = hashed(other)
+                sizes.append(len(found))
+                apart.append(np.setxor1d(held, found, True))
+            found = [pa.array(sizes, pa.int64()), pa.array(apart, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), *found], [*names, "n", "apart"])
+
+    names = pairs.columns
+    schema = pairs.withColumns({"n": F.lit(0).cast("long"), "apart": F.array().cast("array<long>")}).schema
+    return with_texts(pairs, texts).mapInArrow(compared, schema)
+
+
+def recentred(sets: DataFrame) -> DataFrame:
+    """Differences from a family's node ``a`` turned into those from what most of
+    its members have, rare ones first, in one order for the whole family."""
+
+    def turned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = []
+            for found, often, usual in zip(*map(batch.column, ["apart", "often", "usual"])):
+                found, often, usual = (x.values.to_numpy(zero_copy_only=False) for x in (found, often, usual))
+                found = np.setxor1d(found, often[usual.astype(bool)], True)
+                _, at, rank = np.intersect1d(found, often, True, True)
+                place = np.full(len(found), -1)
+                place[at] = rank
+                apart.append(found[np.lexsort((found, place))])
+            yield batch.select(names).set_column(names.index("apart"), "apart", pa.array(apart, pa.list_(pa.int64())))
+
+    names = sets.columns
+    sizes = sets.groupBy("a").agg(F.count(F.lit(1)).alias("members")).alias("s")
+    counts = sets.select("a", F.explode("apart").alias("shingle")).groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("have"))
+    # At most 100 times as many as a member has on average.
+    often = (F.col("have") > 1) & (F.col("have") * 100 > F.col("members"))
+    common = counts.alias("c").join(sizes, (F.col("c.a") == F.col("s.a")) & often)
+    rare = F.least("have", F.col("members") - F.col("have"))
+    common = common.groupBy("c.a").agg(F.array_sort(F.collect_list(
+        F.struct(rare.alias("rare"), "shingle", (F.col("have") * 2 > F.col("members")).alias("usual"))
+    )).alias("common")).select("a", F.col("common.shingle").alias("often"), F.col("common.usual").alias("usual"))
+    return sets.join(common, "a", "left").withColumns({
+        "often": F.coalesce("often", F.array().cast("array<long>")), "usual": F.coalesce("usual", F.array().cast("array<boolean>")),
+    }).mapInArrow(turned, sets.schema)
+
+
+def across_families(members: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that connect the groups of each family as links between all
+    its similar pairs would, and few that aren't similar.
+
+    ``members``: ``a, b, root``, where b is a node, root its group so far, and a
+    the node that its family is known by.
+
+    Let D(X) be the shingles that only one of X and the family's usual set has,
+    and excess(X) = (100 + percent) |D(X)| - (100 - percent) |X|.  Then X and Y
+    are similar exactly if 2 (100 + percent) |D(X) & D(Y)| >= excess(X) + excess(Y).
+    So the member with the least excess is similar to all whose excess is at most
+    the negative of its own.  These *inner* members need no other pair among
+    them; every other similar pair shares a shingle of D, and the first one that
+    it shares, in an order common to all, leaves enough others after it."""
+    weight = 2 * (100 + percent)
+    sets = recentred(reliable_checkpoint(differences(members, texts, length)))
+    sets = reliable_checkpoint(sets.select("a", F.col("b").alias("node"), "root", "apart", (
+        F.size("apart") * (100 + percent) - F.col("n") * (100 - percent)
+    ).alias("excess")))
+    least = sets.groupBy("a").agg(F.min(F.struct("excess", "node", "root")).alias("least"))
+    sets = sets.join(least, "a").withColumn("inner", F.col("excess") <= -F.col("least.excess"))
+    pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    to_least = sets.where("inner and root <> least.root").select(*pair("node", "least.node"))
+
+    left = F.size("apart") - F.col("at")  # shingles from this one on
+    listed = sets.select("*", F.posexplode("apart").alias("at", "shingle")).select(
+        "a", "shingle", "node", "root", "excess", "inner", "least", (left * weight).alias("left")
+    )
+    outer_excess = F.greatest(F.col("least.excess"), 1 - F.col("least.excess"))  # no outer member has less
+    x = reliable_checkpoint(listed.where(F.col("left") >= F.col("excess") + outer_excess)).alias("x")
+    y = reliable_checkpoint(listed.where(~F.col("inner") & (F.col("left") >= F.col("excess") + F.col("least.excess")))).alias("y")
+    enough = F.least("x.left", "y.left") >= F.col("x.excess") + F.col("y.excess")
+    same = (F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle"))
+    sharing = x.join(y, same & (F.col("x.root") != F.col("y.root")) & enough).select(*pair("x.node", "y.node"))
+    return to_least.unionByName(sharing).distinct()
 
 
 def links(sets: DataFrame, rows: DataFrame, row: str, text: str, length: int, percent: int) -> DataFrame:
@@ -162,16 +266,21 @@ def links(sets: DataFrame, rows: DataFrame, row: str, text: str, length: int, pe
     roots = component_roots(found)
 
     # What the centres left apart is compared across the groups of each band.
-    grouped = shared.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    grouped = shared.join(roots, "node", "left").select("band", "members", "node", F.coalesce("root", "node").alias("root"))
     split = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    open_sets = reliable_checkpoint(grouped.join(split, "band").join(known, "node"))
+    grouped = reliable_checkpoint(grouped.where("members > 2").join(split, "band"))
+    open_sets = reliable_checkpoint(grouped.where(F.col("members") <= FEW).join(known, "node"))
     x, y = open_sets.alias("x"), open_sets.alias("y")
     apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root"))
     once = F.col("x.band") == F.array_min(F.array_intersect("x.bands", "y.bands"))
     across = x.join(y, apart & may_be_similar("x", "y", percent) & once).select(
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
-    ).join(near, ["a", "b"], "left_anti")
-    across = reliable_checkpoint(across)
+    )
+    families = grouped.where(F.col("members") > FEW).join(centres, "band").select(F.col("centre").alias("a"), F.col("node").alias("b"), "root")
+    families = reliable_checkpoint(families.distinct())
+    if not families.isEmpty():
+        across = across.unionByName(across_families(families, read, length, percent)).distinct()
+    across = reliable_checkpoint(across.join(near, ["a", "b"], "left_anti"))
     more = reliable_checkpoint(similar(across, read, length, percent))
     return roots if more.isEmpty() else component_roots(found.unionByName(more))
 

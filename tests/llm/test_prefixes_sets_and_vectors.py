@@ -148,6 +148,42 @@ def test_a_band_whose_centre_matches_nothing_still_connects_the_rest(spark, monk
     assert got == {0: 0, 1: 1, 2: 1, 3: 1, 4: 4}
 
 
+def test_a_large_family_below_the_limit_is_grouped_without_comparing_all_its_pairs(spark, monkeypatch):
+    """Invented copies of one text, most of them changed a little too much to be
+    linked, some shortened, and some copied again with few changes."""
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(120)]
+    changed = lambda words, times: [f"x{rng.randrange(3000)}" if i in times else w for i, w in enumerate(words)]
+    family = [changed(base, rng.sample(range(120), rng.randint(2, 14))) for _ in range(250)]
+    family += [words[: rng.randint(85, 118)] for words in family[:30]] + [changed(w, rng.sample(range(80), 5)) for w in family[30:60]]
+    rows = [(i, " ".join(words), 0) for i, words in enumerate(family)]
+    read, similar = [], shared_shingles.similar
+
+    def counted(pairs, *others):
+        read.append(pairs.count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(shared_shingles, "similar", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest int").coalesce(2)
+    got = shared_shingles.shingle_groups(docs, "doc_id", "text", 2).collect()
+    expected, groups = brute_force_groups(rows, 2, 80)
+    assert sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got), key=repr) == expected
+    assert 20 < groups < len(rows) - 20
+    assert sum(read) < 20 * len(rows), read
+
+
+@pytest.mark.parametrize("length, percent", [(2, 80), (1, 60)])
+def test_families_of_any_size_are_grouped_as_by_brute_force(spark, monkeypatch, length, percent):
+    """With one band for all sets and no direct comparison, differences alone decide."""
+    monkeypatch.setattr(shared_shingles, "band_keys", lambda found: np.ones((len(found), 1), np.uint64))
+    monkeypatch.setattr(shared_shingles, "FEW", 1)
+    rows = made_up_documents(seed=12)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest int").repartition(3)
+    got = shared_shingles.shingle_groups(docs, "doc_id", "text", length, percent).collect()
+    expected, _ = brute_force_groups(rows, length, percent)
+    assert sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got), key=repr) == expected
+
+
 def test_no_documents_give_no_groups(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert shared_shingles.shingle_groups(docs, "doc_id", "text").collect() == []
